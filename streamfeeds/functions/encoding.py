@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from streamfeeds.functions._cols import ColumnOrName, to_col
 
 # Standard base64 alphabet with '=' padding only at the end.
-_PADDED_BASE64 = r"^[A-Za-z0-9+/]*={0,2}$"
+_PADDED_BASE64 = r"^[A-Za-z0-9+/]*={0,2}\z"
 
 
 def as_text(col: ColumnOrName) -> Column:

@@ -8,6 +8,7 @@ sometimes with a time stamp before the level or text after the JSON.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from streamfeeds.functions import json_fragment, parse_json
 from streamfeeds.operators.lines import matching_lines
@@ -29,7 +30,7 @@ def extract_log_risk(lines: DataFrame, marker: str = RISK_MARKER, col: str = "va
     """Typed risk records (customer, score, riskDate), one per marked line.
 
     Lines without JSON, or whose fragment is not a complete object (such as a
-    nested payload cut at its inner brace), give a row of nulls.
+    nested payload cut at its inner brace), give a row of nulls. The record is
+    flattened with ``inline`` so later filters cannot repeat the parse.
     """
-    parsed = risk_json_text(lines, marker, col).select(parse_json("json", RISK_EVENT).alias("r"))
-    return parsed.select("r.customer", "r.score", "r.riskDate")
+    return risk_json_text(lines, marker, col).select(F.inline(F.array(parse_json("json", RISK_EVENT))))

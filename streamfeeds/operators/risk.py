@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamfeeds.functions import as_text, parse_json
 from streamfeeds.schemas import RISK_EVENT
@@ -23,6 +25,13 @@ def decode_risk_events(
     """One row per message with the chosen fields of the declared risk event.
 
     Null, empty or malformed messages give rows of nulls, which are kept.
+    Only the chosen fields are converted; each field is read on its own, so
+    leaving one out never changes another.
+
+    The parsed struct is flattened with ``inline`` over a one-element array.
+    A filter on the result (such as the not-null filter a join adds on its
+    key) then stays above the parse instead of being pushed below it, where
+    Catalyst would repeat the JSON parse once per predicate.
     """
-    parsed = messages.select(parse_json(as_text(col), RISK_EVENT).alias("r"))
-    return parsed.select(*[f"r.{name}" for name in fields])
+    schema = T.StructType([RISK_EVENT[name] for name in fields])
+    return messages.select(F.inline(F.array(parse_json(as_text(col), schema))))

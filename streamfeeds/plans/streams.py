@@ -126,7 +126,7 @@ def customer_risk_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     Hot customers are found from the stored risk topic before the stream
     starts; against a live topic they are a job parameter.
     """
-    hot = hot_customers(decode_risk_events(risk_messages(spark, data_dir), ("customer",)))
+    hot = hot_customers(risk_messages(spark, data_dir))
     stream = customer_risk_stream(_risk_stream(spark, data_dir), _change_stream(spark, data_dir), hot_keys=hot)
     return run_to_table(spark, stream, "customer_risk_publish")
 

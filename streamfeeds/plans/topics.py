@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamfeeds.operators import (
     customer_birth_years,
     decode_risk_events,
     enrich,
+    RISK_MARKER,
     extract_log_risk,
     first_members,
     frequent_keys,
+    matching_lines,
     message_text,
     parse_envelopes,
 )
@@ -18,8 +21,9 @@ from streamfeeds.plans.lines import log_lines
 from streamfeeds.sources import read_topic_table
 from streamfeeds.sources.tables import table_path
 
-#: A key holding at least this share of the events is salted in the join.
-HOT_KEY_SHARE = 0.02
+#: A customer holding at least this share of the events is salted in the
+#: join; at most 1 / HOT_KEY_SHARE customers can qualify.
+HOT_KEY_SHARE = 0.01
 
 
 def risk_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,21 +49,40 @@ def change_first_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_members(change_messages(spark, data_dir))
 
 
-def hot_customers(events: DataFrame, min_share: float = HOT_KEY_SHARE) -> list:
-    """Customers holding at least ``min_share`` of the batch ``events``."""
-    return frequent_keys(events.select("customer"), "customer", min_share)
+def hot_customers(messages: DataFrame, min_share: float = HOT_KEY_SHARE) -> list:
+    """Customers sending at least ``min_share`` of the stored risk messages.
+
+    Judged by the message key, which producers set to the customer email, so
+    no JSON is parsed. The choice of keys only spreads work: the join result
+    is the same whichever keys are salted.
+    """
+    keys = messages.select(F.col("key").cast("string").alias("customer"))
+    return frequent_keys(keys, "customer", min_share)
+
+
+def hot_log_customers(lines: DataFrame, min_share: float = HOT_KEY_SHARE) -> list:
+    """Customers named in at least ``min_share`` of the INFO risk lines.
+
+    Judged by the email written before the JSON, so no JSON is parsed.
+    """
+    named = matching_lines(lines, RISK_MARKER).select(
+        F.regexp_extract("value", r"Risk for customer: (\S+)", 1).alias("customer")
+    )
+    return frequent_keys(named, "customer", min_share)
 
 
 def risk_birth_year_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every risk event paired with every birth-year record of its email."""
-    events = decode_risk_events(risk_messages(spark, data_dir), ("customer", "score"))
+    messages = risk_messages(spark, data_dir)
+    events = decode_risk_events(messages, ("customer", "score"))
     years = customer_birth_years(change_messages(spark, data_dir))
-    return enrich(events, years, hot_keys=hot_customers(events))
+    return enrich(events, years, hot_keys=hot_customers(messages))
 
 
 def log_risk_birth_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk records found in log lines paired with birth years by email."""
-    events = extract_log_risk(log_lines(spark, data_dir)).select("customer", "score")
+    lines = log_lines(spark, data_dir)
+    events = extract_log_risk(lines).select("customer", "score")
     years = customer_birth_years(change_messages(spark, data_dir))
-    return enrich(events, years, hot_keys=hot_customers(events))
+    return enrich(events, years, hot_keys=hot_log_customers(lines))
 
