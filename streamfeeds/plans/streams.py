@@ -27,7 +27,7 @@ from streamfeeds.operators import (
 from streamfeeds.plans.topics import hot_customers, risk_messages
 from streamfeeds.sources import stream_line_table, stream_topic_table
 from streamfeeds.sources.tables import table_path
-from streamfeeds.streaming import run_to_table
+from streamfeeds.streaming import run_to_table, write_console
 
 #: View under which the decoded risk stream is exposed to SQL.
 RISK_VIEW = "CustomerRisk"
@@ -130,3 +130,23 @@ def customer_risk_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = customer_risk_stream(_risk_stream(spark, data_dir), _change_stream(spark, data_dir), hot_keys=hot)
     return run_to_table(spark, stream, "customer_risk_publish")
 
+
+
+def console_micro_batches(spark: SparkSession, data_dir: str, num_rows: int = 20) -> DataFrame:
+    """Show each micro-batch of the decoding streams on the console.
+
+    Runs the three console jobs (raw log lines, risk events, birth years),
+    each printing every micro-batch as it is processed. Returns one row per
+    micro-batch: the job, its batch id and how many input rows it held.
+    """
+    jobs = {
+        "log_lines": stream_line_table(spark, table_path(data_dir, "app_log_lines")),
+        "risk_events": decode_risk_events(_risk_stream(spark, data_dir), ("customer", "score")),
+        "birth_years": birth_years_of(_change_stream(spark, data_dir)),
+    }
+    batches = []
+    for name, stream in jobs.items():
+        query = write_console(stream, num_rows=num_rows, available_now=True)
+        query.awaitTermination()
+        batches += [(name, p["batchId"], p["numInputRows"]) for p in query.recentProgress]
+    return spark.createDataFrame(batches, "job string, batch_id bigint, input_rows bigint")

@@ -2,9 +2,11 @@
 
 from streamfeeds.streaming.runs import run_to_table
 from streamfeeds.streaming.sinks import (
+    batch_writer,
+    write_batches,
     write_console,
     write_kafka,
     write_table,
 )
 
-__all__ = ["run_to_table", "write_console", "write_kafka", "write_table"]
+__all__ = ["batch_writer", "run_to_table", "write_batches", "write_console", "write_kafka", "write_table"]

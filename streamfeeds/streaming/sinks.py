@@ -6,6 +6,8 @@ folder resume from it after a stop; the folder must be on shared storage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -92,3 +94,33 @@ def write_table(
     if query_name:
         writer = writer.queryName(query_name)
     return _trigger(writer, available_now, processing_time).start()
+
+
+def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing micro-batch ``n`` to ``path/batch_id=n``.
+
+    A batch replayed after a crash (same id, same input offsets) replaces its
+    own folder, so the table holds every batch exactly once even when the
+    crash came after the write and before Spark recorded the batch as done.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return write
+
+
+def write_batches(
+    stream: DataFrame,
+    path: str,
+    checkpoint: str,
+    available_now: bool = False,
+    processing_time: str | None = None,
+    writer: Callable[[DataFrame, int], None] | None = None,
+) -> StreamingQuery:
+    """Append each micro-batch to ``path`` through ``batch_writer`` (or ``writer``)."""
+    query = (
+        stream.writeStream.foreachBatch(writer or batch_writer(path))
+        .option("checkpointLocation", checkpoint)
+    )
+    return _trigger(query, available_now, processing_time).start()
