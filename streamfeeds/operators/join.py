@@ -12,8 +12,10 @@ rows to one task, so known hot keys are salted: their events are spread over
 ``salt_buckets`` buckets by a hash of the whole row, and their profile rows
 are copied into every bucket. Each event still meets each profile of its key
 exactly once. Only hot keys' profiles are copied, so the rest of the join is
-unchanged. In batch runs AQE's skew-join handling splits any remaining
-oversized partitions.
+unchanged. A key with many profile writes is handled the other way round. In
+batch runs AQE's skew-join handling also splits any remaining oversized
+partitions; streaming joins have no such run-time help, so there the hot keys
+must be named.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BUCKET = "_salt_bucket"
@@ -52,22 +54,38 @@ def enrich(
     right_key: str = "email",
     hot_keys: Sequence[str] = (),
     salt_buckets: int = 16,
+    hot_profile_keys: Sequence[str] = (),
 ) -> DataFrame:
-    """All columns of ``events`` then of ``profiles``, for every matching pair."""
+    """All columns of ``events`` then of ``profiles``, for every matching pair.
+
+    ``hot_keys`` are keys with many events: their events are spread over
+    ``salt_buckets`` buckets and their profiles copied into each.
+    ``hot_profile_keys`` are keys with many profile writes: the other way
+    round. A key in both lists is treated as a hot event key.
+    """
     left_cols, right_cols = list(events.columns), list(profiles.columns)
-    hot = [k for k in dict.fromkeys(hot_keys) if k is not None]
-    if not hot or salt_buckets <= 1:
+    hot_events = [k for k in dict.fromkeys(hot_keys) if k is not None]
+    hot_profiles = [k for k in dict.fromkeys(hot_profile_keys) if k is not None and k not in hot_events]
+    if salt_buckets <= 1 or not (hot_events or hot_profiles):
         joined = events.join(profiles, events[left_key] == profiles[right_key], "inner")
         return joined.select(*[events[c] for c in left_cols], *[profiles[c] for c in right_cols])
 
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in left_cols]), F.lit(salt_buckets))
-    left = events.withColumn(
-        _BUCKET, F.when(F.col(left_key).isin(hot), spread).otherwise(F.lit(0)).cast("int")
-    )
-    copies = F.when(
-        F.col(right_key).isin(hot), F.sequence(F.lit(0), F.lit(salt_buckets - 1))
-    ).otherwise(F.array(F.lit(0)))
-    right = profiles.withColumn(_BUCKET, F.explode(copies))
+    left = events.withColumn(_BUCKET, _bucket(events, left_key, hot_events, hot_profiles, salt_buckets))
+    right = profiles.withColumn(_BUCKET, _bucket(profiles, right_key, hot_profiles, hot_events, salt_buckets))
     cond = (left[left_key] == right[right_key]) & (left[_BUCKET] == right[_BUCKET])
     joined = left.join(right, cond, "inner")
     return joined.select(*[left[c] for c in left_cols], *[right[c] for c in right_cols])
+
+
+def _bucket(df: DataFrame, key: str, spread: list, copied: list, buckets: int) -> Column:
+    """Bucket of each row: spread keys by a hash of the row, copied keys into
+    every bucket (one output row per bucket), all other keys bucket 0."""
+    bucket = F.lit(0)
+    if spread:
+        by_hash = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
+        bucket = F.when(F.col(key).isin(spread), by_hash).otherwise(bucket)
+    bucket = bucket.cast("int")
+    if not copied:
+        return bucket
+    every = F.sequence(F.lit(0), F.lit(buckets - 1))
+    return F.explode(F.when(F.col(key).isin(copied), every).otherwise(F.array(bucket)))

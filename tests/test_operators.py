@@ -161,6 +161,20 @@ def test_salted_enrich_equals_plain_join(spark):
     plain = sorted(tuple(r) for r in enrich(events, years).collect())
     salted = sorted(tuple(r) for r in enrich(events, years, hot_keys=hot, salt_buckets=8).collect())
     assert salted == plain and len(plain) == 901
+    both = enrich(events, years, hot_keys=hot, hot_profile_keys=["c@x", "hot@x"], salt_buckets=3)
+    assert sorted(tuple(r) for r in both.collect()) == plain
+
+
+def test_salting_hot_profile_keys_equals_plain_join(spark):
+    # One email written many times (made-up profile writes).
+    events = spark.createDataFrame([("p@x", "1"), ("p@x", "2"), ("q@x", "3")], "customer string, score string")
+    years = spark.createDataFrame(
+        [("p@x", str(1900 + i % 50)) for i in range(200)] + [("q@x", "1999"), (None, "1")],
+        "email string, birthYear string",
+    )
+    plain = sorted(tuple(r) for r in enrich(events, years).collect())
+    salted = sorted(tuple(r) for r in enrich(events, years, hot_profile_keys=["p@x"], salt_buckets=5).collect())
+    assert salted == plain and len(plain) == 401
 
 
 def test_to_messages(spark):
