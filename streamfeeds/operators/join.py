@@ -29,17 +29,21 @@ from pyspark.sql import functions as F
 _BUCKET = "_salt_bucket"
 
 
-def frequent_keys(df: DataFrame, col: str, min_share: float = 0.01) -> list:
-    """Keys of batch ``df`` that hold at least ``min_share`` of its rows.
+def frequent_keys(df: DataFrame, col: str, min_share: float = 0.01, total: int | None = None) -> list:
+    """Keys of batch ``df`` that occur in at least ``min_share`` of ``total`` rows.
 
-    At most ``1 / min_share`` keys can qualify, so the list is small by
-    construction and safe to ship to every task. The per-key counts are
-    combined map-side before the shuffle, so only one partial count per key
-    and task moves.
+    ``total`` defaults to the row count of ``df``; pass a count known more
+    cheaply (such as the row count of the stored table, read from file
+    metadata) to save a pass. As long as ``total`` is at least the number of
+    rows of ``df``, at most ``1 / min_share`` keys can qualify, so the list is
+    small by construction and safe to ship to every task. The per-key counts
+    are combined map-side before the shuffle, so only one partial count per
+    key and task moves.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be in (0, 1]")
-    total = df.count()
+    if total is None:
+        total = df.count()
     if total == 0:
         return []
     threshold = max(1, math.ceil(total * min_share))

@@ -61,14 +61,15 @@ def hot_customers(messages: DataFrame, min_share: float = HOT_KEY_SHARE) -> list
 
 
 def hot_log_customers(lines: DataFrame, min_share: float = HOT_KEY_SHARE) -> list:
-    """Customers named in at least ``min_share`` of the INFO risk lines.
+    """Customers named in at least ``min_share`` of all log lines.
 
-    Judged by the email written before the JSON, so no JSON is parsed.
+    Judged by the email written before the JSON, so no JSON is parsed; the
+    line count comes from the table's file metadata, so the lines are read
+    once.
     """
-    named = matching_lines(lines, RISK_MARKER).select(
-        F.regexp_extract("value", r"Risk for customer: (\S+)", 1).alias("customer")
-    )
-    return frequent_keys(named, "customer", min_share)
+    after_marker = F.substring_index("value", RISK_MARKER, -1)
+    named = matching_lines(lines, RISK_MARKER).select(F.substring_index(after_marker, " ", 1).alias("customer"))
+    return frequent_keys(named, "customer", min_share, total=lines.count())
 
 
 def risk_birth_year_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,3 +183,16 @@ def test_to_messages(spark):
     assert keyed.key == "a@x"
     assert list(json.loads(keyed.value).items()) == [("customer", "a@x"), ("email", "a@x"), ("birthYear", "1961")]
     assert to_messages(df).columns == ["value"]
+
+
+def test_text_file_counts_with_a_cached_scan(spark, tmp_path):
+    from streamfeeds.sources import read_lines
+
+    # Five lines, one blank, no final line feed: four hold 'a', none holds 'b'.
+    path = tmp_path / "sample.txt"
+    path.write_text("Hello all, this is a sample file\nfor a test.\n\nthanks,\nhave a good day!")
+    lines = read_lines(spark, str(path)).cache()
+    assert lines.count() == 5
+    assert [tuple(r) for r in count_matches(lines, {"a": "a", "b": "b"}).collect()] == [(4, 0)]
+    assert matching_lines(lines, "a").count() == 4
+    lines.unpersist()
