@@ -91,3 +91,38 @@ def test_topic_adapters_require_brokers(spark):
         write_kafka(df, "", "customer-risk", "/unused")
     with pytest.raises(ValueError):
         write_kafka(df.select("key"), "broker:9092", "customer-risk", "/unused")
+
+
+@pytest.mark.parametrize(
+    "transform",
+    ["message_text", "decode_change_feed", "customer_records", "customer_birth_years", "parse_envelopes"],
+)
+def test_change_and_text_transforms_agree_in_batch_and_stream(spark, tmp_path, transform):
+    import streamfeeds.operators as ops
+
+    folder = str(tmp_path / "changes")
+    # Made-up change messages, spread over three files.
+    _write_topic(spark, folder, [_profile("a@x", "1961-04-17"), "not json", None])
+    _write_topic(spark, folder, [_profile("b@x", "04/17/1961"), json.dumps({"key": "Q3VzdG9tZXI=", "zSetEntries": []})], 3)
+    _write_topic(spark, folder, [_profile(None, "1970-01-01"), _profile("a@x", "1961-04-17")], 5)
+    fn = getattr(ops, transform)
+    streamed = run_to_table(spark, fn(stream_topic_table(spark, folder, max_files_per_trigger=1)), transform)
+    batch = fn(read_topic_table(spark, folder))
+    assert Counter(map(tuple, streamed.collect())) == Counter(map(tuple, batch.collect()))
+
+
+def test_log_lines_agree_in_batch_and_stream(spark, tmp_path):
+    from streamfeeds.operators import extract_log_risk
+    from streamfeeds.sources import read_lines
+
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    (folder / "a.log").write_text(
+        'INFO: Risk for customer: a@x {"customer":"a@x","score":7.50,"riskDate":"2026-03-05"}\n'
+        "INFO: Risk for customer: b@x score unavailable\n\n"
+    )
+    (folder / "b.log").write_text('DEBUG: Risk for customer: c@x {"customer":"c@x"}\n')
+    streamed = run_to_table(spark, extract_log_risk(stream_lines(spark, str(folder))), "log_parity")
+    batch = extract_log_risk(read_lines(spark, str(folder)))
+    assert Counter(map(tuple, streamed.collect())) == Counter(map(tuple, batch.collect()))
+    assert streamed.count() == 2
