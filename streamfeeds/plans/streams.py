@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from streamfeeds.operators import (
     customer_birth_years as birth_years_of,
@@ -25,9 +26,9 @@ from streamfeeds.operators import (
     to_messages,
 )
 from streamfeeds.plans.topics import hot_customers, risk_messages
-from streamfeeds.sources import stream_line_table, stream_topic_table
+from streamfeeds.sources import read_kafka, stream_line_table, stream_topic_table
 from streamfeeds.sources.tables import table_path
-from streamfeeds.streaming import run_to_table, write_console
+from streamfeeds.streaming import run_to_table, write_console, write_kafka
 
 #: View under which the decoded risk stream is exposed to SQL.
 RISK_VIEW = "CustomerRisk"
@@ -150,3 +151,43 @@ def console_micro_batches(spark: SparkSession, data_dir: str, num_rows: int = 20
         query.awaitTermination()
         batches += [(name, p["batchId"], p["numInputRows"]) for p in query.recentProgress]
     return spark.createDataFrame(batches, "job string, batch_id bigint, input_rows bigint")
+
+
+#: Topic names of the live feeds.
+RISK_TOPIC = "risk-events"
+CHANGE_TOPIC = "sorted-set-changes"
+
+
+def customer_risk_to_kafka(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    checkpoint: str,
+    hot_keys: Sequence[str] = (),
+    risk_topic: str = RISK_TOPIC,
+    change_topic: str = CHANGE_TOPIC,
+    out_topic: str = PUBLISH_TOPIC,
+    out_servers: str | None = None,
+) -> StreamingQuery:
+    """The flagship against live topics: subscribe to both from their earliest
+    offsets, join, publish keyed JSON to ``out_topic``. Offsets and join state
+    live in ``checkpoint`` (shared storage); a restart resumes from it."""
+    if not bootstrap_servers:
+        raise ValueError("bootstrap_servers is required")
+    risk = read_kafka(spark, bootstrap_servers, risk_topic)
+    changes = read_kafka(spark, bootstrap_servers, change_topic)
+    messages = customer_risk_stream(risk, changes, hot_keys=hot_keys)
+    return write_kafka(messages, out_servers or bootstrap_servers, out_topic, checkpoint)
+
+
+def change_payload_to_kafka(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    checkpoint: str,
+    change_topic: str = CHANGE_TOPIC,
+    out_topic: str = PAYLOAD_TOPIC,
+) -> StreamingQuery:
+    """Republish each change message's decoded first member, unkeyed."""
+    if not bootstrap_servers:
+        raise ValueError("bootstrap_servers is required")
+    payloads = change_payload_stream(read_kafka(spark, bootstrap_servers, change_topic))
+    return write_kafka(payloads, bootstrap_servers, out_topic, checkpoint)

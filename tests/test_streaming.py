@@ -126,3 +126,12 @@ def test_log_lines_agree_in_batch_and_stream(spark, tmp_path):
     batch = extract_log_risk(read_lines(spark, str(folder)))
     assert Counter(map(tuple, streamed.collect())) == Counter(map(tuple, batch.collect()))
     assert streamed.count() == 2
+
+
+def test_live_topic_jobs_require_brokers(spark):
+    from streamfeeds.plans.streams import change_payload_to_kafka, customer_risk_to_kafka
+
+    with pytest.raises(ValueError):
+        customer_risk_to_kafka(spark, "", "/unused")
+    with pytest.raises(ValueError):
+        change_payload_to_kafka(spark, "", "/unused")
