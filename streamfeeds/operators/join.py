@@ -12,7 +12,7 @@ rows to one task, so known hot keys are salted: their events are spread over
 ``salt_buckets`` buckets by a hash of the whole row, and their profile rows
 are copied into every bucket. Each event still meets each profile of its key
 exactly once. Only hot keys' profiles are copied, so the rest of the join is
-unchanged. A key with many profile writes is handled the other way round. In
+unchanged. A key with many profile writes is handled with the roles swapped. In
 batch runs AQE's skew-join handling also splits any remaining oversized
 partitions; streaming joins have no such run-time help, so there the hot keys
 must be named.
@@ -64,8 +64,9 @@ def enrich(
 
     ``hot_keys`` are keys with many events: their events are spread over
     ``salt_buckets`` buckets and their profiles copied into each.
-    ``hot_profile_keys`` are keys with many profile writes: the other way
-    round. A key in both lists is treated as a hot event key.
+    ``hot_profile_keys`` are keys with many profile writes: their profiles
+    are spread and their events copied. A key in both lists is treated as a
+    hot event key.
     """
     left_cols, right_cols = list(events.columns), list(profiles.columns)
     hot_events = [k for k in dict.fromkeys(hot_keys) if k is not None]

@@ -23,6 +23,7 @@ from streamfeeds.operators import (
     decode_change_feed,
     decode_risk_events,
     enrich,
+    extract_log_risk,
     to_messages,
 )
 from streamfeeds.plans.topics import hot_customers, risk_messages
@@ -115,6 +116,12 @@ def change_payload_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_to_table(spark, change_payload_stream(_change_stream(spark, data_dir)), "change_payload_publish")
 
 
+def log_risk_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed risk records of the INFO risk lines, read as a stream of landed lines."""
+    stream = extract_log_risk(stream_line_table(spark, table_path(data_dir, "app_log_lines")))
+    return run_to_table(spark, stream, "log_risk_extract")
+
+
 def log_stream_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored log line, unchanged, read as a stream of landed files."""
     stream = stream_line_table(spark, table_path(data_dir, "app_log_lines"))

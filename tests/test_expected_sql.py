@@ -11,7 +11,8 @@ JOBS = {
     "risk_lines": lines.risk_lines,
     "document_line_counts": lines.document_line_counts,
     "log_risk_json_text": lines.log_risk_json_text,
-    "log_risk_extract": lines.log_risk_extract,
+    "log_risk_extract": streams.log_risk_extract,
+    "log_risk_extract_batch": lines.log_risk_extract,
     "risk_message_text": topics.risk_message_text,
     "change_envelopes": topics.change_envelopes,
     "change_first_elements": topics.change_first_elements,
@@ -35,7 +36,8 @@ JSON_VALUE_COLUMNS = {"customer_risk_publish": {1}}
 def test_job_matches_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     cols, rows = compare.rows_of(JOBS[name](spark, data_dir))
-    want_cols, want_rows = compare.duck(data_dir, getattr(expected_sql, name.upper()))
+    sql = getattr(expected_sql, name.removesuffix("_batch").upper())
+    want_cols, want_rows = compare.duck(data_dir, sql)
     assert cols == want_cols
     assert len(rows) == len(want_rows)
     assert compare.diff(rows, want_rows, JSON_VALUE_COLUMNS.get(name, set())) == ""
