@@ -27,9 +27,9 @@ from streamfeeds.operators import (
     to_messages,
 )
 from streamfeeds.plans.topics import hot_customers, risk_messages
-from streamfeeds.sources import read_kafka, stream_line_table, stream_topic_table
+from streamfeeds.sources import read_kafka, stream_line_table, stream_lines, stream_topic_table
 from streamfeeds.sources.tables import table_path
-from streamfeeds.streaming import run_to_table, write_console, write_kafka
+from streamfeeds.streaming import run_to_table, write_console, write_kafka, write_table
 
 #: View under which the decoded risk stream is exposed to SQL.
 RISK_VIEW = "CustomerRisk"
@@ -198,3 +198,14 @@ def change_payload_to_kafka(
         raise ValueError("bootstrap_servers is required")
     payloads = change_payload_stream(read_kafka(spark, bootstrap_servers, change_topic))
     return write_kafka(payloads, bootstrap_servers, out_topic, checkpoint)
+
+
+def log_folder_to_console(spark: SparkSession, folder: str) -> StreamingQuery:
+    """Watch a log folder and print every line of every newly landed file."""
+    return write_console(stream_lines(spark, folder))
+
+
+def log_risk_to_table(spark: SparkSession, folder: str, table: str, checkpoint: str) -> StreamingQuery:
+    """Watch a log folder and append the typed risk records of its INFO risk
+    lines to a table that commits each batch once."""
+    return write_table(extract_log_risk(stream_lines(spark, folder)), table, checkpoint)

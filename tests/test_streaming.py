@@ -135,3 +135,18 @@ def test_live_topic_jobs_require_brokers(spark):
         customer_risk_to_kafka(spark, "", "/unused")
     with pytest.raises(ValueError):
         change_payload_to_kafka(spark, "", "/unused")
+
+
+def test_log_folder_job_appends_typed_records(spark, tmp_path):
+    from streamfeeds.plans.streams import log_risk_to_table
+
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    (folder / "a.log").write_text('INFO: Risk for customer: a@x {"customer":"a@x","score":-3.0}\nINFO: other\n')
+    table, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    query = log_risk_to_table(spark, str(folder), table, checkpoint)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [tuple(r) for r in spark.read.parquet(table).collect()] == [("a@x", "-3.0", None)]
