@@ -165,6 +165,23 @@ RISK_TOPIC = "risk-events"
 CHANGE_TOPIC = "sorted-set-changes"
 
 
+#: Messages per topic per micro-batch on live topics. A first start from the
+#: earliest offset replays the whole retained topic; the cap turns that into
+#: batches of bounded size instead of one batch holding the whole history.
+MAX_OFFSETS_PER_TRIGGER = 20_000_000
+
+
+def _live_options(max_offsets_per_trigger: int | None, min_partitions: int | None) -> dict:
+    options = {}
+    if max_offsets_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        # Split topic partitions into more Spark tasks, so the JSON parse is
+        # spread over the cluster rather than over the topic's partitions.
+        options["minPartitions"] = str(min_partitions)
+    return options
+
+
 def customer_risk_to_kafka(
     spark: SparkSession,
     bootstrap_servers: str,
@@ -174,14 +191,17 @@ def customer_risk_to_kafka(
     change_topic: str = CHANGE_TOPIC,
     out_topic: str = PUBLISH_TOPIC,
     out_servers: str | None = None,
+    max_offsets_per_trigger: int | None = MAX_OFFSETS_PER_TRIGGER,
+    min_partitions: int | None = None,
 ) -> StreamingQuery:
     """The flagship against live topics: subscribe to both from their earliest
     offsets, join, publish keyed JSON to ``out_topic``. Offsets and join state
     live in ``checkpoint`` (shared storage); a restart resumes from it."""
     if not bootstrap_servers:
         raise ValueError("bootstrap_servers is required")
-    risk = read_kafka(spark, bootstrap_servers, risk_topic)
-    changes = read_kafka(spark, bootstrap_servers, change_topic)
+    options = _live_options(max_offsets_per_trigger, min_partitions)
+    risk = read_kafka(spark, bootstrap_servers, risk_topic, **options)
+    changes = read_kafka(spark, bootstrap_servers, change_topic, **options)
     messages = customer_risk_stream(risk, changes, hot_keys=hot_keys)
     return write_kafka(messages, out_servers or bootstrap_servers, out_topic, checkpoint)
 
@@ -192,11 +212,14 @@ def change_payload_to_kafka(
     checkpoint: str,
     change_topic: str = CHANGE_TOPIC,
     out_topic: str = PAYLOAD_TOPIC,
+    max_offsets_per_trigger: int | None = MAX_OFFSETS_PER_TRIGGER,
+    min_partitions: int | None = None,
 ) -> StreamingQuery:
     """Republish each change message's decoded first member, unkeyed."""
     if not bootstrap_servers:
         raise ValueError("bootstrap_servers is required")
-    payloads = change_payload_stream(read_kafka(spark, bootstrap_servers, change_topic))
+    options = _live_options(max_offsets_per_trigger, min_partitions)
+    payloads = change_payload_stream(read_kafka(spark, bootstrap_servers, change_topic, **options))
     return write_kafka(payloads, bootstrap_servers, out_topic, checkpoint)
 
 
