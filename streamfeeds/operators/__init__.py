@@ -1,6 +1,8 @@
 """DataFrame-to-DataFrame transforms.
 
-None of them runs an action, and each works on batch and streaming input.
+The transforms run no action and work on batch and streaming input alike.
+``frequent_keys`` is the one helper that runs a job: a bounded aggregate over
+a batch DataFrame that names the keys worth salting.
 """
 
 from streamfeeds.operators.changes import (

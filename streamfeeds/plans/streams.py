@@ -13,19 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from streamfeeds.operators import (
-    customer_birth_years as birth_years_of,
-)
-from streamfeeds.operators import (
-    customer_records as records_of,
-)
-from streamfeeds.operators import (
-    decode_change_feed,
-    decode_risk_events,
-    enrich,
-    extract_log_risk,
-    to_messages,
-)
+from streamfeeds.operators import customer_birth_years as birth_years_of
+from streamfeeds.operators import customer_records as records_of
+from streamfeeds.operators import decode_change_feed, decode_risk_events, enrich, extract_log_risk, to_messages
 from streamfeeds.plans.topics import hot_customers, risk_messages
 from streamfeeds.sources import read_kafka, stream_line_table, stream_lines, stream_topic_table
 from streamfeeds.sources.tables import table_path
@@ -37,6 +27,13 @@ RISK_VIEW = "CustomerRisk"
 PUBLISH_TOPIC = "customer-risk"
 #: Topic the decoded change-feed members are republished to.
 PAYLOAD_TOPIC = "test-output"
+#: Topic names of the live feeds.
+RISK_TOPIC = "risk-events"
+CHANGE_TOPIC = "sorted-set-changes"
+#: Messages per topic per micro-batch on live topics. A first start from the
+#: earliest offset replays the whole retained topic; the cap turns that into
+#: batches of bounded size instead of one batch holding the whole history.
+MAX_OFFSETS_PER_TRIGGER = 20_000_000
 
 
 def _risk_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +136,6 @@ def customer_risk_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_to_table(spark, stream, "customer_risk_publish")
 
 
-
 def console_micro_batches(spark: SparkSession, data_dir: str, num_rows: int = 20) -> DataFrame:
     """Show each micro-batch of the decoding streams on the console.
 
@@ -160,17 +156,6 @@ def console_micro_batches(spark: SparkSession, data_dir: str, num_rows: int = 20
     return spark.createDataFrame(batches, "job string, batch_id bigint, input_rows bigint")
 
 
-#: Topic names of the live feeds.
-RISK_TOPIC = "risk-events"
-CHANGE_TOPIC = "sorted-set-changes"
-
-
-#: Messages per topic per micro-batch on live topics. A first start from the
-#: earliest offset replays the whole retained topic; the cap turns that into
-#: batches of bounded size instead of one batch holding the whole history.
-MAX_OFFSETS_PER_TRIGGER = 20_000_000
-
-
 def _live_options(max_offsets_per_trigger: int | None, min_partitions: int | None) -> dict:
     options = {}
     if max_offsets_per_trigger:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamfeeds.operators import (
+    RISK_MARKER,
     customer_birth_years,
     decode_risk_events,
     enrich,
-    RISK_MARKER,
     extract_log_risk,
     first_members,
     frequent_keys,
