@@ -1,15 +1,27 @@
-"""Run one job over a folder of stored feeds and write its result as Parquet.
+"""Command-line entry points.
 
-    python -m streamfeeds risk_birth_year_join /data/feeds /data/out/pairs
-    spark-submit --py-files streamfeeds.zip -m streamfeeds customer_risk_publish /data/feeds /data/out/messages
+    python -m streamfeeds run risk_birth_year_join /data/feeds /data/out/pairs
+    python -m streamfeeds count-lines /logs/app.log "Risk for customer"
+    python -m streamfeeds watch-logs /logs
+    python -m streamfeeds watch-logs /logs --table /out/risk --checkpoint /chk/risk
+    python -m streamfeeds watch-topic risk --brokers host:9092
+    python -m streamfeeds publish-risk --brokers host:9092 --checkpoint hdfs:///chk/customer-risk
+    python -m streamfeeds republish-changes --brokers host:9092 --checkpoint hdfs:///chk/test-output
+
+Under spark-submit the master comes from spark-submit; ``--master`` sets it
+for a plain ``python`` run.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
 
+from streamfeeds.operators import count_matches, customer_birth_years, decode_risk_events
 from streamfeeds.plans import lines, streams, topics
 from streamfeeds.session import build_session
+from streamfeeds.sources import read_kafka, read_lines
+from streamfeeds.streaming import write_console
 
 JOBS = {
     "line_substring_counts": lines.line_substring_counts,
@@ -36,15 +48,86 @@ JOBS = {
 }
 
 
+def parser() -> argparse.ArgumentParser:
+    p = argparse.ArgumentParser(prog="streamfeeds", description="Spark jobs over logs and message feeds.")
+    p.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
+    sub = p.add_subparsers(dest="command", required=True)
+
+    run = sub.add_parser("run", help="run one job over stored feeds and write its result as Parquet")
+    run.add_argument("job", choices=sorted(JOBS))
+    run.add_argument("data_dir", help="folder holding the stored feeds as Parquet")
+    run.add_argument("out", help="where to write the result")
+
+    count = sub.add_parser("count-lines", help="count lines of text files holding each needle")
+    count.add_argument("path", help="text file or folder")
+    count.add_argument("needles", nargs="+")
+
+    logs = sub.add_parser("watch-logs", help="watch a log folder")
+    logs.add_argument("folder")
+    logs.add_argument("--table", help="append typed risk records here instead of printing lines")
+    logs.add_argument("--checkpoint", help="checkpoint folder for --table")
+
+    topic = sub.add_parser("watch-topic", help="print decoded messages of a live topic")
+    topic.add_argument("feed", choices=["risk", "changes"])
+    topic.add_argument("--brokers", required=True)
+    topic.add_argument("--topic", help="topic name (default: the feed's topic)")
+
+    for name, help_text in (
+        ("publish-risk", "join both live topics and publish keyed JSON"),
+        ("republish-changes", "republish decoded change-feed members"),
+    ):
+        live = sub.add_parser(name, help=help_text)
+        live.add_argument("--brokers", required=True)
+        live.add_argument("--checkpoint", required=True)
+        live.add_argument("--out-brokers", default=None)
+        live.add_argument("--hot-key", action="append", default=[], help="customer to spread in the join")
+        live.add_argument("--max-offsets-per-trigger", type=int, default=streams.MAX_OFFSETS_PER_TRIGGER)
+        live.add_argument("--min-partitions", type=int, default=None)
+    return p
+
+
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="streamfeeds", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("data_dir", help="folder holding the stored feeds as Parquet")
-    parser.add_argument("out", help="where to write the result (Parquet)")
-    parser.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
-    args = parser.parse_args(argv)
-    spark = build_session(f"streamfeeds-{args.job}", master=args.master)
-    JOBS[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.out)
+    args = parser().parse_args(argv)
+    spark = build_session(f"streamfeeds-{args.command}", master=args.master)
+    if args.command == "run":
+        JOBS[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.out)
+    elif args.command == "count-lines":
+        needles = {needle: needle for needle in args.needles}
+        counts = count_matches(read_lines(spark, args.path), needles).first().asDict()
+        print(json.dumps(counts))
+    elif args.command == "watch-logs":
+        if args.table:
+            if not args.checkpoint:
+                raise SystemExit("--checkpoint is required with --table")
+            streams.log_risk_to_table(spark, args.folder, args.table, args.checkpoint).awaitTermination()
+        else:
+            streams.log_folder_to_console(spark, args.folder).awaitTermination()
+    elif args.command == "watch-topic":
+        if args.feed == "risk":
+            messages = read_kafka(spark, args.brokers, args.topic or streams.RISK_TOPIC)
+            decoded = decode_risk_events(messages, ("customer", "score"))
+        else:
+            messages = read_kafka(spark, args.brokers, args.topic or streams.CHANGE_TOPIC)
+            decoded = customer_birth_years(messages)
+        write_console(decoded).awaitTermination()
+    elif args.command == "publish-risk":
+        streams.customer_risk_to_kafka(
+            spark,
+            args.brokers,
+            args.checkpoint,
+            hot_keys=args.hot_key,
+            out_servers=args.out_brokers,
+            max_offsets_per_trigger=args.max_offsets_per_trigger,
+            min_partitions=args.min_partitions,
+        ).awaitTermination()
+    elif args.command == "republish-changes":
+        streams.change_payload_to_kafka(
+            spark,
+            args.brokers,
+            args.checkpoint,
+            max_offsets_per_trigger=args.max_offsets_per_trigger,
+            min_partitions=args.min_partitions,
+        ).awaitTermination()
 
 
 if __name__ == "__main__":
