@@ -54,12 +54,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     on a cluster that is an error, because a machine-local folder would not
     survive the loss of an executor.
     """
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            root = current.rstrip("/").rsplit("/", 1)[0]
+    current = sc.getCheckpointDir()
+    if current:
+        root = current.rstrip("/").rsplit("/", 1)[0]
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(

@@ -150,3 +150,12 @@ def test_log_folder_job_appends_typed_records(spark, tmp_path):
     finally:
         query.stop()
     assert [tuple(r) for r in spark.read.parquet(table).collect()] == [("a@x", "-3.0", None)]
+
+
+def test_work_folders_live_under_the_session_checkpoint_folder(spark):
+    from streamfeeds.session import checkpoint_root, shared_dir
+
+    root = spark.conf.get("spark.checkpoint.dir")
+    assert checkpoint_root(spark) == root.rstrip("/")
+    a, b = shared_dir(spark, "job"), shared_dir(spark, "job")
+    assert a.startswith(root.rstrip("/") + "/job-") and a != b
