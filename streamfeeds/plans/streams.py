@@ -34,14 +34,22 @@ CHANGE_TOPIC = "sorted-set-changes"
 #: earliest offset replays the whole retained topic; the cap turns that into
 #: batches of bounded size instead of one batch holding the whole history.
 MAX_OFFSETS_PER_TRIGGER = 20_000_000
+#: Files per micro-batch when a stream starts over a stored backlog; the
+#: ``availableNow`` trigger honours it, so a large backlog is processed in
+#: bounded batches that each commit (and can be retried) on their own.
+MAX_FILES_PER_TRIGGER = 1000
 
 
 def _risk_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_topic_table(spark, table_path(data_dir, "risk_topic"))
+    return stream_topic_table(spark, table_path(data_dir, "risk_topic"), MAX_FILES_PER_TRIGGER)
 
 
 def _change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_topic_table(spark, table_path(data_dir, "change_topic"))
+    return stream_topic_table(spark, table_path(data_dir, "change_topic"), MAX_FILES_PER_TRIGGER)
+
+
+def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_line_table(spark, table_path(data_dir, "app_log_lines"), MAX_FILES_PER_TRIGGER)
 
 
 def customer_risk_stream(
@@ -115,13 +123,13 @@ def change_payload_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_risk_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed risk records of the INFO risk lines, read as a stream of landed lines."""
-    stream = extract_log_risk(stream_line_table(spark, table_path(data_dir, "app_log_lines")))
+    stream = extract_log_risk(_line_stream(spark, data_dir))
     return run_to_table(spark, stream, "log_risk_extract")
 
 
 def log_stream_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored log line, unchanged, read as a stream of landed files."""
-    stream = stream_line_table(spark, table_path(data_dir, "app_log_lines"))
+    stream = _line_stream(spark, data_dir)
     return run_to_table(spark, stream, "log_stream_raw")
 
 
@@ -144,7 +152,7 @@ def console_micro_batches(spark: SparkSession, data_dir: str, num_rows: int = 20
     micro-batch: the job, its batch id and how many input rows it held.
     """
     jobs = {
-        "log_lines": stream_line_table(spark, table_path(data_dir, "app_log_lines")),
+        "log_lines": _line_stream(spark, data_dir),
         "risk_events": decode_risk_events(_risk_stream(spark, data_dir), ("customer", "score")),
         "birth_years": birth_years_of(_change_stream(spark, data_dir)),
     }

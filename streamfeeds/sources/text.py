@@ -33,9 +33,11 @@ def stream_lines(
     return reader.text(folder)
 
 
-def stream_line_table(spark: SparkSession, path: str) -> DataFrame:
+def stream_line_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the ``value`` column of stored lines (Parquet file or folder)."""
     reader = spark.readStream.schema(LINE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if path.endswith(".parquet") and "/" in path:
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
