@@ -159,3 +159,37 @@ def test_work_folders_live_under_the_session_checkpoint_folder(spark):
     assert checkpoint_root(spark) == root.rstrip("/")
     a, b = shared_dir(spark, "job"), shared_dir(spark, "job")
     assert a.startswith(root.rstrip("/") + "/job-") and a != b
+
+
+def test_live_publish_job_wiring(spark, tmp_path, monkeypatch):
+    import streamfeeds.plans.streams as streams
+    from streamfeeds.streaming import write_table
+
+    risk_dir, change_dir = str(tmp_path / "risk"), str(tmp_path / "change")
+    _write_topic(spark, risk_dir, [_risk("a@x", 1.5), _risk("b@x", 2), None])
+    _write_topic(spark, change_dir, [_profile("a@x", "1961-04-17"), _profile("a@x", "1962-01-01")])
+    folders = {"risk-events": risk_dir, "sorted-set-changes": change_dir}
+    calls = []
+
+    def fake_read(spark_, servers, topic, **options):
+        calls.append(("read", servers, topic, options))
+        return stream_topic_table(spark_, folders[topic])
+
+    def fake_write(messages, servers, topic, checkpoint):
+        calls.append(("write", servers, topic, tuple(messages.columns)))
+        return write_table(messages, str(tmp_path / "out"), checkpoint, available_now=True)
+
+    monkeypatch.setattr(streams, "read_kafka", fake_read)
+    monkeypatch.setattr(streams, "write_kafka", fake_write)
+    query = streams.customer_risk_to_kafka(spark, "b1:9092", str(tmp_path / "chk"), hot_keys=["a@x"], min_partitions=8)
+    query.awaitTermination()
+
+    out = sorted((r.key, r.value) for r in spark.read.parquet(str(tmp_path / "out")).collect())
+    assert out == [
+        ("a@x", '{"customer":"a@x","score":"1.5","email":"a@x","birthYear":"1961"}'),
+        ("a@x", '{"customer":"a@x","score":"1.5","email":"a@x","birthYear":"1962"}'),
+    ]
+    reads = [c for c in calls if c[0] == "read"]
+    assert {c[2] for c in reads} == {"risk-events", "sorted-set-changes"}
+    assert all(c[1] == "b1:9092" and c[3] == {"maxOffsetsPerTrigger": "20000000", "minPartitions": "8"} for c in reads)
+    assert ("write", "b1:9092", "customer-risk", ("key", "value")) in calls
