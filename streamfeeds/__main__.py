@@ -19,7 +19,7 @@ import json
 
 from streamfeeds.operators import count_matches, customer_birth_years, decode_risk_events
 from streamfeeds.plans import lines, streams, topics
-from streamfeeds.session import build_session
+from streamfeeds.session import ROCKSDB_STATE_STORE, build_session
 from streamfeeds.sources import read_kafka, read_lines
 from streamfeeds.streaming import write_console
 
@@ -88,7 +88,10 @@ def parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> None:
     args = parser().parse_args(argv)
-    spark = build_session(f"streamfeeds-{args.command}", master=args.master)
+    # The stream-stream join keeps every event in state; RocksDB keeps it off
+    # the heap. The provider is fixed in the checkpoint at the first start.
+    conf = ROCKSDB_STATE_STORE if args.command == "publish-risk" else None
+    spark = build_session(f"streamfeeds-{args.command}", master=args.master, conf=conf)
     if args.command == "run":
         JOBS[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.out)
     elif args.command == "count-lines":

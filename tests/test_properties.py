@@ -125,3 +125,62 @@ def test_messages_round_trip(spark, rows):
         assert msg.key == customer
         members = json.loads(msg.value, object_pairs_hook=list)
         assert members == [(k, v) for k, v in (("customer", customer), ("score", score)) if v is not None]
+
+
+def _score_token(draw_kind, value):
+    if draw_kind == "float":
+        return f"{value:.2f}"
+    if draw_kind == "int":
+        return str(int(value))
+    if draw_kind == "string":
+        return json.dumps(f"{value:.2f}")
+    return "null"
+
+
+def _expected_score(kind, value):
+    if kind == "float":
+        return repr(float(f"{value:.2f}"))
+    if kind == "int":
+        return str(int(value))
+    if kind == "string":
+        return f"{value:.2f}"
+    return None
+
+
+RISK_LINE = st.tuples(
+    st.sampled_from(["", "2026-03-02 10:15:22,123 ", "  "]),
+    st.sampled_from(["INFO", "DEBUG", "info"]),
+    st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("abc.@_é ")), min_size=1, max_size=12)),
+    st.sampled_from(["float", "int", "string", "null"]),
+    st.floats(min_value=-10, max_value=10, allow_nan=False),
+    st.sampled_from(["2026-03-05T17:05:34.350Z", "2026-03-05T23:30:00.000-08:00", "2026-03-05", "bad", ""]),
+    st.sampled_from(["", " with timestamp: 1772414", "\t"]),
+    st.booleans(),
+)
+
+
+@SETTINGS
+@given(st.lists(RISK_LINE, max_size=150))
+def test_log_risk_extract_matches_python(spark, specs):
+    from streamfeeds.operators import extract_log_risk
+
+    values, want = [], []
+    for prefix, level, customer, kind, score, date, suffix, nested in specs:
+        body = {"customer": customer} if customer is not None else {}
+        fields = [f"{json.dumps(k)}:{json.dumps(v)}" for k, v in body.items()]
+        fields.append(f'"score":{_score_token(kind, score)}')
+        if nested:
+            fields.append('"device":{"id":1}')
+        fields.append(f'"riskDate":{json.dumps(date)}')
+        line = f"{prefix}{level}: Risk for customer: x {{{','.join(fields)}}}{suffix}"
+        values.append(line)
+        if level != "INFO":
+            continue
+        if nested:
+            want.append((None, None, None))
+            continue
+        day = date[:10] if date[:10] == "2026-03-05" else None
+        want.append((customer, _expected_score(kind, score), day))
+    lines = spark.createDataFrame([(v,) for v in values], "value string")
+    got = [(c, s, None if d is None else d.isoformat()) for c, s, d in extract_log_risk(lines).collect()]
+    assert Counter(got) == Counter(want)
