@@ -8,8 +8,11 @@ The feed is insert-only: a second write of a customer is a second row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamfeeds.functions import as_text, decode_base64_text, first_element, parse_json, text_before
 from streamfeeds.schemas import CHANGE_ENVELOPE, CUSTOMER
@@ -17,8 +20,19 @@ from streamfeeds.schemas import CHANGE_ENVELOPE, CUSTOMER
 _ENVELOPE_FIELDS = ("key", "value", "expiredType", "expiredValue", "existType", "ch", "incr")
 
 
-def _envelopes(messages: DataFrame, col: str) -> DataFrame:
-    return messages.select(parse_json(as_text(col), CHANGE_ENVELOPE).alias("e"))
+def _envelopes(messages: DataFrame, col: str, fields: Sequence[str] | None = None) -> DataFrame:
+    """Envelope fields as top-level columns, each message parsed once.
+
+    Only ``fields`` are converted (all declared fields by default). The parsed
+    struct is flattened with ``inline`` over a one-element array, so filters
+    on the result stay above the parse instead of repeating it.
+    """
+    schema = CHANGE_ENVELOPE if fields is None else T.StructType([CHANGE_ENVELOPE[f] for f in fields])
+    return messages.select(F.inline(F.array(parse_json(as_text(col), schema))))
+
+
+def _first_member(col: str = "zSetEntries") -> Column:
+    return decode_base64_text(first_element(F.col(col)))
 
 
 def parse_envelopes(messages: DataFrame, col: str = "value") -> DataFrame:
@@ -27,18 +41,17 @@ def parse_envelopes(messages: DataFrame, col: str = "value") -> DataFrame:
     ``n_entries`` is the number of sorted-set entries, 0 for an empty array
     and null when the field is missing.
     """
-    entries = F.col("e.zSetEntries")
+    entries = F.col("zSetEntries")
     return _envelopes(messages, col).select(
-        *[f"e.{name}" for name in _ENVELOPE_FIELDS],
+        *_ENVELOPE_FIELDS,
         F.when(entries.isNotNull(), F.size(entries)).cast("int").alias("n_entries"),
     )
 
 
 def first_members(messages: DataFrame, col: str = "value") -> DataFrame:
     """``key`` and the still-encoded first member as ``customer``."""
-    return _envelopes(messages, col).select(
-        F.col("e.key").alias("key"),
-        first_element("e.zSetEntries").alias("customer"),
+    return _envelopes(messages, col, ("key", "zSetEntries")).select(
+        "key", first_element("zSetEntries").alias("customer")
     )
 
 
@@ -52,12 +65,8 @@ def decode_change_feed(messages: DataFrame, col: str = "value") -> DataFrame:
 
 def customer_records(messages: DataFrame, col: str = "value") -> DataFrame:
     """``birthDay`` and ``email`` of the first member of every message, nulls kept."""
-    member = decode_base64_text(first_element(F.col("e.zSetEntries")))
-    return (
-        _envelopes(messages, col)
-        .select(parse_json(member, CUSTOMER).alias("c"))
-        .select("c.birthDay", "c.email")
-    )
+    members = _envelopes(messages, col, ("zSetEntries",))
+    return members.select(F.inline(F.array(parse_json(_first_member(), CUSTOMER))))
 
 
 def customer_birth_years(messages: DataFrame, col: str = "value") -> DataFrame:
@@ -66,12 +75,11 @@ def customer_birth_years(messages: DataFrame, col: str = "value") -> DataFrame:
     ``birthYear`` is the text of ``birthDay`` before its first ``-`` (all of it
     when there is none); empty strings pass and no date check is made.
 
-    The member is parsed once into a one-element array and flattened with
-    ``inline``; the filter then sits above the generator, so Catalyst cannot
-    copy the JSON parse into each predicate.
+    The member is flattened with ``inline`` like the envelope, so the
+    not-null filter sits above the parse and cannot repeat it.
     """
-    member = decode_base64_text(first_element(F.col("e.zSetEntries")))
-    records = _envelopes(messages, col).select(F.inline(F.array(parse_json(member, CUSTOMER))))
+    members = _envelopes(messages, col, ("zSetEntries",))
+    records = members.select(F.inline(F.array(parse_json(_first_member(), CUSTOMER))))
     return records.where(F.col("birthDay").isNotNull() & F.col("email").isNotNull()).select(
         "email", text_before("birthDay", "-").alias("birthYear")
     )
