@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,3 +19,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
     """
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system Spark can read."""
+    if "://" not in path:
+        return os.path.isdir(path)
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def stream_parquet(spark: SparkSession, reader: DataStreamReader, path: str) -> DataFrame:
+    """Stream a Parquet table given as a folder or as a single file.
+
+    The file source watches folders, so a single file is read through its
+    folder with a file-name filter.
+    """
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamfeeds.schemas import LINE
+from streamfeeds.sources.tables import stream_parquet
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -38,7 +39,4 @@ def stream_line_table(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(LINE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and "/" in path:
-        folder, name = path.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    return stream_parquet(spark, reader, path)

@@ -7,11 +7,10 @@ rest), so they run unchanged on either.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from streamfeeds.schemas import TOPIC_MESSAGE
+from streamfeeds.sources.tables import stream_parquet
 
 
 def read_kafka(
@@ -47,24 +46,9 @@ def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_topic_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream stored topic messages from a Parquet file or folder.
-
-    A folder is watched for new files. A single file is read through its
-    folder with a file-name filter, since the file source watches folders.
-    """
+    """Stream stored topic messages from a Parquet folder (watched for new
+    files) or a single Parquet file."""
     reader = spark.readStream.schema(TOPIC_MESSAGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not _is_dir(spark, path):
-        folder, name = path.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
-
-
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.isdir(path)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
+    return stream_parquet(spark, reader, path)

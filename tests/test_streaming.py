@@ -193,3 +193,17 @@ def test_live_publish_job_wiring(spark, tmp_path, monkeypatch):
     assert {c[2] for c in reads} == {"risk-events", "sorted-set-changes"}
     assert all(c[1] == "b1:9092" and c[3] == {"maxOffsetsPerTrigger": "20000000", "minPartitions": "8"} for c in reads)
     assert ("write", "b1:9092", "customer-risk", ("key", "value")) in calls
+
+
+def test_streams_read_table_folders_named_like_files(spark, tmp_path):
+    from streamfeeds.sources import stream_line_table
+
+    # A table written by Spark is a folder, here named like a single file.
+    folder = str(tmp_path / "app_log_lines.parquet")
+    spark.createDataFrame([("a",), ("",), ("b",)], "value string").write.parquet(folder)
+    topic = str(tmp_path / "risk_topic.parquet")
+    _write_topic(spark, topic, [_risk("a@x", 1.0)])
+    lines = run_to_table(spark, stream_line_table(spark, folder), "lines")
+    assert sorted(r[0] for r in lines.collect()) == ["", "a", "b"]
+    events = run_to_table(spark, decode_risk_events(stream_topic_table(spark, topic)), "events")
+    assert [tuple(r)[:2] for r in events.collect()] == [("a@x", "1.0")]
