@@ -23,12 +23,14 @@ RECOMMENDED_CONF = {
 }
 
 #: State store for the unbounded stream-stream join: RocksDB keeps join state
-#: off the JVM heap and checkpoints it incrementally.
+#: off the JVM heap, checkpoints only what changed in each batch, and shares
+#: one bounded memory budget among all state stores of an executor.
 ROCKSDB_STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
 
 

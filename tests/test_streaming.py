@@ -207,3 +207,19 @@ def test_streams_read_table_folders_named_like_files(spark, tmp_path):
     assert sorted(r[0] for r in lines.collect()) == ["", "a", "b"]
     events = run_to_table(spark, decode_risk_events(stream_topic_table(spark, topic)), "events")
     assert [tuple(r)[:2] for r in events.collect()] == [("a@x", "1.0")]
+
+
+def test_publish_restart_on_rocksdb_state(spark, tmp_path):
+    from streamfeeds.session import ROCKSDB_STATE_STORE
+
+    saved = {k: spark.conf.get(k, None) for k in ROCKSDB_STATE_STORE}
+    try:
+        for k, v in ROCKSDB_STATE_STORE.items():
+            spark.conf.set(k, v)
+        test_publish_survives_a_restart_without_loss_or_repeats(spark, tmp_path)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
