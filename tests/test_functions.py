@@ -19,6 +19,7 @@ def _one_col(spark, values, ddl="v string"):
 
 
 def test_json_fragment_cuts_between_first_and_second_brace(spark):
+    # Made-up log lines.
     df = _one_col(
         spark,
         [
@@ -52,6 +53,7 @@ def test_decode_base64_text_accepts_only_padded_base64(spark):
 
 
 def test_risk_event_parsing_keeps_values_as_declared(spark):
+    # Made-up risk events; the last five are malformed on purpose.
     df = _one_col(
         spark,
         [

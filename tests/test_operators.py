@@ -75,6 +75,7 @@ def test_split_lines_keeps_empty_last_line_and_carriage_returns(spark):
 
 
 def test_extract_log_risk(spark):
+    # Made-up log lines, some without JSON or with a nested payload.
     lines = _lines(
         spark,
         [
@@ -94,12 +95,15 @@ def test_extract_log_risk(spark):
 
 
 def test_decode_risk_events_keeps_rows_of_nulls(spark):
+    # Made-up messages; all but the first are empty or corrupted on purpose.
     msgs = _messages(spark, ['{"customer":"a@x","score":7.50}', None, "", "not json", '{"customer":"a@x"'])
     got = [tuple(r) for r in decode_risk_events(msgs, ("customer", "score")).collect()]
     assert got == [("a@x", "7.5")] + [(None, None)] * 4
 
 
 def test_change_feed_decoding_and_birth_years(spark):
+    # Made-up change messages and customers; several are corrupted on purpose
+    # (invalid base64, missing or empty entries, text that is not JSON).
     bodies = [
         _envelope(_b64({"customerName": "A", "email": "a@x", "phone": "1", "birthDay": "1961-04-17"})),
         _envelope(_b64({"email": "b@x", "birthday": "1962-01-01"})),

@@ -40,6 +40,7 @@ def test_json_fragment_and_text_before(spark, values):
         assert before == (None if v is None else v.split("-")[0])
 
 
+# Generated base64 text, much of it invalid on purpose.
 @SETTINGS
 @given(
     st.lists(

@@ -38,6 +38,7 @@ def _batch_messages(spark, risk_dir, change_dir):
 
 
 def test_publish_survives_a_restart_without_loss_or_repeats(spark, tmp_path):
+    # Made-up risk events and profiles; one message is not JSON, one is null.
     risk_dir, change_dir, job_dir = str(tmp_path / "risk"), str(tmp_path / "change"), str(tmp_path / "job")
     _write_topic(spark, risk_dir, [_risk("a@x", 1.5), _risk("a@x", 2), "not json", None, _risk("b@x", 3.25)])
     _write_topic(spark, change_dir, [_profile("a@x", "1961-04-17"), _profile("c@x", "1970-01-01")])
