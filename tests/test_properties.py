@@ -22,7 +22,7 @@ from streamfeeds.operators import (
     to_messages,
 )
 
-SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 TEXT = st.text(alphabet=st.sampled_from(list("ab{}-\n\r é\t\"")), max_size=30)
 STRICT_BASE64 = re.compile(r"[A-Za-z0-9+/]*={0,2}")
 
