@@ -66,6 +66,7 @@ def parser() -> argparse.ArgumentParser:
     logs.add_argument("folder")
     logs.add_argument("--table", help="append typed risk records here instead of printing lines")
     logs.add_argument("--checkpoint", help="checkpoint folder for --table")
+    logs.add_argument("--once", action="store_true", help="with --table: read what has landed, then stop")
 
     topic = sub.add_parser("watch-topic", help="print decoded messages of a live topic")
     topic.add_argument("feed", choices=["risk", "changes"])
@@ -83,6 +84,7 @@ def parser() -> argparse.ArgumentParser:
         live.add_argument("--hot-key", action="append", default=[], help="customer to spread in the join")
         live.add_argument("--max-offsets-per-trigger", type=int, default=streams.MAX_OFFSETS_PER_TRIGGER)
         live.add_argument("--min-partitions", type=int, default=None)
+        live.add_argument("--once", action="store_true", help="process what is available now, then stop")
     return p
 
 
@@ -102,7 +104,7 @@ def main(argv: list[str] | None = None) -> None:
         if args.table:
             if not args.checkpoint:
                 raise SystemExit("--checkpoint is required with --table")
-            streams.log_risk_to_table(spark, args.folder, args.table, args.checkpoint).awaitTermination()
+            streams.log_risk_to_table(spark, args.folder, args.table, args.checkpoint, once=args.once).awaitTermination()
         else:
             streams.log_folder_to_console(spark, args.folder).awaitTermination()
     elif args.command == "watch-topic":
@@ -122,6 +124,7 @@ def main(argv: list[str] | None = None) -> None:
             out_servers=args.out_brokers,
             max_offsets_per_trigger=args.max_offsets_per_trigger,
             min_partitions=args.min_partitions,
+            once=args.once,
         ).awaitTermination()
     elif args.command == "republish-changes":
         streams.change_payload_to_kafka(
@@ -130,6 +133,7 @@ def main(argv: list[str] | None = None) -> None:
             args.checkpoint,
             max_offsets_per_trigger=args.max_offsets_per_trigger,
             min_partitions=args.min_partitions,
+            once=args.once,
         ).awaitTermination()
 
 

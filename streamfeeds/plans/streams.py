@@ -186,17 +186,19 @@ def customer_risk_to_kafka(
     out_servers: str | None = None,
     max_offsets_per_trigger: int | None = MAX_OFFSETS_PER_TRIGGER,
     min_partitions: int | None = None,
+    once: bool = False,
 ) -> StreamingQuery:
     """The flagship against live topics: subscribe to both from their earliest
     offsets, join, publish keyed JSON to ``out_topic``. Offsets and join state
-    live in ``checkpoint`` (shared storage); a restart resumes from it."""
+    live in ``checkpoint`` (shared storage); a restart resumes from it.
+    ``once`` processes what is available now and stops (for scheduled runs)."""
     if not bootstrap_servers:
         raise ValueError("bootstrap_servers is required")
     options = _live_options(max_offsets_per_trigger, min_partitions)
     risk = read_kafka(spark, bootstrap_servers, risk_topic, **options)
     changes = read_kafka(spark, bootstrap_servers, change_topic, **options)
     messages = customer_risk_stream(risk, changes, hot_keys=hot_keys)
-    return write_kafka(messages, out_servers or bootstrap_servers, out_topic, checkpoint)
+    return write_kafka(messages, out_servers or bootstrap_servers, out_topic, checkpoint, available_now=once)
 
 
 def change_payload_to_kafka(
@@ -207,13 +209,14 @@ def change_payload_to_kafka(
     out_topic: str = PAYLOAD_TOPIC,
     max_offsets_per_trigger: int | None = MAX_OFFSETS_PER_TRIGGER,
     min_partitions: int | None = None,
+    once: bool = False,
 ) -> StreamingQuery:
     """Republish each change message's decoded first member, unkeyed."""
     if not bootstrap_servers:
         raise ValueError("bootstrap_servers is required")
     options = _live_options(max_offsets_per_trigger, min_partitions)
     payloads = change_payload_stream(read_kafka(spark, bootstrap_servers, change_topic, **options))
-    return write_kafka(payloads, bootstrap_servers, out_topic, checkpoint)
+    return write_kafka(payloads, bootstrap_servers, out_topic, checkpoint, available_now=once)
 
 
 def log_folder_to_console(spark: SparkSession, folder: str) -> StreamingQuery:
@@ -221,7 +224,11 @@ def log_folder_to_console(spark: SparkSession, folder: str) -> StreamingQuery:
     return write_console(stream_lines(spark, folder))
 
 
-def log_risk_to_table(spark: SparkSession, folder: str, table: str, checkpoint: str) -> StreamingQuery:
+def log_risk_to_table(
+    spark: SparkSession, folder: str, table: str, checkpoint: str, once: bool = False
+) -> StreamingQuery:
     """Watch a log folder and append the typed risk records of its INFO risk
-    lines to a table that commits each batch once."""
-    return write_table(extract_log_risk(stream_lines(spark, folder)), table, checkpoint)
+    lines to a table that commits each batch once. ``once`` reads the files
+    landed so far and stops; the next run resumes from the checkpoint."""
+    stream = extract_log_risk(stream_lines(spark, folder, max_files_per_trigger=MAX_FILES_PER_TRIGGER))
+    return write_table(stream, table, checkpoint, available_now=once)

@@ -22,3 +22,16 @@ def test_count_lines_prints_counts(spark, tmp_path, capsys):
     path.write_text("INFO: Risk for customer: a\nDEBUG: Risk for customer: b\n\ninfo: risk for customer: c")
     main(["count-lines", str(path), "Risk for customer", "b"])
     assert json.loads(capsys.readouterr().out.strip().splitlines()[-1]) == {"Risk for customer": 2, "b": 1}
+
+
+def test_watch_logs_once_appends_records_and_stops(spark, tmp_path):
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    # A made-up log file.
+    (logs / "a.log").write_text('INFO: Risk for customer: a@x {"customer":"a@x","score":2.50}\nWARN: slow\n')
+    table, checkpoint = str(tmp_path / "table"), str(tmp_path / "chk")
+    main(["watch-logs", str(logs), "--table", table, "--checkpoint", checkpoint, "--once"])
+    (logs / "b.log").write_text('INFO: Risk for customer: b@x {"customer":"b@x","score":1}\n')
+    main(["watch-logs", str(logs), "--table", table, "--checkpoint", checkpoint, "--once"])
+    rows = sorted(tuple(r)[:2] for r in spark.read.parquet(table).collect())
+    assert rows == [("a@x", "2.5"), ("b@x", "1")]
