@@ -176,8 +176,8 @@ def test_live_publish_job_wiring(spark, tmp_path, monkeypatch):
         calls.append(("read", servers, topic, options))
         return stream_topic_table(spark_, folders[topic])
 
-    def fake_write(messages, servers, topic, checkpoint):
-        calls.append(("write", servers, topic, tuple(messages.columns)))
+    def fake_write(messages, servers, topic, checkpoint, available_now=False):
+        calls.append(("write", servers, topic, tuple(messages.columns), available_now))
         return write_table(messages, str(tmp_path / "out"), checkpoint, available_now=True)
 
     monkeypatch.setattr(streams, "read_kafka", fake_read)
@@ -193,7 +193,7 @@ def test_live_publish_job_wiring(spark, tmp_path, monkeypatch):
     reads = [c for c in calls if c[0] == "read"]
     assert {c[2] for c in reads} == {"risk-events", "sorted-set-changes"}
     assert all(c[1] == "b1:9092" and c[3] == {"maxOffsetsPerTrigger": "20000000", "minPartitions": "8"} for c in reads)
-    assert ("write", "b1:9092", "customer-risk", ("key", "value")) in calls
+    assert ("write", "b1:9092", "customer-risk", ("key", "value"), False) in calls
 
 
 def test_streams_read_table_folders_named_like_files(spark, tmp_path):
