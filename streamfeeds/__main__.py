@@ -85,6 +85,7 @@ def parser() -> argparse.ArgumentParser:
         live.add_argument("--max-offsets-per-trigger", type=int, default=streams.MAX_OFFSETS_PER_TRIGGER)
         live.add_argument("--min-partitions", type=int, default=None)
         live.add_argument("--once", action="store_true", help="process what is available now, then stop")
+        live.add_argument("--state-partitions", type=int, default=None, help="join state partitions (first start)")
     return p
 
 
@@ -125,6 +126,7 @@ def main(argv: list[str] | None = None) -> None:
             max_offsets_per_trigger=args.max_offsets_per_trigger,
             min_partitions=args.min_partitions,
             once=args.once,
+            partitions=args.state_partitions,
         ).awaitTermination()
     elif args.command == "republish-changes":
         streams.change_payload_to_kafka(

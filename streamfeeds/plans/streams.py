@@ -19,7 +19,7 @@ from streamfeeds.operators import decode_change_feed, decode_risk_events, enrich
 from streamfeeds.plans.topics import hot_customers, risk_messages
 from streamfeeds.sources import read_kafka, stream_line_table, stream_lines, stream_topic_table
 from streamfeeds.sources.tables import table_path
-from streamfeeds.streaming import run_to_table, write_console, write_kafka, write_table
+from streamfeeds.streaming import run_to_table, state_partitions, write_console, write_kafka, write_table
 
 #: View under which the decoded risk stream is exposed to SQL.
 RISK_VIEW = "CustomerRisk"
@@ -133,15 +133,17 @@ def log_stream_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_to_table(spark, stream, "log_stream_raw")
 
 
-def customer_risk_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_risk_publish(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """The flagship: both topics streamed, joined by email, published as keyed JSON.
 
     Hot customers are found from the stored risk topic before the stream
-    starts; against a live topic they are a job parameter.
+    starts; against a live topic they are a job parameter. ``partitions``
+    sets the join's state partitions (default: the session's shuffle
+    partitions).
     """
     hot = hot_customers(risk_messages(spark, data_dir))
     stream = customer_risk_stream(_risk_stream(spark, data_dir), _change_stream(spark, data_dir), hot_keys=hot)
-    return run_to_table(spark, stream, "customer_risk_publish")
+    return run_to_table(spark, stream, "customer_risk_publish", partitions=partitions)
 
 
 def console_micro_batches(spark: SparkSession, data_dir: str, num_rows: int = 20) -> DataFrame:
@@ -187,18 +189,22 @@ def customer_risk_to_kafka(
     max_offsets_per_trigger: int | None = MAX_OFFSETS_PER_TRIGGER,
     min_partitions: int | None = None,
     once: bool = False,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """The flagship against live topics: subscribe to both from their earliest
     offsets, join, publish keyed JSON to ``out_topic``. Offsets and join state
     live in ``checkpoint`` (shared storage); a restart resumes from it.
-    ``once`` processes what is available now and stops (for scheduled runs)."""
+    ``once`` processes what is available now and stops (for scheduled runs).
+    ``partitions`` sets the join's state partitions on the first start; size
+    it for the state the topics will reach."""
     if not bootstrap_servers:
         raise ValueError("bootstrap_servers is required")
     options = _live_options(max_offsets_per_trigger, min_partitions)
     risk = read_kafka(spark, bootstrap_servers, risk_topic, **options)
     changes = read_kafka(spark, bootstrap_servers, change_topic, **options)
     messages = customer_risk_stream(risk, changes, hot_keys=hot_keys)
-    return write_kafka(messages, out_servers or bootstrap_servers, out_topic, checkpoint, available_now=once)
+    with state_partitions(spark, partitions):
+        return write_kafka(messages, out_servers or bootstrap_servers, out_topic, checkpoint, available_now=once)
 
 
 def change_payload_to_kafka(

@@ -1,6 +1,6 @@
 """Starting, sinking and restarting streaming queries."""
 
-from streamfeeds.streaming.runs import run_to_table
+from streamfeeds.streaming.runs import run_to_table, state_partitions
 from streamfeeds.streaming.sinks import (
     batch_writer,
     write_batches,
@@ -9,4 +9,12 @@ from streamfeeds.streaming.sinks import (
     write_table,
 )
 
-__all__ = ["batch_writer", "run_to_table", "write_batches", "write_console", "write_kafka", "write_table"]
+__all__ = [
+    "batch_writer",
+    "run_to_table",
+    "state_partitions",
+    "write_batches",
+    "write_console",
+    "write_kafka",
+    "write_table",
+]

@@ -2,26 +2,55 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from streamfeeds.session import shared_dir
 from streamfeeds.streaming.sinks import write_table
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start streaming queries inside this block with ``partitions`` state partitions.
+
+    A stateful query (such as a stream-stream join) fixes its number of state
+    partitions from ``spark.sql.shuffle.partitions`` when it first starts and
+    keeps it in its checkpoint. Each query copies the session settings when it
+    starts, so the session's own value is restored as the block ends.
+    """
+    if partitions is None:
+        yield
+        return
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
+
 
 def run_to_table(
     spark: SparkSession,
     stream: DataFrame,
     name: str,
     folder: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Process all input now available, append it to a table, return the table.
 
     The table and its checkpoint go in ``folder`` (by default a new folder
     under the session's shared checkpoint folder). Running again on the same
     folder resumes from the checkpoint and appends only new input.
+    ``partitions`` sets the state partitions of a first start (see
+    ``state_partitions``); by default the session setting applies.
     """
     base = folder or shared_dir(spark, name)
-    query = write_table(stream, f"{base}/table", f"{base}/checkpoint", available_now=True)
+    with state_partitions(spark, partitions):
+        query = write_table(stream, f"{base}/table", f"{base}/checkpoint", available_now=True)
     query.awaitTermination()
     error = query.exception()
     if error is not None:

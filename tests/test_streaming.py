@@ -224,3 +224,18 @@ def test_publish_restart_on_rocksdb_state(spark, tmp_path):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_state_partitions_are_fixed_at_start_and_the_session_is_restored(spark, tmp_path):
+    import glob
+
+    risk_dir, change_dir = str(tmp_path / "risk"), str(tmp_path / "change")
+    _write_topic(spark, risk_dir, [_risk("a@x", 1.5)])
+    _write_topic(spark, change_dir, [_profile("a@x", "1961-04-17")])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    stream = customer_risk_stream(stream_topic_table(spark, risk_dir), stream_topic_table(spark, change_dir))
+    out = run_to_table(spark, stream, "partitions", folder=str(tmp_path / "job"), partitions=3)
+    assert out.count() == 1
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state = glob.glob(str(tmp_path / "job" / "checkpoint" / "state" / "0" / "*"))
+    assert sorted(p.rsplit("/", 1)[1] for p in state if p.rsplit("/", 1)[1].isdigit()) == ["0", "1", "2"]
