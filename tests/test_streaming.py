@@ -239,3 +239,13 @@ def test_state_partitions_are_fixed_at_start_and_the_session_is_restored(spark,
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     state = glob.glob(str(tmp_path / "job" / "checkpoint" / "state" / "0" / "*"))
     assert sorted(p.rsplit("/", 1)[1] for p in state if p.rsplit("/", 1)[1].isdigit()) == ["0", "1", "2"]
+
+
+def test_sql_over_the_decoded_risk_view_ignores_name_case(spark, tmp_path):
+    folder = str(tmp_path / "risk")
+    # Made-up events; the second spells the field with a capital letter.
+    _write_topic(spark, folder, [_risk("a@x", 7.5), json.dumps({"Customer": "b@x", "score": 1})])
+    decode_risk_events(stream_topic_table(spark, folder)).createOrReplaceTempView("CustomerRisk")
+    stream = spark.sql("SELECT CUSTOMER, Score FROM customerrisk")
+    rows = sorted(tuple(r) for r in run_to_table(spark, stream, "view").collect())
+    assert rows == [(None, "1"), ("a@x", "7.5")]
