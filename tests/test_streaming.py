@@ -247,5 +247,5 @@ def test_sql_over_the_decoded_risk_view_ignores_name_case(spark, tmp_path):
     _write_topic(spark, folder, [_risk("a@x", 7.5), json.dumps({"Customer": "b@x", "score": 1})])
     decode_risk_events(stream_topic_table(spark, folder)).createOrReplaceTempView("CustomerRisk")
     stream = spark.sql("SELECT CUSTOMER, Score FROM customerrisk")
-    rows = sorted(tuple(r) for r in run_to_table(spark, stream, "view").collect())
-    assert rows == [(None, "1"), ("a@x", "7.5")]
+    rows = Counter(tuple(r) for r in run_to_table(spark, stream, "view").collect())
+    assert rows == Counter([(None, "1"), ("a@x", "7.5")])
