@@ -24,13 +24,17 @@ RECOMMENDED_CONF = {
 
 #: State store for the unbounded stream-stream join: RocksDB keeps join state
 #: off the JVM heap, checkpoints only what changed in each batch, and shares
-#: one bounded memory budget among all state stores of an executor.
+#: one bounded memory budget among all state stores of an executor. Not
+#: tracking the total row count saves a read before every write (about a
+#: quarter of the state time at a million rows); the state-row gauge in the
+#: query progress then reads 0, while memory and size metrics remain.
 ROCKSDB_STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
