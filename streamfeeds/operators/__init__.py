@@ -12,7 +12,7 @@ from streamfeeds.operators.changes import (
     first_members,
     parse_envelopes,
 )
-from streamfeeds.operators.join import enrich, frequent_keys
+from streamfeeds.operators.join import enrich, frequent_keys, hot_key_buckets
 from streamfeeds.operators.lines import count_matches, matching_lines, split_lines
 from streamfeeds.operators.logs import RISK_MARKER, extract_log_risk, risk_json_text
 from streamfeeds.operators.messages import to_messages
@@ -29,6 +29,7 @@ __all__ = [
     "extract_log_risk",
     "first_members",
     "frequent_keys",
+    "hot_key_buckets",
     "matching_lines",
     "message_text",
     "parse_envelopes",

@@ -9,8 +9,10 @@ and keeps both sides in state.
 One key can carry a large share of all events (a monitoring account, for
 instance). Hash partitioning on the key alone would send all of that key's
 rows to one task, so known hot keys are salted: their events are spread over
-``salt_buckets`` buckets by a hash of the whole row, and their profile rows
-are copied into every bucket. Each event still meets each profile of its key
+buckets by a hash of the whole row, and their profile rows are copied into
+every bucket. Each hot key gets about as many buckets as it holds fair shares
+of the shuffle partitions (``hot_key_buckets``), so a bucket stays near one
+partition's worth whatever the cluster size. Each event still meets each profile of its key
 exactly once. Only hot keys' profiles are copied, so the rest of the join is
 unchanged. A key with many profile writes is handled with the roles swapped. In
 batch runs AQE's skew-join handling also splits any remaining oversized
@@ -21,7 +23,7 @@ must be named.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,26 +31,41 @@ from pyspark.sql import functions as F
 _BUCKET = "_salt_bucket"
 
 
-def frequent_keys(df: DataFrame, col: str, min_share: float = 0.01, total: int | None = None) -> list:
-    """Keys of batch ``df`` that occur in at least ``min_share`` of ``total`` rows.
+def frequent_keys(df: DataFrame, col: str, min_share: float = 0.01, total: int | None = None) -> dict:
+    """Keys of batch ``df`` that occur in at least ``min_share`` of ``total``
+    rows, with their row counts.
 
     ``total`` defaults to the row count of ``df``; pass a count known more
     cheaply (such as the row count of the stored table, read from file
     metadata) to save a pass. As long as ``total`` is at least the number of
-    rows of ``df``, at most ``1 / min_share`` keys can qualify, so the list is
-    small by construction and safe to ship to every task. The per-key counts
-    are combined map-side before the shuffle, so only one partial count per
-    key and task moves.
+    rows of ``df``, at most ``1 / min_share`` keys can qualify, so the result
+    is small by construction and safe to ship to every task. The per-key
+    counts are combined map-side before the shuffle, so only one partial count
+    per key and task moves.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be in (0, 1]")
     if total is None:
         total = df.count()
     if total == 0:
-        return []
+        return {}
     threshold = max(1, math.ceil(total * min_share))
     counts = df.where(F.col(col).isNotNull()).groupBy(col).count()
-    return [row[0] for row in counts.where(F.col("count") >= threshold).select(col).collect()]
+    return {row[0]: row[1] for row in counts.where(F.col("count") >= threshold).collect()}
+
+
+def hot_key_buckets(counts: Mapping, total: int, partitions: int, minimum: int = 2) -> dict:
+    """Buckets for each hot key: about as many as the key holds fair shares of
+    ``partitions`` (``count * partitions / total``), at least ``minimum`` and
+    at most ``partitions``. A key with a third of 3,000 partitions' rows gets
+    1,000 buckets, so each bucket is about one partition's worth."""
+    if total <= 0 or partitions <= 0:
+        return {}
+    return {
+        key: min(partitions, max(minimum, math.ceil(count * partitions / total)))
+        for key, count in counts.items()
+        if key is not None
+    }
 
 
 def enrich(
@@ -56,41 +73,59 @@ def enrich(
     profiles: DataFrame,
     left_key: str = "customer",
     right_key: str = "email",
-    hot_keys: Sequence[str] = (),
+    hot_keys: Sequence[str] | Mapping[str, int] = (),
     salt_buckets: int = 16,
-    hot_profile_keys: Sequence[str] = (),
+    hot_profile_keys: Sequence[str] | Mapping[str, int] = (),
 ) -> DataFrame:
     """All columns of ``events`` then of ``profiles``, for every matching pair.
 
     ``hot_keys`` are keys with many events: their events are spread over
-    ``salt_buckets`` buckets and their profiles copied into each.
-    ``hot_profile_keys`` are keys with many profile writes: their profiles
-    are spread and their events copied. A key in both lists is treated as a
-    hot event key.
+    buckets and their profiles copied into each. ``hot_profile_keys`` are keys
+    with many profile writes: their profiles are spread and their events
+    copied. Either may map each key to its own number of buckets (see
+    ``hot_key_buckets``); a plain list uses ``salt_buckets`` for every key. A
+    key in both is treated as a hot event key.
     """
     left_cols, right_cols = list(events.columns), list(profiles.columns)
-    hot_events = [k for k in dict.fromkeys(hot_keys) if k is not None]
-    hot_profiles = [k for k in dict.fromkeys(hot_profile_keys) if k is not None and k not in hot_events]
-    if salt_buckets <= 1 or not (hot_events or hot_profiles):
+    hot_events = _bucket_counts(hot_keys, salt_buckets)
+    hot_profiles = {k: n for k, n in _bucket_counts(hot_profile_keys, salt_buckets).items() if k not in hot_events}
+    if not (hot_events or hot_profiles):
         joined = events.join(profiles, events[left_key] == profiles[right_key], "inner")
         return joined.select(*[events[c] for c in left_cols], *[profiles[c] for c in right_cols])
 
-    left = events.withColumn(_BUCKET, _bucket(events, left_key, hot_events, hot_profiles, salt_buckets))
-    right = profiles.withColumn(_BUCKET, _bucket(profiles, right_key, hot_profiles, hot_events, salt_buckets))
+    left = events.withColumn(_BUCKET, _bucket(events, left_key, hot_events, hot_profiles))
+    right = profiles.withColumn(_BUCKET, _bucket(profiles, right_key, hot_profiles, hot_events))
     cond = (left[left_key] == right[right_key]) & (left[_BUCKET] == right[_BUCKET])
     joined = left.join(right, cond, "inner")
     return joined.select(*[left[c] for c in left_cols], *[right[c] for c in right_cols])
 
 
-def _bucket(df: DataFrame, key: str, spread: list, copied: list, buckets: int) -> Column:
-    """Bucket of each row: spread keys by a hash of the row, copied keys into
-    every bucket (one output row per bucket), all other keys bucket 0."""
+def _bucket_counts(keys: Sequence[str] | Mapping[str, int], default: int) -> dict:
+    if isinstance(keys, Mapping):
+        counts = {k: int(n) for k, n in keys.items()}
+    else:
+        counts = {k: default for k in keys}
+    return {k: n for k, n in counts.items() if k is not None and n > 1}
+
+
+def _buckets_of(key: str, buckets: dict) -> Column:
+    """Number of buckets of each row's key; null for keys not listed."""
+    pairs = [F.lit(x) for item in buckets.items() for x in item]
+    return F.try_element_at(F.create_map(*pairs), F.col(key))
+
+
+def _bucket(df: DataFrame, key: str, spread: dict, copied: dict) -> Column:
+    """Bucket of each row: spread keys by a hash of the row over their buckets,
+    copied keys into every one of their buckets (one output row per bucket),
+    all other keys bucket 0."""
     bucket = F.lit(0)
     if spread:
-        by_hash = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
-        bucket = F.when(F.col(key).isin(spread), by_hash).otherwise(bucket)
+        n = _buckets_of(key, spread)
+        by_hash = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), n)
+        bucket = F.when(n.isNotNull(), by_hash).otherwise(bucket)
     bucket = bucket.cast("int")
     if not copied:
         return bucket
-    every = F.sequence(F.lit(0), F.lit(buckets - 1))
-    return F.explode(F.when(F.col(key).isin(copied), every).otherwise(F.array(bucket)))
+    n = _buckets_of(key, copied)
+    every = F.sequence(F.lit(0), (n - 1).cast("int"))
+    return F.explode(F.when(n.isNotNull(), every).otherwise(F.array(bucket)))

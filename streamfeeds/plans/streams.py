@@ -8,7 +8,7 @@ per batch and return that table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -55,7 +55,7 @@ def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_risk_stream(
     risk_messages_stream: DataFrame,
     change_messages_stream: DataFrame,
-    hot_keys: Sequence[str] = (),
+    hot_keys: Sequence[str] | Mapping[str, int] = (),
     salt_buckets: int = 16,
 ) -> DataFrame:
     """Keyed JSON messages of every risk event joined to its birth years.
@@ -141,7 +141,7 @@ def customer_risk_publish(spark: SparkSession, data_dir: str, partitions: int |
     sets the join's state partitions (default: the session's shuffle
     partitions).
     """
-    hot = hot_customers(risk_messages(spark, data_dir))
+    hot = hot_customers(risk_messages(spark, data_dir), partitions=partitions)
     stream = customer_risk_stream(_risk_stream(spark, data_dir), _change_stream(spark, data_dir), hot_keys=hot)
     return run_to_table(spark, stream, "customer_risk_publish", partitions=partitions)
 
@@ -181,7 +181,7 @@ def customer_risk_to_kafka(
     spark: SparkSession,
     bootstrap_servers: str,
     checkpoint: str,
-    hot_keys: Sequence[str] = (),
+    hot_keys: Sequence[str] | Mapping[str, int] = (),
     risk_topic: str = RISK_TOPIC,
     change_topic: str = CHANGE_TOPIC,
     out_topic: str = PUBLISH_TOPIC,

@@ -13,6 +13,7 @@ from streamfeeds.operators import (
     extract_log_risk,
     first_members,
     frequent_keys,
+    hot_key_buckets,
     matching_lines,
     message_text,
     parse_envelopes,
@@ -49,27 +50,39 @@ def change_first_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_members(change_messages(spark, data_dir))
 
 
-def hot_customers(messages: DataFrame, min_share: float = HOT_KEY_SHARE) -> list:
-    """Customers sending at least ``min_share`` of the stored risk messages.
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_customers(messages: DataFrame, min_share: float = HOT_KEY_SHARE, partitions: int | None = None) -> dict:
+    """Customers sending at least ``min_share`` of the stored risk messages,
+    each with its number of salt buckets for ``partitions`` shuffle (or
+    state) partitions, by default the session's.
 
     Judged by the message key, which producers set to the customer email, so
-    no JSON is parsed. The choice of keys only spreads work: the join result
-    is the same whichever keys are salted.
+    no JSON is parsed, against the message count read from file metadata. The
+    choice of keys only spreads work: the join result is the same whichever
+    keys are salted.
     """
+    total = messages.count()
     keys = messages.select(F.col("key").cast("string").alias("customer"))
-    return frequent_keys(keys, "customer", min_share)
+    counts = frequent_keys(keys, "customer", min_share, total=total)
+    return hot_key_buckets(counts, total, partitions or _partitions(messages.sparkSession))
 
 
-def hot_log_customers(lines: DataFrame, min_share: float = HOT_KEY_SHARE) -> list:
-    """Customers named in at least ``min_share`` of all log lines.
+def hot_log_customers(lines: DataFrame, min_share: float = HOT_KEY_SHARE) -> dict:
+    """Customers named in at least ``min_share`` of all log lines, each with
+    its number of salt buckets.
 
     Judged by the email written before the JSON, so no JSON is parsed; the
     line count comes from the table's file metadata, so the lines are read
     once.
     """
+    total = lines.count()
     after_marker = F.substring_index("value", RISK_MARKER, -1)
     named = matching_lines(lines, RISK_MARKER).select(F.substring_index(after_marker, " ", 1).alias("customer"))
-    return frequent_keys(named, "customer", min_share, total=lines.count())
+    counts = frequent_keys(named, "customer", min_share, total=total)
+    return hot_key_buckets(counts, total, _partitions(lines.sparkSession))
 
 
 def risk_birth_year_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,12 +161,24 @@ def test_salted_enrich_equals_plain_join(spark):
         "email string, birthYear string",
     )
     hot = frequent_keys(events, "customer", 0.5)
-    assert hot == ["hot@x"]
+    assert hot == {"hot@x": 300}
     plain = sorted(tuple(r) for r in enrich(events, years).collect())
     salted = sorted(tuple(r) for r in enrich(events, years, hot_keys=hot, salt_buckets=8).collect())
     assert salted == plain and len(plain) == 901
     both = enrich(events, years, hot_keys=hot, hot_profile_keys=["c@x", "hot@x"], salt_buckets=3)
     assert sorted(tuple(r) for r in both.collect()) == plain
+    sized = enrich(events, years, hot_keys={"hot@x": 5, "c@x": 1}, hot_profile_keys={"d@x": 4})
+    assert sorted(tuple(r) for r in sized.collect()) == plain
+
+
+def test_hot_key_buckets_follow_the_key_share():
+    from streamfeeds.operators import hot_key_buckets
+
+    # A third of 3,000 partitions' rows: 1,000 buckets; small keys get the minimum.
+    got = hot_key_buckets({"a": 100_000, "b": 10, None: 5}, 300_000, 3000)
+    assert got == {"a": 1000, "b": 2}
+    assert hot_key_buckets({"a": 10}, 10, 8) == {"a": 8}
+    assert hot_key_buckets({"a": 1}, 0, 8) == {}
 
 
 def test_salting_hot_profile_keys_equals_plain_join(spark):
