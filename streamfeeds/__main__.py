@@ -8,8 +8,9 @@
     python -m streamfeeds publish-risk --brokers host:9092 --checkpoint hdfs:///chk/customer-risk
     python -m streamfeeds republish-changes --brokers host:9092 --checkpoint hdfs:///chk/test-output
 
-Under spark-submit the master comes from spark-submit; ``--master`` sets it
-for a plain ``python`` run.
+On a cluster: ``spark-submit --py-files streamfeeds.zip streamfeeds/__main__.py
+...``; the master then comes from spark-submit. ``--master`` sets it for a
+plain ``python`` run.
 """
 
 from __future__ import annotations
