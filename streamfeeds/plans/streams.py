@@ -19,7 +19,14 @@ from streamfeeds.operators import decode_change_feed, decode_risk_events, enrich
 from streamfeeds.plans.topics import hot_customers, risk_messages
 from streamfeeds.sources import read_kafka, stream_line_table, stream_lines, stream_topic_table
 from streamfeeds.sources.tables import table_path
-from streamfeeds.streaming import run_to_table, state_partitions, write_console, write_kafka, write_table
+from streamfeeds.streaming import (
+    pinned_salt_plan,
+    run_to_table,
+    state_partitions,
+    write_console,
+    write_kafka,
+    write_table,
+)
 
 #: View under which the decoded risk stream is exposed to SQL.
 RISK_VIEW = "CustomerRisk"
@@ -62,7 +69,9 @@ def customer_risk_stream(
 
     ``key`` is the customer; ``value`` is
     ``{"customer":..,"score":..,"email":..,"birthYear":..}`` with all members
-    as JSON strings and null members left out.
+    as JSON strings and null members left out. A checkpointed run must keep
+    the same hot keys across restarts (``pinned_salt_plan``), because join
+    state keeps the bucket each row was stored under.
     """
     events = decode_risk_events(risk_messages_stream, ("customer", "score"))
     years = birth_years_of(change_messages_stream)
@@ -196,13 +205,15 @@ def customer_risk_to_kafka(
     live in ``checkpoint`` (shared storage); a restart resumes from it.
     ``once`` processes what is available now and stops (for scheduled runs).
     ``partitions`` sets the join's state partitions on the first start; size
-    it for the state the topics will reach."""
+    it for the state the topics will reach. ``hot_keys`` also applies from
+    the first start on; later starts reuse the plan kept in the checkpoint."""
     if not bootstrap_servers:
         raise ValueError("bootstrap_servers is required")
     options = _live_options(max_offsets_per_trigger, min_partitions)
     risk = read_kafka(spark, bootstrap_servers, risk_topic, **options)
     changes = read_kafka(spark, bootstrap_servers, change_topic, **options)
-    messages = customer_risk_stream(risk, changes, hot_keys=hot_keys)
+    salt_plan = pinned_salt_plan(spark, checkpoint, hot_keys)
+    messages = customer_risk_stream(risk, changes, hot_keys=salt_plan)
     with state_partitions(spark, partitions):
         return write_kafka(messages, out_servers or bootstrap_servers, out_topic, checkpoint, available_now=once)
 

@@ -1,6 +1,6 @@
 """Starting, sinking and restarting streaming queries."""
 
-from streamfeeds.streaming.runs import run_to_table, state_partitions
+from streamfeeds.streaming.runs import pinned_salt_plan, run_to_table, state_partitions
 from streamfeeds.streaming.sinks import (
     batch_writer,
     write_batches,
@@ -11,6 +11,7 @@ from streamfeeds.streaming.sinks import (
 
 __all__ = [
     "batch_writer",
+    "pinned_salt_plan",
     "run_to_table",
     "state_partitions",
     "write_batches",

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from streamfeeds.session import shared_dir
+from streamfeeds.sources.tables import is_folder
 from streamfeeds.streaming.sinks import write_table
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -56,3 +57,33 @@ def run_to_table(
     if error is not None:
         raise RuntimeError(f"streaming query {name} failed: {error}")
     return spark.read.schema(stream.schema).parquet(f"{base}/table")
+
+
+SALT_PLAN = "salt_plan"
+
+
+def pinned_salt_plan(
+    spark: SparkSession,
+    checkpoint: str,
+    hot_keys: Sequence[str] | Mapping[str, int],
+    default_buckets: int = 16,
+) -> dict:
+    """The salt plan (hot key -> buckets) a checkpointed join must keep.
+
+    Join state keeps the bucket each row was stored under, so a restart that
+    salted keys differently would miss matches between old and new rows. The
+    plan given at the first start is written next to the offsets, in
+    ``checkpoint/salt_plan``, and every later start reads it back and ignores
+    the plan it was given. The plan is small (one row per hot key); a plain
+    list of keys gets ``default_buckets`` each.
+    """
+    path = f"{checkpoint.rstrip('/')}/{SALT_PLAN}"
+    if is_folder(spark, path):
+        return {row.key: row.buckets for row in spark.read.schema(_PLAN_SCHEMA).json(path).collect()}
+    plan = dict(hot_keys) if isinstance(hot_keys, Mapping) else {k: default_buckets for k in hot_keys}
+    rows = [(k, int(n)) for k, n in plan.items() if k is not None]
+    spark.createDataFrame(rows, _PLAN_SCHEMA).write.json(path)
+    return {k: n for k, n in rows}
+
+
+_PLAN_SCHEMA = "key string, buckets int"

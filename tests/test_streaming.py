@@ -249,3 +249,28 @@ def test_sql_over_the_decoded_risk_view_ignores_name_case(spark, tmp_path):
     stream = spark.sql("SELECT CUSTOMER, Score FROM customerrisk")
     rows = Counter(tuple(r) for r in run_to_table(spark, stream, "view").collect())
     assert rows == Counter([(None, "1"), ("a@x", "7.5")])
+
+
+def test_salt_plan_is_kept_across_restarts(spark, tmp_path, monkeypatch):
+    import streamfeeds.plans.streams as streams
+    from streamfeeds.streaming import pinned_salt_plan, write_table
+
+    checkpoint = str(tmp_path / "chk")
+    assert pinned_salt_plan(spark, checkpoint, {"a@x": 4}) == {"a@x": 4}
+    assert pinned_salt_plan(spark, checkpoint, ["b@x"]) == {"a@x": 4}
+
+    # Restart the live job with a different hot-key list: the first plan holds,
+    # so events after the restart still meet profiles stored before it.
+    risk_dir, change_dir, out = str(tmp_path / "risk"), str(tmp_path / "change"), str(tmp_path / "out")
+    folders = {"risk-events": risk_dir, "sorted-set-changes": change_dir}
+    monkeypatch.setattr(streams, "read_kafka", lambda s, b, topic, **o: stream_topic_table(s, folders[topic]))
+    monkeypatch.setattr(
+        streams, "write_kafka", lambda m, b, t, c, available_now=False: write_table(m, out, c, available_now=True)
+    )
+    job = str(tmp_path / "job")
+    _write_topic(spark, change_dir, [_profile("a@x", "1961-04-17"), _profile("a@x", "1962-01-01")])
+    _write_topic(spark, risk_dir, [_risk("a@x", 1.0)])
+    streams.customer_risk_to_kafka(spark, "b:9092", job, hot_keys={"b@x": 3}).awaitTermination()
+    _write_topic(spark, risk_dir, [_risk("a@x", float(i)) for i in range(2, 12)], 1)
+    streams.customer_risk_to_kafka(spark, "b:9092", job, hot_keys={"a@x": 5}).awaitTermination()
+    assert spark.read.parquet(out).count() == 11 * 2
