@@ -22,13 +22,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, on any file system Spark can read."""
+    """Whether ``path`` exists and is a folder, on any file system Spark can read."""
     if "://" not in path:
         return os.path.isdir(path)
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hadoop_path).isDirectory()
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
 def stream_parquet(spark: SparkSession, reader: DataStreamReader, path: str) -> DataFrame:

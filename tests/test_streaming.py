@@ -274,3 +274,12 @@ def test_salt_plan_is_kept_across_restarts(spark, tmp_path, monkeypatch):
     _write_topic(spark, risk_dir, [_risk("a@x", float(i)) for i in range(2, 12)], 1)
     streams.customer_risk_to_kafka(spark, "b:9092", job, hot_keys={"a@x": 5}).awaitTermination()
     assert spark.read.parquet(out).count() == 11 * 2
+
+
+def test_folder_check_through_the_file_system_api(spark, tmp_path):
+    from streamfeeds.sources.tables import is_folder
+
+    uri = "file://" + str(tmp_path)
+    assert is_folder(spark, uri)
+    assert not is_folder(spark, uri + "/missing")
+    assert not is_folder(spark, str(tmp_path / "missing"))
