@@ -8,10 +8,11 @@ per batch and return that table.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from streamfeeds.operators import customer_birth_years as birth_years_of
 from streamfeeds.operators import customer_records as records_of
@@ -155,24 +156,64 @@ def customer_risk_publish(spark: SparkSession, data_dir: str, partitions: int |
     return run_to_table(spark, stream, "customer_risk_publish", partitions=partitions)
 
 
+class _BatchSizes(StreamingQueryListener):
+    """Records the input row count of every micro-batch of the watched queries."""
+
+    def __init__(self) -> None:
+        self.watched: dict = {}
+        self.batches: list = []
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        name = self.watched.get(str(progress.id))
+        if name is not None:
+            self.batches.append((name, progress.batchId, progress.numInputRows))
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+    def wait_for(self, name: str, batch_id: int, timeout: float = 60.0) -> None:
+        """Progress events arrive asynchronously; wait until ``batch_id`` of
+        ``name`` has been recorded."""
+        deadline = time.monotonic() + timeout
+        while not any(n == name and b == batch_id for n, b, _ in self.batches):
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"no progress event for batch {batch_id} of {name}")
+            time.sleep(0.05)
+
+
 def console_micro_batches(spark: SparkSession, data_dir: str, num_rows: int = 20) -> DataFrame:
     """Show each micro-batch of the decoding streams on the console.
 
     Runs the three console jobs (raw log lines, risk events, birth years),
     each printing every micro-batch as it is processed. Returns one row per
-    micro-batch: the job, its batch id and how many input rows it held.
+    micro-batch: the job, its batch id and how many input rows it held. A
+    listener records every batch, however many there are.
     """
     jobs = {
         "log_lines": _line_stream(spark, data_dir),
         "risk_events": decode_risk_events(_risk_stream(spark, data_dir), ("customer", "score")),
         "birth_years": birth_years_of(_change_stream(spark, data_dir)),
     }
-    batches = []
-    for name, stream in jobs.items():
-        query = write_console(stream, num_rows=num_rows, available_now=True)
-        query.awaitTermination()
-        batches += [(name, p["batchId"], p["numInputRows"]) for p in query.recentProgress]
-    return spark.createDataFrame(batches, "job string, batch_id bigint, input_rows bigint")
+    sizes = _BatchSizes()
+    spark.streams.addListener(sizes)
+    try:
+        for name, stream in jobs.items():
+            query = write_console(stream, num_rows=num_rows, available_now=True)
+            sizes.watched[str(query.id)] = name
+            query.awaitTermination()
+            last = query.lastProgress
+            if last is not None:
+                sizes.wait_for(name, last["batchId"])
+    finally:
+        spark.streams.removeListener(sizes)
+    return spark.createDataFrame(sizes.batches, "job string, batch_id bigint, input_rows bigint")
 
 
 def _live_options(max_offsets_per_trigger: int | None, min_partitions: int | None) -> dict:
