@@ -51,7 +51,9 @@ def change_first_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The session's shuffle partitions, or its parallelism when not a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(value) if value.isdigit() else spark.sparkContext.defaultParallelism
 
 
 def hot_customers(messages: DataFrame, min_share: float = HOT_KEY_SHARE, partitions: int | None = None) -> dict:
