@@ -212,3 +212,23 @@ def test_text_file_counts_with_a_cached_scan(spark, tmp_path):
     assert [tuple(r) for r in count_matches(lines, {"a": "a", "b": "b"}).collect()] == [(4, 0)]
     assert matching_lines(lines, "a").count() == 4
     lines.unpersist()
+
+
+def test_hot_customers_from_message_keys_and_log_lines(spark):
+    from streamfeeds.plans.topics import hot_customers, hot_log_customers
+    from streamfeeds.schemas import TOPIC_MESSAGE
+
+    # Made-up messages: half carry one key, the rest are spread or keyless.
+    keys = ["hot@x"] * 50 + [f"c{i}@x" for i in range(40)] + [None] * 10
+    rows = [(None if k is None else bytearray(k.encode()), None, "t", 0, i, None, 0) for i, k in enumerate(keys)]
+    messages = spark.createDataFrame(rows, TOPIC_MESSAGE)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert hot_customers(messages, min_share=0.1) == {"hot@x": max(2, -(-50 * partitions // 100))}
+    assert hot_customers(messages, min_share=0.1, partitions=64) == {"hot@x": 32}
+
+    # Made-up log lines: the email after the marker names the customer.
+    lines = _lines(
+        spark,
+        ["INFO: Risk for customer: hot@x {}"] * 6 + ["INFO: Risk for customer: a@x {}", "WARN: other", "", "x"],
+    )
+    assert hot_log_customers(lines, min_share=0.5) == {"hot@x": max(2, -(-6 * partitions // 10))}
