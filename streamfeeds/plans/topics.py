@@ -28,10 +28,12 @@ HOT_KEY_SHARE = 0.01
 
 
 def risk_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored risk topic (Kafka row shape), as a batch."""
     return read_topic_table(spark, table_path(data_dir, "risk_topic"))
 
 
 def change_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored change-feed topic (Kafka row shape), as a batch."""
     return read_topic_table(spark, table_path(data_dir, "change_topic"))
 
 
