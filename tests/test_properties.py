@@ -185,3 +185,45 @@ def test_log_risk_extract_matches_python(spark, specs):
     lines = spark.createDataFrame([(v,) for v in values], "value string")
     got = [(c, s, None if d is None else d.isoformat()) for c, s, d in extract_log_risk(lines).collect()]
     assert Counter(got) == Counter(want)
+
+
+ENVELOPE = st.fixed_dictionaries(
+    {},
+    optional={
+        "key": st.sampled_from(["Q3VzdG9tZXI=", "U3RlcFNlc3Npb24=", None]),
+        "existType": st.sampled_from(["NONE", "XX", "NX", None]),
+        "ch": st.booleans(),
+        "incr": st.booleans(),
+        "expiredType": st.sampled_from(["EX", None]),
+        "zSetEntries": st.one_of(
+            st.none(),
+            st.lists(
+                st.fixed_dictionaries({"element": st.sampled_from(["aGk=", "a", "YQ=="]), "score": st.floats(0, 1e12)}),
+                max_size=3,
+            ),
+        ),
+    },
+)
+
+
+@SETTINGS
+@given(st.lists(st.one_of(ENVELOPE.map(json.dumps), st.sampled_from(["not json", "", '{"key":"Q3Vz'])), max_size=120))
+def test_change_envelopes_match_python(spark, bodies):
+    from streamfeeds.operators import first_members, parse_envelopes
+
+    # Made-up change messages, some corrupted on purpose.
+    msgs = spark.createDataFrame([(bytearray(b.encode()),) for b in bodies], "value binary")
+    got = [tuple(r) for r in parse_envelopes(msgs).collect()]
+    firsts = [tuple(r) for r in first_members(msgs).collect()]
+    for body, row, first in zip(bodies, got, firsts):
+        try:
+            env = json.loads(body)
+        except ValueError:
+            assert row == (None,) * 8 and first == (None, None)
+            continue
+        entries = env.get("zSetEntries")
+        text = {k: env.get(k) for k in ("key", "value", "expiredType", "expiredValue", "existType")}
+        ch = None if env.get("ch") is None else json.dumps(env["ch"])
+        want = (*text.values(), ch, env.get("incr"), None if entries is None else len(entries))
+        assert row == want
+        assert first == (env.get("key"), entries[0]["element"] if entries else None)
