@@ -227,3 +227,45 @@ def test_change_envelopes_match_python(spark, bodies):
         want = (*text.values(), ch, env.get("incr"), None if entries is None else len(entries))
         assert row == want
         assert first == (env.get("key"), entries[0]["element"] if entries else None)
+
+
+RISK_EVENT_SPEC = st.tuples(
+    st.one_of(st.none(), st.sampled_from(["a@x", "B@x ", "é@x", ""])),
+    st.sampled_from(["customer", "Customer", None]),
+    st.sampled_from(["float", "int", "string", "null", None]),
+    st.floats(min_value=-10, max_value=10, allow_nan=False),
+    st.sampled_from(["2026-03-05T17:05:34.350Z", "2026-03-05T23:30:00.000-08:00", "2026-03-05", "bad", "", None]),
+    st.booleans(),
+    st.booleans(),
+    st.booleans(),
+)
+
+
+@SETTINGS
+@given(st.lists(RISK_EVENT_SPEC, max_size=150))
+def test_risk_topic_decoding_matches_python(spark, specs):
+    from streamfeeds.operators import decode_risk_events
+
+    bodies, want = [], []
+    for customer, field, kind, score, date, reverse, spaced, extra in specs:
+        members = []
+        if field is not None:
+            members.append((field, json.dumps(customer)))
+        if kind is not None:
+            members.append(("score", _score_token(kind, score)))
+        if date is not None:
+            members.append(("riskDate", json.dumps(date)))
+        if extra:
+            members.append(("trace", json.dumps("x" * 50)))
+        if reverse:
+            members.reverse()
+        sep = ", " if spaced else ","
+        bodies.append("{" + sep.join(f'"{k}":{v}' for k, v in members) + "}")
+        day = date[:10] if date and date[:10] == "2026-03-05" else None
+        want.append(
+            (customer if field == "customer" else None, None if kind is None else _expected_score(kind, score), day)
+        )
+    # Made-up risk messages.
+    msgs = spark.createDataFrame([(bytearray(b.encode()),) for b in bodies], "value binary")
+    got = [(c, s, None if d is None else d.isoformat()) for c, s, d in decode_risk_events(msgs).collect()]
+    assert got == want
