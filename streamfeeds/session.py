@@ -27,7 +27,10 @@ RECOMMENDED_CONF = {
 #: one bounded memory budget among all state stores of an executor. Not
 #: tracking the total row count saves a read before every write (about a
 #: quarter of the state time at a million rows); the state-row gauge in the
-#: query progress then reads 0, while memory and size metrics remain.
+#: query progress then reads 0, while memory and size metrics remain. Join
+#: state format 3 keeps a join's four stores in one RocksDB instance per
+#: partition (about half the memory at a million rows); like the provider, it
+#: is fixed in the checkpoint at the first start.
 ROCKSDB_STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,6 +38,7 @@ ROCKSDB_STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
