@@ -283,3 +283,30 @@ def test_folder_check_through_the_file_system_api(spark, tmp_path):
     assert is_folder(spark, uri)
     assert not is_folder(spark, uri + "/missing")
     assert not is_folder(spark, str(tmp_path / "missing"))
+
+
+def test_live_republish_job_wiring(spark, tmp_path, monkeypatch):
+    import streamfeeds.plans.streams as streams
+    from streamfeeds.streaming import write_table
+
+    change_dir, out = str(tmp_path / "change"), str(tmp_path / "out")
+    # Made-up change messages; one member is not valid base64.
+    bad = json.dumps({"key": "Q3VzdG9tZXI=", "zSetEntries": [{"element": "a", "score": 1.0}]})
+    _write_topic(spark, change_dir, [_profile("a@x", "1961-04-17"), bad, None])
+    calls = []
+
+    def fake_read(spark_, servers, topic, **options):
+        calls.append(("read", topic))
+        return stream_topic_table(spark_, change_dir)
+
+    def fake_write(messages, servers, topic, checkpoint, available_now=False):
+        calls.append(("write", topic, tuple(messages.columns), available_now))
+        return write_table(messages, out, checkpoint, available_now=True)
+
+    monkeypatch.setattr(streams, "read_kafka", fake_read)
+    monkeypatch.setattr(streams, "write_kafka", fake_write)
+    streams.change_payload_to_kafka(spark, "b:9092", str(tmp_path / "chk"), once=True).awaitTermination()
+    values = [r.value for r in spark.read.parquet(out).collect()]
+    assert sorted(v is None for v in values) == [False, True, True]
+    assert json.loads(next(v for v in values if v))["email"] == "a@x"
+    assert calls == [("read", "sorted-set-changes"), ("write", "test-output", ("value",), True)]
