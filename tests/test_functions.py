@@ -86,6 +86,7 @@ def test_risk_event_parsing_keeps_values_as_declared(spark):
 
 
 def test_first_element_of_empty_or_missing_entries_is_null(spark):
+    # Made-up change envelopes.
     df = _one_col(
         spark,
         [

@@ -138,6 +138,7 @@ def test_change_feed_decoding_and_birth_years(spark):
 
 
 def test_enrich_multiplies_and_never_matches_null_or_other_case(spark):
+    # Made-up events and profiles.
     events = spark.createDataFrame(
         [("a@x", "1.0"), ("a@x", "2.0"), ("A@x", "3.0"), (None, "4.0"), ("b@x", None)], "customer string, score string"
     )
@@ -194,6 +195,7 @@ def test_salting_hot_profile_keys_equals_plain_join(spark):
 
 
 def test_to_messages(spark):
+    # A made-up enriched row.
     df = spark.createDataFrame([("a@x", None, "a@x", "1961")], "customer string, score string, email string, birthYear string")
     keyed = to_messages(df, key="customer").first()
     assert keyed.key == "a@x"

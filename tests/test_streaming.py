@@ -64,6 +64,7 @@ def test_publish_survives_a_restart_without_loss_or_repeats(spark, tmp_path):
 
 
 def test_stream_and_batch_decode_agree(spark, tmp_path):
+    # Made-up risk messages, one empty and one null.
     folder = str(tmp_path / "risk")
     _write_topic(spark, folder, [_risk("a@x", 7.5), "", None])
     _write_topic(spark, folder, [_risk("b@x", "7.50")], 3)
@@ -73,6 +74,7 @@ def test_stream_and_batch_decode_agree(spark, tmp_path):
 
 
 def test_log_folder_stream_reads_new_files_once(spark, tmp_path):
+    # Made-up log files.
     folder = tmp_path / "logs"
     folder.mkdir()
     (folder / "app-1.log").write_text("INFO: one\n\nINFO: three")
