@@ -81,12 +81,13 @@ def parser() -> argparse.ArgumentParser:
         live = sub.add_parser(name, help=help_text)
         live.add_argument("--brokers", required=True)
         live.add_argument("--checkpoint", required=True)
-        live.add_argument("--out-brokers", default=None)
-        live.add_argument("--hot-key", action="append", default=[], help="customer to spread in the join")
         live.add_argument("--max-offsets-per-trigger", type=int, default=streams.MAX_OFFSETS_PER_TRIGGER)
         live.add_argument("--min-partitions", type=int, default=None)
         live.add_argument("--once", action="store_true", help="process what is available now, then stop")
-        live.add_argument("--state-partitions", type=int, default=None, help="join state partitions (first start)")
+        if name == "publish-risk":
+            live.add_argument("--out-brokers", default=None)
+            live.add_argument("--hot-key", action="append", default=[], help="customer to spread in the join (first start)")
+            live.add_argument("--state-partitions", type=int, default=None, help="join state partitions (first start)")
     return p
 
 
