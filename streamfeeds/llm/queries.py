@@ -5,10 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamfeeds.llm import pieces
+from streamfeeds.llm import languages, pieces
+from streamfeeds.llm.samples import held_out
 from streamfeeds.sources import read_table
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    documents = read_table(spark, data_dir, "documents", "doc_id", "text", "lang")
+    apart = held_out("doc_id", 3, 1)
+    model = languages.fit(documents.where(F.col("doc_id").isNotNull() & ~apart))
+    found = languages.identify(documents, model)
+    return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score")
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, and whether they decode to its exact text."""
     documents = read_table(spark, data_dir, "documents", "doc_id", "text")
