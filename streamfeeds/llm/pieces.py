@@ -32,7 +32,7 @@ SPACE = "▁"
 #: Added to the lowest piece score for a character that no piece covers.
 UNKNOWN_PENALTY = -10.0
 #: Segmented words a task remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 REMEMBERED_LENGTH = 64
 
 
