@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamfeeds.llm import languages, pieces
+from streamfeeds.llm import languages, pieces, rules
 from streamfeeds.llm.samples import held_out
 from streamfeeds.sources import read_table
 
@@ -19,21 +19,26 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score")
 
 
-def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document as SentencePiece ids, and whether they decode to its exact text."""
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents the usual quality rules keep, with the counts behind that."""
     documents = read_table(spark, data_dir, "documents", "doc_id", "text")
-    return _encoded(documents)
+    usual = rules.usual_rules()
+    judged = rules.judge(rules.measures(documents), usual, rules.cascade(documents, usual))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept")
 
 
-def _encoded(documents: DataFrame) -> DataFrame:
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, and whether they decode to its exact text."""
+    documents = read_table(spark, data_dir, "documents", "doc_id", "text")
     vocabulary = pieces.load_vocabulary()
-    rows = documents.select(F.struct("doc_id", "text").alias("row"), "text")
+    # A digest goes along instead of the text, to compare with the decoded text.
+    rows = documents.select(F.struct("doc_id", F.sha1("text").alias("digest")).alias("row"), "text")
     encoded = pieces.encode(rows, vocabulary, key="row")
-    both = encoded.select(F.struct("row", "piece_ids").alias("row"), "piece_ids")
-    decoded = pieces.decode(both, vocabulary, key="row")
+    decoded = pieces.decode(encoded.select(F.struct("*").alias("row"), "piece_ids"), vocabulary, key="row")
     return decoded.select(
         "row.row.doc_id",
         "row.piece_ids",
         F.coalesce(F.size("row.piece_ids"), F.lit(0)).alias("n_pieces"),
-        F.col("text").eqNullSafe(F.col("row.row.text")).alias("exact"),
+        F.sha1("text").eqNullSafe(F.col("row.row.digest")).alias("exact"),
     )
