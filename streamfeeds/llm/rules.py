@@ -94,11 +94,11 @@ def usual_rules(text: str = "text") -> dict[str, Column]:
     return {
         "word length": (F.col("word_chars") < 2 * words) | (F.col("word_chars") > 15 * words),
         "symbols": F.col("n_symbols") > 0.2 * words,
-        "repeated lines": F.col("n_dup_lines") > 0.3 * F.col("n_lines"),
+        "repeated lines": F.col("n_dup_lines") > 0.5 * F.col("n_lines"),
         "capitals": F.regexp_count(text, F.lit(r"\p{Lu}")) > 0.4 * F.col("word_chars"),
         "exclamations": F.regexp_count(text, F.lit("[!?]")) > 0.3 * words,
-        "few letters": F.regexp_count(text, F.lit(r"\p{L}")) < 0.6 * F.col("word_chars"),
-        "ellipses": F.regexp_count(text, F.lit(r"(?m)(\.\.\.|…)[\x20\x09\r]*$")) > 0.3 * F.col("n_lines"),
+        "few letters": F.regexp_count(text, F.lit(r"\p{L}")) < 0.4 * F.col("word_chars"),
+        "ellipses": F.regexp_count(text, F.lit(r"(?m)(\.\.\.|…)[\x20\x09\r]*$")) > 0.5 * F.col("n_lines"),
     }
 
 

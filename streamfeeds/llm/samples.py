@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SEED = 17
+#: Longer texts are in no sample.
+LONGEST_CHARS = 50_000
 
 
 def balanced(frame: DataFrame, label: str, per_class: int, seed: int = SEED) -> DataFrame:
@@ -24,12 +26,14 @@ def labelled_texts(
 ) -> DataFrame:
     """``text`` and ``label`` of a balanced sample of the labelled documents.
 
-    Only the sampled labels, at most ``per_class`` for each value or so, are
-    broadcast to the documents.
+    Only the sampled labels, about ``per_class`` for each value, are broadcast
+    to the documents. Texts over ``LONGEST_CHARS`` are left out, so that the
+    sample's size is bounded; a null text counts as empty.
     """
     picked = balanced(labels.select(key, label).where(F.col(key).isNotNull()), label, per_class)
     sample = F.broadcast(picked.dropDuplicates([key]))
-    return documents.select(key, text).join(sample, key).select(F.coalesce(text, F.lit("")).alias(text), label)
+    texts = documents.select(key, F.coalesce(text, F.lit("")).alias(text)).where(F.length(text) <= LONGEST_CHARS)
+    return texts.join(sample, key).select(text, label)
 
 
 def held_out(key: str, parts: int, part: int):
