@@ -34,6 +34,8 @@ UNKNOWN_PENALTY = -10.0
 #: Segmented words a task remembers before it starts afresh.
 REMEMBERED_WORDS = 250_000
 REMEMBERED_LENGTH = 64
+#: Ids are decoded about so many at a time.
+IDS_AT_ONCE = 500_000
 
 
 @dataclass(frozen=True)
@@ -172,27 +174,37 @@ def _lists(sizes: np.ndarray, values: pa.Array, like: pa.Array) -> pa.Array:
 
 
 def decode(frame: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", ids: str = "piece_ids") -> DataFrame:
-    """``key`` and the ``text`` that each row's ids spell; null for null ids.
+    """``key``, ``ids`` and the ``text`` that they spell; null for null ids.
 
     Control pieces spell nothing. Bytes that aren't valid UTF-8, which only
     ids from elsewhere can spell, become U+FFFD.
     """
     picked = frame.select(F.col(key).alias("key"), F.col(ids).alias("ids"))
+    schema = StructType([*picked.schema, StructField("text", StringType())])
     shared = frame.sparkSession.sparkContext.broadcast(vocabulary.texts)
 
     def run(batches):
-        pieces = pa.array(shared.value, pa.large_binary())
+        pieces = pa.array(shared.value, pa.binary())
         for batch in batches:
-            lists = batch.column(1)
-            spelt = pieces.take(lists.flatten())
-            ends = np.concatenate([[0], np.cumsum(np.asarray(lists.value_lengths().fill_null(0)))])
-            places = np.frombuffer(spelt.buffers()[1], np.int64)[: len(spelt) + 1][ends]
-            data = spelt.buffers()[2].to_pybytes() if len(spelt) else b""
-            texts = [
-                data[a:b].decode("utf-8", "replace").removeprefix(" ") if valid else None
-                for a, b, valid in zip(places[:-1], places[1:], lists.is_valid().to_pylist(), strict=True)
-            ]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["key", "text"])
-
-    schema = StructType([picked.schema["key"], StructField("text", StringType())])
-    return picked.mapInArrow(run, schema).withColumnRenamed("key", key)
+            sizes = np.asarray(batch.column(1).value_lengths().fill_null(0), np.int64)
+            part = np.cumsum(sizes) // IDS_AT_ONCE
+            for rows in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(part)) + 1):
+                some = batch.slice(rows[0] if len(rows) else 0, len(rows))
+                yield pa.RecordBatch.from_arrays([*some.columns, _spell(some.column(1), pieces)], schema.names)
+
+    return picked.mapInArrow(run, schema).withColumnsRenamed({"key": key, "ids": ids})
+
+
+def _spell(lists: pa.Array, pieces: pa.Array) -> pa.Array:
+    """The text of each list of ids, from all their pieces end to end."""
+    spelt = pieces.take(lists.flatten())
+    if not len(spelt):
+        return pa.array(["" if valid else None for valid in lists.is_valid().to_pylist()], pa.string())
+    ends = np.concatenate([[0], np.cumsum(np.asarray(lists.value_lengths().fill_null(0), np.int64))])
+    places = np.frombuffer(spelt.buffers()[1], np.int32)[: len(spelt) + 1][ends]
+    data = spelt.buffers()[2].to_pybytes()
+    texts = [
+        data[a:b].decode("utf-8", "replace").removeprefix(" ") if valid else None
+        for a, b, valid in zip(places[:-1], places[1:], lists.is_valid().to_pylist(), strict=True)
+    ]
+    return pa.array(texts, pa.string())

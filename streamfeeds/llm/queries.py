@@ -44,10 +44,10 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     # A digest goes along instead of the text, to compare with the decoded text.
     rows = documents.select(F.struct("doc_id", F.sha1("text").alias("digest")).alias("row"), "text")
     encoded = pieces.encode(rows, vocabulary, key="row")
-    decoded = pieces.decode(encoded.select(F.struct("*").alias("row"), "piece_ids"), vocabulary, key="row")
+    decoded = pieces.decode(encoded, vocabulary, key="row")
     return decoded.select(
-        "row.row.doc_id",
-        "row.piece_ids",
-        F.coalesce(F.size("row.piece_ids"), F.lit(0)).alias("n_pieces"),
-        F.sha1("text").eqNullSafe(F.col("row.row.digest")).alias("exact"),
+        "row.doc_id",
+        "piece_ids",
+        F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"),
+        F.sha1("text").eqNullSafe(F.col("row.digest")).alias("exact"),
     )
