@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamfeeds.llm import languages, pieces, rules, toxicity
+from streamfeeds.llm import languages, line_quality, pieces, rules, toxicity
 from streamfeeds.llm.samples import held_out
 from streamfeeds.sources import read_table
 
@@ -28,6 +28,15 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", apart.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good every document is, learned from four fifths of the labelled ones."""
+    documents = read_table(spark, data_dir, "documents", "doc_id", "text")
+    labels = read_table(spark, data_dir, "labels", "doc_id", "quality")
+    apart = held_out("doc_id", 5, 0)
+    found = line_quality.score(documents, line_quality.fit(documents, labels.where(~apart)))
+    return found.select("doc_id", apart.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents the usual quality rules keep, with the counts behind that."""
     documents = read_table(spark, data_dir, "documents", "doc_id", "text")
