@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamfeeds.llm import languages, line_quality, pieces, rules, toxicity
+from streamfeeds.llm import languages, line_quality, mixing, pieces, rules, toxicity
 from streamfeeds.llm.samples import held_out
+from streamfeeds.llm.storage import stored
 from streamfeeds.sources import read_table
 
 
@@ -37,6 +38,22 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", apart.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+#: Shares of all words that the mixed corpus should have.
+MIX = {"good": 0.97, "poor": 0.02, "toxic": 0.01}
+
+
+def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to take every document so that good, poor and toxic text have the shares of ``MIX``."""
+    documents = read_table(spark, data_dir, "documents", "doc_id", "text")
+    labels = read_table(spark, data_dir, "labels", "doc_id", "quality", "toxic")
+    kind = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
+    domains = mixing.learn_domains(documents, labels.select("doc_id", kind.alias("domain")))
+    members = stored(mixing.memberships(documents, domains), "memberships")
+    rate = mixing.rate(mixing.fit_rates(members, list(domains), MIX))
+    chances = [F.get("belongs", F.lit(i)).alias(name) for i, name in enumerate(domains)]
+    return members.select("doc_id", "n_words", *chances, rate.alias("rate"), mixing.copies("doc_id", rate).alias("copies"))
+
+
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents the usual quality rules keep, with the counts behind that."""
     documents = read_table(spark, data_dir, "documents", "doc_id", "text")
