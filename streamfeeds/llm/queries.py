@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamfeeds.llm import languages, line_quality, mixing, pieces, rules, toxicity
+from streamfeeds.llm import archives, languages, line_quality, mixing, pieces, rules, toxicity
 from streamfeeds.llm.samples import held_out
 from streamfeeds.llm.storage import stored
+from streamfeeds.session import shared_dir
 from streamfeeds.sources import read_table
 
 
@@ -38,6 +39,21 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", apart.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as the archives have it, with its place in the global capture index.
+
+    The pages have no capture times; each counts as taken page_id seconds
+    after the start of 2020.
+    """
+    pages = read_table(spark, data_dir, "pages", "page_id", "url", "html")
+    folder = shared_dir(spark, "archives")
+    taken = F.timestamp_seconds(F.lit(1_577_836_800) + F.coalesce("page_id", F.lit(0)))
+    archives.write_archives(archives.with_originals(pages), folder, taken)
+    merged = archives.merge_runs(stored(archives.read_runs(spark, folder), "capture-runs"))
+    first = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return merged.select(*first, "url_key", "captured", "bucket", "place")
+
+
 #: Shares of all words that the mixed corpus should have.
 MIX = {"good": 0.97, "poor": 0.02, "toxic": 0.01}
 
