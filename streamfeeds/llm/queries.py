@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamfeeds.llm import archives, languages, line_quality, mixing, pieces, rules, toxicity
+from streamfeeds.llm import archives, languages, line_quality, mixing, pieces, rules, toxicity, vectors
 from streamfeeds.llm.samples import held_out
 from streamfeeds.llm.storage import stored
 from streamfeeds.session import shared_dir
@@ -79,6 +79,12 @@ def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding, among all embeddings."""
+    embeddings = read_table(spark, data_dir, "embeddings", "vec_id", "embedding")
+    return vectors.search(stored(vectors.index(embeddings), "vector-index"), F.col("id") % 20 == 0)
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, and whether they decode to its exact text."""
     documents = read_table(spark, data_dir, "documents", "doc_id", "text")
