@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamfeeds.llm import archives, languages, line_quality, mixing, near_duplicates, pieces, rules, toxicity, vectors
+from streamfeeds.llm import archives, languages, line_quality, mixing, near_duplicates, pieces, repeats, rules, toxicity, vectors
 from streamfeeds.llm.samples import held_out
 from streamfeeds.llm.storage import stored
 from streamfeeds.session import shared_dir
@@ -79,6 +79,12 @@ def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept")
 
 
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier documents have."""
+    documents = read_table(spark, data_dir, "documents", "doc_id", "text")
+    return repeats.remove_repeats(documents, with_text=False).drop("text")
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are near-duplicates, and the one of each group to keep."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents", "doc_id", "text"))
