@@ -3,7 +3,9 @@
 Every text gets a HyperMinHash sketch: its shingles' hashes are dealt to
 ``REGISTERS`` buckets, and of the smallest hash in each bucket only the number
 of leading zeros and the next ``MANTISSA_BITS`` bits are kept. Texts that agree
-in a whole band of registers may be near-duplicates and are put in one cluster.
+in a whole band of registers may be near-duplicates. Each is held against the
+first text with that band, and those whose sketches are at all alike are put in
+one cluster.
 
 Clusters are compared block by block. Within a pair of blocks, sketches say
 which texts are worth comparing, with the agreements that short registers have
@@ -16,7 +18,7 @@ Texts with equal shingle sets are one from the start.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -37,6 +39,8 @@ REGISTERS_PER_BAND = 4
 PERCENT = 75
 #: How far below the threshold an estimate may lie, in standard deviations.
 ESTIMATE_WIDTH = 4.0
+#: The same for outlines, and wider: a cluster may hold texts linked by others only.
+OUTLINE_WIDTH = 6.0
 BLOCK = 1_024
 
 _STARTS = np.arange(REGISTERS, dtype=np.uint64) << np.uint64(64 - 7)
@@ -58,6 +62,20 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return found
 
 
+def outline(registers: np.ndarray) -> np.ndarray:
+    """Every other register in one byte, to tell cheaply what isn't alike at all; 0 if empty."""
+    some = registers[::2]
+    return np.where(some == 0, 0, some % 255 + 1).astype(np.uint8)
+
+
+def alike(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """Whether each pair of outlines leaves room for one cluster."""
+    either = np.maximum(((ours | theirs) != 0).sum(1), 1)
+    equal = ((ours == theirs) & (ours != 0)).sum(1)
+    share = PERCENT / 100
+    return equal / either + OUTLINE_WIDTH * np.sqrt(share * (1 - share) / either) >= share
+
+
 def similarity(ours: np.ndarray, theirs: np.ndarray, our_sizes: np.ndarray, their_sizes: np.ndarray) -> np.ndarray:
     """Estimated Jaccard similarity of every pair, plus its allowance for error."""
     equal = np.empty((len(ours), len(theirs)), np.float32)
@@ -78,17 +96,20 @@ def similarity(ours: np.ndarray, theirs: np.ndarray, our_sizes: np.ndarray, thei
 def _signatures(documents: DataFrame, key: str, text: str) -> DataFrame:
     def start():
         def function(texts: pa.Array) -> list[pa.Array]:
-            sizes, digests, bands = [], [], []
+            sizes, digests, bands, outlines = [], [], [], []
             for shingles in shingle_sets(texts):
                 sizes.append(len(shingles))
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
-                bands.append(sketch(shingles).view(np.int64))
+                registers = sketch(shingles)
+                bands.append(registers.view(np.int64))
+                outlines.append(outline(registers).tobytes())
             values = np.concatenate([np.zeros(0, np.int64), *bands])
             offsets = np.arange(len(sizes) + 1, dtype=np.int32) * (REGISTERS // REGISTERS_PER_BAND)
             return [
                 pa.array(sizes, pa.int64()),
                 pa.array(digests, pa.binary()),
                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)),
+                pa.array(outlines, pa.binary()),
             ]
 
         return function
@@ -97,6 +118,7 @@ def _signatures(documents: DataFrame, key: str, text: str) -> DataFrame:
         StructField("n_shingles", LongType()),
         StructField("digest", BinaryType()),
         StructField("bands", ArrayType(LongType(), False)),
+        StructField("outline", BinaryType()),
     ]
     return map_texts(documents, key, text, fields, start)
 
@@ -112,13 +134,13 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     documents = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     signed = stored(_signatures(documents, "id", "text"), "signatures")
     known = signed.where("id IS NOT NULL AND digest IS NOT NULL")
-    alike = known.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    ones = known.select("id", "digest", "bands").join(alike, ["digest", "id"], "left_semi")
+    same = known.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    ones = known.join(same, ["digest", "id"], "left_semi")
     links = _links(documents, _clusters(ones))
     joined = connected(links)
     # What a digest's rows belong to, where that isn't just the row itself.
     belongs = (
-        alike.join(joined.select(F.col("node").alias("id"), "component"), "id", "left")
+        same.join(joined.select(F.col("node").alias("id"), "component"), "id", "left")
         .where("copies > 1 OR component IS NOT NULL")
         .select("digest", F.coalesce("component", "id").alias("component"))
     )
@@ -133,8 +155,18 @@ def _clusters(ones: DataFrame) -> DataFrame:
     rows = ones.select("id", F.posexplode("bands").alias("band", "value")).where("value <> 0")
     rows = rows.select("id", F.xxhash64("band", "value").alias("band"))
     hubs = rows.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub <> last")
-    shared = rows.join(hubs.select("band", "hub"), "band").where("id <> hub")
-    return connected(shared.select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()).toDF("id", "cluster")
+    shared = rows.join(hubs.select("band", "hub"), "band").where("id <> hub").select("id", "hub").distinct()
+    ours = ones.select("id", F.col("outline").alias("ours"))
+    theirs = ones.select(F.col("id").alias("hub"), F.col("outline").alias("theirs"))
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, two = (np.frombuffer(b"".join(batch[x].to_pylist()), np.uint8) for x in ("ours", "theirs"))
+            chosen = alike(one.reshape(len(batch), -1), two.reshape(len(batch), -1)) if len(batch) else np.zeros(0, bool)
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["hub"]], ["a", "b"]).filter(pa.array(chosen))
+
+    pairs = shared.join(ours, "id").join(theirs, "hub").select("id", "hub", "ours", "theirs")
+    return connected(pairs.mapInArrow(near, "a long, b long")).toDF("id", "cluster")
 
 
 def _links(documents: DataFrame, clusters: DataFrame) -> DataFrame:
