@@ -1,19 +1,81 @@
-"""From raw documents to training-ready token ids, stage by stage."""
+"""From raw documents to token ids for training, stage by stage.
+
+Each stage gets the documents that the one before kept. All but the last return
+the same columns, and each works on documents of any size and on none.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from streamfeeds.llm import mixing, near_duplicates, pieces, repeats, toxicity
+from streamfeeds.llm.queries import MIX, labelled_domains
+from streamfeeds.llm.storage import stored
 from streamfeeds.session import shared_dir
+from streamfeeds.sources import read_table
+
+
+def _rows(docs: DataFrame) -> DataFrame:
+    """Whole rows as one column beside their text, to get them back unchanged."""
+    return docs.select(F.struct(*docs.columns).alias("row"), "text")
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that are more likely ordinary than toxic."""
+    model = toxicity.fit(docs, read_table(spark, sf_dir, "labels", "doc_id", "toxic"))
+    return toxicity.score(_rows(docs), model, key="row").where("score < 0.5").select("row.*")
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near-duplicates, and of each repeated row."""
+    copies = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+
+
+def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, without passages of 50 bytes or more that earlier ones have."""
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    noted = docs.select("doc_id", "text", F.to_json(F.struct(F.lit(0).alias("_"), *others)).alias("note"))
+    kept = repeats.remove_repeats(noted, note="note")
+    schema = docs.select(*others).schema
+    row = kept.select("doc_id", "text", F.from_json("note", schema).alias("row")).select("doc_id", "text", "row.*")
+    if "n_chars" in others:
+        row = row.withColumn("n_chars", F.length("text").cast(schema["n_chars"].dataType))
+    return row.select(docs.columns)
+
+
+def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Fewer poor documents, so that good text has its share; no document is repeated."""
+    # Toxic documents are gone by now, and what they looked like doesn't matter here.
+    labelled = labelled_domains(read_table(spark, sf_dir, "labels")).where("domain <> 'toxic'")
+    domains = mixing.learn_domains(docs, labelled)
+    if not domains:
+        return docs
+    members = stored(mixing.memberships(_rows(docs), domains, key="row"), "memberships")
+    rate = mixing.rate(mixing.fit_rates(members, list(domains), MIX, whole="good"))
+    return members.where(mixing.copies("row.doc_id", rate) > 0).select("row.*")
+
+
+def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document."""
+    return pieces.round_trip(docs, pieces.load_vocabulary())
+
 
-STAGES = []
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near duplicates", drop_near_duplicates),
+    ("repeated passages", drop_repeats),
+    ("mixing", mix_domains),
+    ("pieces", encode_pieces),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``sf_dir``; each reads what the one before wrote."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = shared_dir(spark, f"corpus-{name}")
+        path = shared_dir(spark, name.replace(" ", "-"))
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

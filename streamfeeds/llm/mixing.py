@@ -27,7 +27,7 @@ PER_DOMAIN = 2_000
 #: Words of one text depend on each other: however long it is, they count as
 #: no more evidence than so many independent ones.
 EVIDENCE_WORDS = 50.0
-STEPS = 40
+STEPS = 20
 CLOSE_ENOUGH = 1e-4
 
 
@@ -69,7 +69,8 @@ def memberships(
     n_words = F.size("buckets")
     scores = []
     for prior, *weights in domains.values():
-        table = F.lit(weights)
+        # One text constant, which Spark turns into an array once for a query.
+        table = F.split(F.lit(" ".join(map(repr, weights))), " ").cast("array<double>")
         evidence = F.aggregate("buckets", F.lit(0.0), lambda total, x: total + F.get(table, x))
         scores.append(prior + evidence * F.least(F.lit(1.0), EVIDENCE_WORDS / F.greatest(n_words, F.lit(1))))
     scored = read.select(key, n_words.cast("long").alias("n_words"), F.array(*scores).alias("scores"))
@@ -86,35 +87,35 @@ def rate(pull: Sequence[float]) -> Column:
     return F.greatest(F.lit(0.0), moved)
 
 
-def fit_rates(members: DataFrame, domains: Sequence[str], targets: Mapping[str, float], words: float | None = None) -> list[float]:
+def fit_rates(members: DataFrame, domains: Sequence[str], targets: Mapping[str, float], whole: str) -> list[float]:
     """The pull on each domain with which the expected words match ``targets``.
 
-    ``targets`` are shares of ``words`` in all. By default that is as many as
-    the scarcest domain, against its target, allows without repeating texts.
+    ``targets`` are shares of all words of the mixed corpus. It is so large that
+    the domain ``whole`` keeps the words it has, and the others adapt to it.
+    Domains that no labelled text has are left out of the targets.
     ``members`` is read once for each step, so it should be a stored table.
     Without any words, nothing is pulled.
     """
     size = len(domains)
-    part = [F.get("belongs", F.lit(i)) for i in range(size)]
-    pairs = [F.sum(F.col("n_words") * part[i] * part[j]) for i in range(size) for j in range(size)]
-    now = np.array(members.agg(*pairs).first(), float).reshape(size, size)
-    if not np.nansum(now):
-        return [0.0] * size
     shares = np.array([targets.get(name, 0.0) for name in domains])
-    shares = shares / shares.sum()
-    have = now.sum(1)
-    if words is None:
-        words = min(have[i] / shares[i] for i in range(size) if shares[i] > 0)
-    wanted = shares * words
-    # Steps are scaled by how the totals answer to the pulls while no rate is 0.
-    scale = np.linalg.inv(now + 1e-6 * np.trace(now) * np.eye(size))
-    pull = np.zeros(size)
-    for _ in range(STEPS):
-        totals = members.agg(*[F.sum(F.col("n_words") * x * rate(pull)) for x in part]).first()
-        missing = wanted - np.array(totals, float)
-        if np.abs(missing).max() <= CLOSE_ENOUGH * words:
+    if whole not in domains or not targets.get(whole):
+        return [0.0] * size  # nothing to measure the others by
+    wanted, pull = np.zeros(size), np.zeros(size)
+    for step in range(STEPS):
+        part = [F.col("n_words") * F.get("belongs", F.lit(i)) for i in range(size)]
+        now = rate(pull)
+        # How the totals answer to the pulls, while texts with rate 0 don't.
+        answers = [F.sum(F.when(now > 0, x * F.get("belongs", F.lit(i)))) for x in part for i in range(size)]
+        row = np.array([x or 0.0 for x in members.agg(*[F.sum(x * now) for x in part], *answers).first()])
+        totals, answers = row[:size], row[size:].reshape(size, size)
+        if not totals.sum():
             break
-        pull = pull + scale @ missing
+        if not step:
+            wanted = shares * totals[domains.index(whole)] / targets[whole]
+        missing = wanted - totals
+        if np.abs(missing).max() <= CLOSE_ENOUGH * wanted.sum():
+            break
+        pull = pull + np.linalg.solve(answers + 1e-6 * np.trace(answers) * np.eye(size), missing)
     return pull.tolist()
 
 

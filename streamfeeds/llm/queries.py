@@ -54,18 +54,22 @@ def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*first, "url_key", "captured", "bucket", "place")
 
 
-#: Shares of all words that the mixed corpus should have.
+#: Shares of all words that a mixed corpus should have.
 MIX = {"good": 0.97, "poor": 0.02, "toxic": 0.01}
 
 
+def labelled_domains(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``domain`` (toxic, good or poor) of the labelled documents."""
+    kind = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
+    return labels.select("doc_id", kind.alias("domain"))
+
+
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to take every document so that good, poor and toxic text have the shares of ``MIX``."""
     documents = read_table(spark, data_dir, "documents", "doc_id", "text")
-    labels = read_table(spark, data_dir, "labels", "doc_id", "quality", "toxic")
-    kind = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
-    domains = mixing.learn_domains(documents, labels.select("doc_id", kind.alias("domain")))
+    domains = mixing.learn_domains(documents, labelled_domains(read_table(spark, data_dir, "labels")))
     members = stored(mixing.memberships(documents, domains), "memberships")
-    rate = mixing.rate(mixing.fit_rates(members, list(domains), MIX))
+    rate = mixing.rate(mixing.fit_rates(members, list(domains), MIX, whole="good"))
     chances = [F.get("belongs", F.lit(i)).alias(name) for i, name in enumerate(domains)]
     return members.select("doc_id", "n_words", *chances, rate.alias("rate"), mixing.copies("doc_id", rate).alias("copies"))
 
@@ -82,7 +86,7 @@ def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages that earlier documents have."""
     documents = read_table(spark, data_dir, "documents", "doc_id", "text")
-    return repeats.remove_repeats(documents, with_text=False).drop("text")
+    return repeats.remove_repeats(documents, with_text=False).drop("text", "note")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,14 +103,4 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, and whether they decode to its exact text."""
     documents = read_table(spark, data_dir, "documents", "doc_id", "text")
-    vocabulary = pieces.load_vocabulary()
-    # A digest goes along instead of the text, to compare with the decoded text.
-    rows = documents.select(F.struct("doc_id", F.sha1("text").alias("digest")).alias("row"), "text")
-    encoded = pieces.encode(rows, vocabulary, key="row")
-    decoded = pieces.decode(encoded, vocabulary, key="row")
-    return decoded.select(
-        "row.doc_id",
-        "piece_ids",
-        F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"),
-        F.sha1("text").eqNullSafe(F.col("row.digest")).alias("exact"),
-    )
+    return pieces.round_trip(documents, pieces.load_vocabulary())

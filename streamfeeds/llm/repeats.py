@@ -23,6 +23,7 @@ a group; arrays are packed with zstandard.
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -121,7 +122,8 @@ def _dealt(documents: DataFrame, groups: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column(1)):
-                ids, texts = batch.column(0).slice(a, b - a).to_numpy(), batch.column(1).slice(a, b - a)
+                ids, texts, notes = (column.slice(a, b - a) for column in batch.columns)
+                ids = ids.to_numpy()
                 of = (mix(ids.astype(np.uint64)) % np.uint64(groups)).astype(np.int64)
                 order = np.argsort(of, kind="stable")
                 cuts = np.flatnonzero(np.diff(of[order])) + 1
@@ -129,24 +131,28 @@ def _dealt(documents: DataFrame, groups: int) -> DataFrame:
                 for some in np.split(order, cuts) if len(order) else []:
                     data, offsets = text_bytes(texts.take(pa.array(some)))
                     text = zstandard.ZstdCompressor(level=3).compress(data.tobytes())
-                    rows.append((of[some[0]], pack(ids[some]), pack(np.diff(offsets)), text))
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["group", "ids", "sizes", "text"])
+                    told = json.dumps(notes.take(pa.array(some)).to_pylist()).encode()
+                    rows.append((of[some[0]], pack(ids[some]), pack(np.diff(offsets)), text, zstandard.compress(told)))
+                columns = [pa.array(x) for x in zip(*rows, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, ["group", "ids", "sizes", "text", "notes"])
 
-    return documents.mapInArrow(run, "group long, ids binary, sizes binary, text binary")
+    return documents.mapInArrow(run, "group long, ids binary, sizes binary, text binary, notes binary")
 
 
-def _joined(parts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, bytes and offsets of a group's documents, always in the same order."""
+def _joined(parts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str | None]]:
+    """Ids, bytes, offsets and notes of a group's documents, always in the same order."""
     decompress = zstandard.ZstdDecompressor().decompress
-    texts = []
-    for ids, sizes, text in zip(parts["ids"], parts["sizes"], parts["text"], strict=True):
+    rows = []
+    for ids, sizes, text, notes in zip(*(parts[x] for x in ("ids", "sizes", "text", "notes")), strict=True):
         text, at = decompress(text), 0
-        for i, size in zip(unpack(ids, np.int64).tolist(), unpack(sizes, np.int64).tolist(), strict=True):
-            texts.append((i, text[at : at + size]))
+        told = json.loads(decompress(notes))
+        for i, size, note in zip(unpack(ids, np.int64).tolist(), unpack(sizes, np.int64).tolist(), told, strict=True):
+            rows.append((i, text[at : at + size], note))
             at += size
-    texts.sort()
-    data = np.frombuffer(b"".join(text for _, text in texts), np.uint8)
-    return np.array([i for i, _ in texts], np.int64), data, np.cumsum([0, *(len(text) for _, text in texts)])
+    rows.sort(key=lambda row: row[:2])
+    data = np.frombuffer(b"".join(row[1] for row in rows), np.uint8)
+    offsets = np.cumsum([0, *(len(row[1]) for row in rows)])
+    return np.array([row[0] for row in rows], np.int64), data, offsets, [row[2] for row in rows]
 
 
 def _split(tokens: np.ndarray, cuts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -206,7 +212,7 @@ def _passages(key: tuple, parts: pd.DataFrame, repeated: pd.DataFrame, cuts: np.
     rows = []
     if len(parts) and len(repeated):
         known = np.unique(np.concatenate([np.cumsum(unpack(x, np.uint64), dtype=np.uint64) for x in repeated["tokens"]]))
-        ids, data, offsets = _joined(parts)
+        ids, data, offsets, _ = _joined(parts)
         tokens, starts, counts = passages(data, offsets)
         here = known[np.minimum(np.searchsorted(known, tokens), len(known) - 1)] == tokens
         tokens, starts, counts = tokens[here], starts[here], counts[here]
@@ -263,14 +269,14 @@ def _drops(parts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["group", "starts", "more"])
 
 
-_KEPT = "id long, text binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+_KEPT = "id long, text string, note string, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
 def _without(parts: pd.DataFrame, drops: pd.DataFrame, with_text: bool) -> pd.DataFrame:
     """The documents of a group without the dropped strings."""
     if not len(parts):
-        return pd.DataFrame(columns=["id", "text", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
-    ids, data, offsets = _joined(parts)
+        return pd.DataFrame(columns=["id", "text", "note", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+    ids, data, offsets, notes = _joined(parts)
     change = np.zeros(len(data) + 1, np.int32)
     for starts, more in zip(drops["starts"], drops["more"], strict=True):
         start = unpack(starts, np.int64)
@@ -282,21 +288,31 @@ def _without(parts: pd.DataFrame, drops: pd.DataFrame, with_text: bool) -> pd.Da
     begins[offsets[:-1]] = gone[offsets[:-1]]
     count = lambda marks: np.diff(np.append(0, np.cumsum(marks))[offsets])
     rows = []
-    for i, a, b, removed, spans in zip(ids, offsets[:-1], offsets[1:], count(gone), count(begins), strict=True):
+    each = zip(ids, notes, offsets[:-1], offsets[1:], count(gone), count(begins), strict=True)
+    for i, note, a, b, removed, spans in each:
         kept = data[a:b][~gone[a:b]].tobytes()
-        rows.append((i, kept if with_text else None, b - a, removed, spans, hashlib.sha256(kept).hexdigest()))
-    return pd.DataFrame(rows, columns=["id", "text", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+        read = kept.decode("utf-8", "ignore") if with_text else None
+        rows.append((i, read, note, b - a, removed, spans, hashlib.sha256(kept).hexdigest()))
+    return pd.DataFrame(rows, columns=["id", "text", "note", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
-def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", with_text: bool = True) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, key: str = "doc_id", text: str = "text", note: str | None = None, with_text: bool = True
+) -> DataFrame:
     """Every row without the passages that documents with smaller ids have.
 
-    Returns ``key``, ``text`` (the remaining UTF-8 bytes; null unless
-    ``with_text``), n_bytes, n_removed, n_spans and kept_sha256. A null text
-    counts as empty. Rows with a null key keep all their text and take none
-    from others, and so do rows of one key among themselves.
+    Returns ``key``, ``text`` (what remains, less any character that was cut
+    in two; null unless ``with_text``), ``note``, n_bytes, n_removed, n_spans
+    and kept_sha256 of the remaining bytes. ``note`` is a string column that
+    stays with its row. A null text counts as empty. Rows with a null key keep
+    all their text and take none from others; rows of one key take none from
+    each other.
     """
-    rows = documents.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = documents.select(
+        F.col(key).cast("long").alias("id"),
+        F.coalesce(F.col(text), F.lit("")).alias("text"),
+        (F.col(note) if note else F.lit(None)).cast("string").alias("note"),
+    )
     known, unknown = rows.where("id IS NOT NULL"), rows.where("id IS NULL")
     groups = max(1, -(-(known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES))
     cuts = _splitters(known, groups)
@@ -312,15 +328,17 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     chosen = dealt.groupBy("group").cogroup(repeated.groupBy("group")).applyInPandas(choose, _PASSAGES)
     drops = stored(chosen.groupBy("bucket").applyInPandas(_drops, "group long, starts binary, more binary"), "drops")
     kept = dealt.groupBy("group").cogroup(drops.groupBy("group")).applyInPandas(finish, _KEPT)
+    none = F.lit(0).cast("long")
     whole = unknown.select(
         "id",
-        F.when(F.lit(with_text), F.encode("text", "UTF-8")).alias("text"),
+        F.when(F.lit(with_text), F.col("text")).alias("text"),
+        "note",
         F.octet_length("text").cast("long").alias("n_bytes"),
-        F.lit(0).cast("long").alias("n_removed"),
-        F.lit(0).cast("long").alias("n_spans"),
+        none.alias("n_removed"),
+        none.alias("n_spans"),
         F.sha2("text", 256).alias("kept_sha256"),
     )
-    return kept.union(whole).withColumnsRenamed({"id": key, "text": text})
+    return kept.union(whole).withColumnsRenamed({"id": key, "text": text, "note": note or "note"})
 
 
 def _splitters(documents: DataFrame, buckets: int) -> np.ndarray:
