@@ -20,7 +20,7 @@ import json
 
 from streamfeeds.operators import count_matches, customer_birth_years, decode_risk_events
 from streamfeeds.plans import lines, streams, topics
-from streamfeeds.session import ROCKSDB_STATE_STORE, build_session
+from streamfeeds.session import build_session
 from streamfeeds.sources import read_kafka, read_lines
 from streamfeeds.streaming import write_console
 
@@ -73,6 +73,7 @@ def parser() -> argparse.ArgumentParser:
     topic.add_argument("feed", choices=["risk", "changes"])
     topic.add_argument("--brokers", required=True)
     topic.add_argument("--topic", help="topic name (default: the feed's topic)")
+    topic.add_argument("--max-offsets-per-trigger", type=int, default=100_000, help="messages in a batch, at most")
 
     for name, help_text in (
         ("publish-risk", "join both live topics and publish keyed JSON"),
@@ -93,10 +94,7 @@ def parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> None:
     args = parser().parse_args(argv)
-    # The stream-stream join keeps every event in state; RocksDB keeps it off
-    # the heap. The provider is fixed in the checkpoint at the first start.
-    conf = ROCKSDB_STATE_STORE if args.command == "publish-risk" else None
-    spark = build_session(f"streamfeeds-{args.command}", master=args.master, conf=conf)
+    spark = build_session(f"streamfeeds-{args.command}", master=args.master)
     if args.command == "run":
         JOBS[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.out)
     elif args.command == "count-lines":
@@ -111,11 +109,12 @@ def main(argv: list[str] | None = None) -> None:
         else:
             streams.log_folder_to_console(spark, args.folder).awaitTermination()
     elif args.command == "watch-topic":
+        bound = {"maxOffsetsPerTrigger": str(args.max_offsets_per_trigger)}
         if args.feed == "risk":
-            messages = read_kafka(spark, args.brokers, args.topic or streams.RISK_TOPIC)
+            messages = read_kafka(spark, args.brokers, args.topic or streams.RISK_TOPIC, **bound)
             decoded = decode_risk_events(messages, ("customer", "score"))
         else:
-            messages = read_kafka(spark, args.brokers, args.topic or streams.CHANGE_TOPIC)
+            messages = read_kafka(spark, args.brokers, args.topic or streams.CHANGE_TOPIC, **bound)
             decoded = customer_birth_years(messages)
         write_console(decoded).awaitTermination()
     elif args.command == "publish-risk":

@@ -6,7 +6,7 @@ the same on batch and streaming DataFrames.
 """
 
 from streamfeeds.functions.encoding import as_text, decode_base64_text, first_element
-from streamfeeds.functions.json import json_object, parse_json
+from streamfeeds.functions.json import json_object, leading_date, parse_json, plain_number, whole_object
 from streamfeeds.functions.text import contains, json_fragment, text_before
 
 __all__ = [
@@ -16,6 +16,9 @@ __all__ = [
     "first_element",
     "json_fragment",
     "json_object",
+    "leading_date",
     "parse_json",
+    "plain_number",
     "text_before",
+    "whole_object",
 ]

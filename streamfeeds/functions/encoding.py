@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from streamfeeds.functions._cols import ColumnOrName, to_col
+from streamfeeds.functions.json import parse_json
+from streamfeeds.schemas import CHANGE_ENTRY
 
 # Standard base64 alphabet with '=' padding only at the end.
 _PADDED_BASE64 = r"^[A-Za-z0-9+/]*={0,2}\z"
@@ -30,5 +32,5 @@ def decode_base64_text(col: ColumnOrName) -> Column:
 
 
 def first_element(entries: ColumnOrName) -> Column:
-    """``element`` of the first sorted-set entry; null when there is none."""
-    return F.get(to_col(entries), 0).getField("element")
+    """``element`` of the first sorted-set entry, each given as JSON text; null when there is none."""
+    return parse_json(F.get(to_col(entries), 0), CHANGE_ENTRY).getField("element")

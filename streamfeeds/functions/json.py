@@ -9,17 +9,47 @@ from pyspark.sql import types as T
 from streamfeeds.functions._cols import ColumnOrName, to_col
 
 
+#: Only standard JSON: no single quotes, and no NaN or Infinity.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse_json(col: ColumnOrName, schema: T.StructType) -> Column:
     """Parse JSON text into a struct with a declared schema.
 
     Spark's default (permissive) reader is used on purpose: text that is not a
     complete JSON object gives a struct of nulls instead of failing the job,
-    a field that cannot be converted is null on its own, JSON numbers read
+    a field that cannot be converted is null on its own, and JSON numbers read
     into a string field keep their value (``7.50`` becomes ``7.5``, ``7``
-    stays ``7``), and a date field keeps the ``yyyy-mm-dd`` date written at the
-    start of the value without shifting it by any time or offset after it.
+    stays ``7``). Text after the object is ignored; see ``whole_object``.
+    """
+    return F.from_json(to_col(col), schema, STRICT)
+
+
+def whole_object(col: ColumnOrName) -> Column:
+    """JSON text if it ends with its object, else null."""
+    c = to_col(col)
+    return F.when(F.rtrim(c, F.lit(" \t\r\n")).endswith("}"), c)
+
+
+def plain_number(value: ColumnOrName, text: ColumnOrName, field: str) -> Column:
+    """``value``, the ``field`` that was read from ``text``, without an exponent.
+
+    Spark writes some JSON numbers with one: ``0.0005`` as ``5.0E-4``. They get
+    their shortest decimal form. A quoted string stays as it is written; only
+    texts with such a value are looked at again to tell the two apart.
     """
-    return F.from_json(to_col(col), schema)
+    c = to_col(value)
+    decimal = c.try_cast("decimal(38,18)").cast("string")
+    shortest = F.regexp_replace(decimal, r"(\.[0-9]+?)0+$", "$1")
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(to_col(text)), f"$.{field}", "variant"))
+    number = c.rlike(r"^-?[0-9.]+E-?[0-9]+$") & (F.coalesce(kind, F.lit("")) != "STRING")
+    return F.when(number, F.coalesce(shortest, c)).otherwise(c)
+
+
+def leading_date(col: ColumnOrName) -> Column:
+    """The ``yyyy-mm-dd`` date at the start of a text, whatever follows; else null."""
+    digits = F.regexp_extract(to_col(col), r"^[0-9]{4}-[0-9]{2}-[0-9]{2}", 0)
+    return F.nullif(digits, F.lit("")).try_cast("date")
 
 
 def json_object(*cols: ColumnOrName) -> Column:

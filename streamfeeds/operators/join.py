@@ -9,7 +9,7 @@ and keeps both sides in state.
 One key can carry a large share of all events (a monitoring account, for
 instance). Hash partitioning on the key alone would send all of that key's
 rows to one task, so known hot keys are salted: their events are spread over
-buckets by a hash of the whole row, and their profile rows are copied into
+buckets by a hash of what tells them apart, and their profile rows are copied into
 every bucket. Each hot key gets about as many buckets as it holds fair shares
 of the shuffle partitions (``hot_key_buckets``), so a bucket stays near one
 partition's worth whatever the cluster size. Each event still meets each profile of its key
@@ -76,6 +76,7 @@ def enrich(
     hot_keys: Sequence[str] | Mapping[str, int] = (),
     salt_buckets: int = 16,
     hot_profile_keys: Sequence[str] | Mapping[str, int] = (),
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """All columns of ``events`` then of ``profiles``, for every matching pair.
 
@@ -85,15 +86,21 @@ def enrich(
     copied. Either may map each key to its own number of buckets (see
     ``hot_key_buckets``); a plain list uses ``salt_buckets`` for every key. A
     key in both is treated as a hot event key.
+
+    ``spread_by`` are columns of ``events`` that tell its rows apart, such as a
+    message's partition and offset. They deal hot events evenly even if the
+    events look alike, and are left out of the result. Without them the whole
+    event decides.
     """
-    left_cols, right_cols = list(events.columns), list(profiles.columns)
+    left_cols = [c for c in events.columns if c not in spread_by]
+    right_cols = list(profiles.columns)
     hot_events = _bucket_counts(hot_keys, salt_buckets)
     hot_profiles = {k: n for k, n in _bucket_counts(hot_profile_keys, salt_buckets).items() if k not in hot_events}
     if not (hot_events or hot_profiles):
         joined = events.join(profiles, events[left_key] == profiles[right_key], "inner")
         return joined.select(*[events[c] for c in left_cols], *[profiles[c] for c in right_cols])
 
-    left = events.withColumn(_BUCKET, _bucket(events, left_key, hot_events, hot_profiles))
+    left = events.withColumn(_BUCKET, _bucket(events, left_key, hot_events, hot_profiles, spread_by)).drop(*spread_by)
     right = profiles.withColumn(_BUCKET, _bucket(profiles, right_key, hot_profiles, hot_events))
     cond = (left[left_key] == right[right_key]) & (left[_BUCKET] == right[_BUCKET])
     joined = left.join(right, cond, "inner")
@@ -114,14 +121,14 @@ def _buckets_of(key: str, buckets: dict) -> Column:
     return F.try_element_at(F.create_map(*pairs), F.col(key))
 
 
-def _bucket(df: DataFrame, key: str, spread: dict, copied: dict) -> Column:
-    """Bucket of each row: spread keys by a hash of the row over their buckets,
+def _bucket(df: DataFrame, key: str, spread: dict, copied: dict, by: Sequence[str] = ()) -> Column:
+    """Bucket of each row: spread keys by a hash of ``by`` (or the row) over their buckets,
     copied keys into every one of their buckets (one output row per bucket),
     all other keys bucket 0."""
     bucket = F.lit(0)
     if spread:
         n = _buckets_of(key, spread)
-        by_hash = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), n)
+        by_hash = F.pmod(F.xxhash64(*[F.col(c) for c in by or df.columns]), n)
         bucket = F.when(n.isNotNull(), by_hash).otherwise(bucket)
     bucket = bucket.cast("int")
     if not copied:

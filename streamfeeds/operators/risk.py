@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamfeeds.functions import as_text, parse_json
+from streamfeeds.functions import as_text, leading_date, parse_json, plain_number, whole_object
 from streamfeeds.schemas import RISK_EVENT
 
+RISK_FIELDS = ("customer", "score", "riskDate")
+
 
 def message_text(messages: DataFrame, col: str = "value") -> DataFrame:
     """Column ``value``: each message body read as UTF-8 text, unchanged."""
@@ -19,19 +21,31 @@ def message_text(messages: DataFrame, col: str = "value") -> DataFrame:
 
 def decode_risk_events(
     messages: DataFrame,
-    fields: Sequence[str] = ("customer", "score", "riskDate"),
+    fields: Sequence[str] = RISK_FIELDS,
     col: str = "value",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per message with the chosen fields of the declared risk event.
 
     Null, empty or malformed messages give rows of nulls, which are kept.
     Only the chosen fields are converted; each field is read on its own, so
-    leaving one out never changes another.
+    leaving one out never changes another. The message's columns in ``keep``
+    come first.
 
     The parsed struct is flattened with ``inline`` over a one-element array.
     A filter on the result (such as the not-null filter a join adds on its
     key) then stays above the parse instead of being pushed below it, where
     Catalyst would repeat the JSON parse once per predicate.
     """
+    return messages.select(*keep, F.inline(risk_record(whole_object(as_text(col)), fields)))
+
+
+def risk_record(text: Column, fields: Sequence[str] = RISK_FIELDS) -> Column:
+    """An array of one typed risk record, read from JSON text in one parse."""
     schema = T.StructType([RISK_EVENT[name] for name in fields])
-    return messages.select(F.inline(F.array(parse_json(as_text(col), schema))))
+
+    def typed(record: Column) -> Column:
+        read = {"score": lambda c: plain_number(c, text, "score"), "riskDate": leading_date}
+        return F.struct(*[read.get(name, lambda c: c)(record[name]).alias(name) for name in fields])
+
+    return F.transform(F.array(parse_json(text, schema)), typed)

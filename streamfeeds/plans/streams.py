@@ -8,22 +8,21 @@ per batch and return that table.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 
 from streamfeeds.operators import customer_birth_years as birth_years_of
 from streamfeeds.operators import customer_records as records_of
 from streamfeeds.operators import decode_change_feed, decode_risk_events, enrich, extract_log_risk, to_messages
-from streamfeeds.plans.topics import hot_customers, risk_messages
+from streamfeeds.plans.topics import MESSAGE_ID, hot_customers, risk_messages, shuffle_partitions
 from streamfeeds.sources import read_kafka, stream_line_table, stream_lines, stream_topic_table
 from streamfeeds.sources.tables import table_path
 from streamfeeds.streaming import (
+    join_state,
     pinned_salt_plan,
     run_to_table,
-    state_partitions,
     write_console,
     write_kafka,
     write_table,
@@ -65,18 +64,20 @@ def customer_risk_stream(
     change_messages_stream: DataFrame,
     hot_keys: Sequence[str] | Mapping[str, int] = (),
     salt_buckets: int = 16,
+    spread_by: Sequence[str] = MESSAGE_ID,
 ) -> DataFrame:
     """Keyed JSON messages of every risk event joined to its birth years.
 
     ``key`` is the customer; ``value`` is
     ``{"customer":..,"score":..,"email":..,"birthYear":..}`` with all members
     as JSON strings and null members left out. A checkpointed run must keep
-    the same hot keys across restarts (``pinned_salt_plan``), because join
-    state keeps the bucket each row was stored under.
+    the same hot keys, and the same columns that their events are
+    ``spread_by``, across restarts (``pinned_salt_plan``), because join state
+    keeps the bucket each row was stored under.
     """
-    events = decode_risk_events(risk_messages_stream, ("customer", "score"))
+    events = decode_risk_events(risk_messages_stream, ("customer", "score"), keep=spread_by)
     years = birth_years_of(change_messages_stream)
-    joined = enrich(events, years, hot_keys=hot_keys, salt_buckets=salt_buckets)
+    joined = enrich(events, years, hot_keys=hot_keys, salt_buckets=salt_buckets, spread_by=spread_by)
     return to_messages(joined, key="customer")
 
 
@@ -147,73 +148,34 @@ def customer_risk_publish(spark: SparkSession, data_dir: str, partitions: int |
     """The flagship: both topics streamed, joined by email, published as keyed JSON.
 
     Hot customers are found from the stored risk topic before the stream
-    starts; against a live topic they are a job parameter. ``partitions``
+    starts. Join state is kept in RocksDB. ``partitions``
     sets the join's state partitions (default: the session's shuffle
     partitions).
     """
     hot = hot_customers(risk_messages(spark, data_dir), partitions=partitions)
     stream = customer_risk_stream(_risk_stream(spark, data_dir), _change_stream(spark, data_dir), hot_keys=hot)
-    return run_to_table(spark, stream, "customer_risk_publish", partitions=partitions)
-
-
-class _BatchSizes(StreamingQueryListener):
-    """Records the input row count of every micro-batch of the watched queries."""
-
-    def __init__(self) -> None:
-        self.watched: dict = {}
-        self.batches: list = []
-
-    def onQueryStarted(self, event) -> None:
-        pass
-
-    def onQueryProgress(self, event) -> None:
-        progress = event.progress
-        name = self.watched.get(str(progress.id))
-        if name is not None:
-            self.batches.append((name, progress.batchId, progress.numInputRows))
-
-    def onQueryIdle(self, event) -> None:
-        pass
-
-    def onQueryTerminated(self, event) -> None:
-        pass
-
-    def wait_for(self, name: str, batch_id: int, timeout: float = 60.0) -> None:
-        """Progress events arrive asynchronously; wait until ``batch_id`` of
-        ``name`` has been recorded."""
-        deadline = time.monotonic() + timeout
-        while not any(n == name and b == batch_id for n, b, _ in self.batches):
-            if time.monotonic() > deadline:
-                raise TimeoutError(f"no progress event for batch {batch_id} of {name}")
-            time.sleep(0.05)
+    with join_state(spark, partitions):
+        return run_to_table(spark, stream, "customer_risk_publish")
 
 
 def console_micro_batches(spark: SparkSession, data_dir: str, num_rows: int = 20) -> DataFrame:
     """Show each micro-batch of the decoding streams on the console.
 
     Runs the three console jobs (raw log lines, risk events, birth years),
-    each printing every micro-batch as it is processed. Returns one row per
-    micro-batch: the job, its batch id and how many input rows it held. A
-    listener records every batch, however many there are.
+    each printing the first rows of every micro-batch as it is processed.
+    Returns one row per micro-batch: the job, its batch id and how many input
+    rows it held.
     """
     jobs = {
-        "log_lines": _line_stream(spark, data_dir),
-        "risk_events": decode_risk_events(_risk_stream(spark, data_dir), ("customer", "score")),
-        "birth_years": birth_years_of(_change_stream(spark, data_dir)),
+        "log_lines": (_line_stream(spark, data_dir), lambda lines: lines),
+        "risk_events": (_risk_stream(spark, data_dir), lambda batch: decode_risk_events(batch, ("customer", "score"))),
+        "birth_years": (_change_stream(spark, data_dir), birth_years_of),
     }
-    sizes = _BatchSizes()
-    spark.streams.addListener(sizes)
-    try:
-        for name, stream in jobs.items():
-            query = write_console(stream, num_rows=num_rows, available_now=True)
-            sizes.watched[str(query.id)] = name
-            query.awaitTermination()
-            last = query.lastProgress
-            if last is not None:
-                sizes.wait_for(name, last["batchId"])
-    finally:
-        spark.streams.removeListener(sizes)
-    return spark.createDataFrame(sizes.batches, "job string, batch_id bigint, input_rows bigint")
+    batches = []
+    for name, (stream, view) in jobs.items():
+        record = lambda batch_id, rows, name=name: batches.append((name, batch_id, rows))
+        write_console(stream, view, num_rows=num_rows, available_now=True, on_batch=record).awaitTermination()
+    return spark.createDataFrame(batches, "job string, batch_id bigint, input_rows bigint")
 
 
 def _live_options(max_offsets_per_trigger: int | None, min_partitions: int | None) -> dict:
@@ -246,16 +208,23 @@ def customer_risk_to_kafka(
     live in ``checkpoint`` (shared storage); a restart resumes from it.
     ``once`` processes what is available now and stops (for scheduled runs).
     ``partitions`` sets the join's state partitions on the first start; size
-    it for the state the topics will reach. ``hot_keys`` also applies from
-    the first start on; later starts reuse the plan kept in the checkpoint."""
+    it for the state the topics will reach. Without ``hot_keys`` the first
+    start counts the customers in what the risk topic holds by then. Later
+    starts reuse the plan kept in the checkpoint."""
     if not bootstrap_servers:
         raise ValueError("bootstrap_servers is required")
     options = _live_options(max_offsets_per_trigger, min_partitions)
     risk = read_kafka(spark, bootstrap_servers, risk_topic, **options)
     changes = read_kafka(spark, bootstrap_servers, change_topic, **options)
-    salt_plan = pinned_salt_plan(spark, checkpoint, hot_keys)
-    messages = customer_risk_stream(risk, changes, hot_keys=salt_plan)
-    with state_partitions(spark, partitions):
+    count = partitions or shuffle_partitions(spark)
+
+    def counted() -> Mapping[str, int]:
+        held = read_kafka(spark, bootstrap_servers, risk_topic, streaming=False)
+        return hot_customers(held, partitions=count)
+
+    salt_plan = pinned_salt_plan(spark, checkpoint, hot_keys or counted, default_buckets=count, spread_by=MESSAGE_ID)
+    messages = customer_risk_stream(risk, changes, hot_keys=salt_plan, spread_by=salt_plan.spread_by)
+    with join_state(spark, partitions):
         return write_kafka(messages, out_servers or bootstrap_servers, out_topic, checkpoint, available_now=once)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamfeeds.operators import (
-    RISK_MARKER,
     customer_birth_years,
     decode_risk_events,
     enrich,
@@ -14,7 +13,6 @@ from streamfeeds.operators import (
     first_members,
     frequent_keys,
     hot_key_buckets,
-    matching_lines,
     message_text,
     parse_envelopes,
 )
@@ -22,9 +20,11 @@ from streamfeeds.plans.lines import log_lines
 from streamfeeds.sources import read_topic_table
 from streamfeeds.sources.tables import table_path
 
-#: A customer holding at least this share of the events is salted in the
-#: join; at most 1 / HOT_KEY_SHARE customers can qualify.
-HOT_KEY_SHARE = 0.01
+#: What tells the messages of a topic apart.
+MESSAGE_ID = ("partition", "offset")
+#: A customer with at least so many partitions' fair share of the events is
+#: salted in the join; at most partitions / HOT_SHARES customers can qualify.
+HOT_SHARES = 2
 
 
 def risk_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,14 +52,15 @@ def change_first_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_members(change_messages(spark, data_dir))
 
 
-def _partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partitions, or its parallelism when not a number."""
     value = spark.conf.get("spark.sql.shuffle.partitions")
     return int(value) if value.isdigit() else spark.sparkContext.defaultParallelism
 
 
-def hot_customers(messages: DataFrame, min_share: float = HOT_KEY_SHARE, partitions: int | None = None) -> dict:
-    """Customers sending at least ``min_share`` of the stored risk messages,
+def hot_customers(messages: DataFrame, min_share: float | None = None, partitions: int | None = None) -> dict:
+    """Customers sending at least ``min_share`` (by default ``HOT_SHARES`` fair
+    shares of the partitions) of the stored risk messages,
     each with its number of salt buckets for ``partitions`` shuffle (or
     state) partitions, by default the session's.
 
@@ -69,38 +70,26 @@ def hot_customers(messages: DataFrame, min_share: float = HOT_KEY_SHARE, partiti
     keys are salted.
     """
     total = messages.count()
+    partitions = partitions or shuffle_partitions(messages.sparkSession)
+    min_share = min_share or min(1.0, HOT_SHARES / partitions)
     keys = messages.select(F.col("key").cast("string").alias("customer"))
     counts = frequent_keys(keys, "customer", min_share, total=total)
-    return hot_key_buckets(counts, total, partitions or _partitions(messages.sparkSession))
-
-
-def hot_log_customers(lines: DataFrame, min_share: float = HOT_KEY_SHARE) -> dict:
-    """Customers named in at least ``min_share`` of all log lines, each with
-    its number of salt buckets.
-
-    Judged by the email written before the JSON, so no JSON is parsed; the
-    line count comes from the table's file metadata, so the lines are read
-    once.
-    """
-    total = lines.count()
-    after_marker = F.substring_index("value", RISK_MARKER, -1)
-    named = matching_lines(lines, RISK_MARKER).select(F.substring_index(after_marker, " ", 1).alias("customer"))
-    counts = frequent_keys(named, "customer", min_share, total=total)
-    return hot_key_buckets(counts, total, _partitions(lines.sparkSession))
+    return hot_key_buckets(counts, total, partitions)
 
 
 def risk_birth_year_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every risk event paired with every birth-year record of its email."""
     messages = risk_messages(spark, data_dir)
-    events = decode_risk_events(messages, ("customer", "score"))
+    events = decode_risk_events(messages, ("customer", "score"), keep=MESSAGE_ID)
     years = customer_birth_years(change_messages(spark, data_dir))
-    return enrich(events, years, hot_keys=hot_customers(messages))
+    return enrich(events, years, hot_keys=hot_customers(messages), spread_by=MESSAGE_ID)
 
 
 def log_risk_birth_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Risk records found in log lines paired with birth years by email."""
-    lines = log_lines(spark, data_dir)
-    events = extract_log_risk(lines).select("customer", "score")
-    years = customer_birth_years(change_messages(spark, data_dir))
-    return enrich(events, years, hot_keys=hot_log_customers(lines))
+    """Risk records found in log lines paired with birth years by email.
 
+    The log text is read once; if one customer's records make a join partition
+    oversized, adaptive execution splits it.
+    """
+    events = extract_log_risk(log_lines(spark, data_dir), fields=("customer", "score"))
+    return enrich(events, customer_birth_years(change_messages(spark, data_dir)))

@@ -11,12 +11,12 @@ from pyspark.sql import types as T
 
 #: A risk event as published by the scoring service, e.g.
 #: {"customer":"a@b.example","score":-3.5,"riskDate":"2026-03-05T17:05:34.350Z"}.
-#: ``score`` is kept as text; ``riskDate`` keeps only the calendar date.
+#: ``score`` is kept as text, and so is ``riskDate`` until its date is cut out.
 RISK_EVENT = T.StructType(
     [
         T.StructField("customer", T.StringType()),
         T.StructField("score", T.StringType()),
-        T.StructField("riskDate", T.DateType()),
+        T.StructField("riskDate", T.StringType()),
     ]
 )
 
@@ -31,20 +31,14 @@ CHANGE_ENVELOPE = T.StructType(
         T.StructField("existType", T.StringType()),
         T.StructField("ch", T.StringType()),
         T.StructField("incr", T.BooleanType()),
-        T.StructField(
-            "zSetEntries",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("element", T.StringType()),
-                        T.StructField("score", T.StringType()),
-                    ]
-                )
-            ),
-        ),
+        # Entries stay text, so that a bad one doesn't spoil the others.
+        T.StructField("zSetEntries", T.ArrayType(T.StringType())),
     ]
 )
 
+#: One entry of a write.
+CHANGE_ENTRY = T.StructType([T.StructField("element", T.StringType())])
+
 #: The customer member stored in the sorted set (only the two fields the
 #: jobs use; other members such as step sessions parse to nulls).
 CUSTOMER = T.StructType(

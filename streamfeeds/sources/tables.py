@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -23,8 +21,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder, on any file system Spark can read."""
-    if "://" not in path:
-        return os.path.isdir(path)
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

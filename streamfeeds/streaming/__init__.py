@@ -1,6 +1,6 @@
 """Starting, sinking and restarting streaming queries."""
 
-from streamfeeds.streaming.runs import pinned_salt_plan, run_to_table, state_partitions
+from streamfeeds.streaming.runs import join_state, pinned_salt_plan, run_to_table
 from streamfeeds.streaming.sinks import (
     batch_writer,
     write_batches,
@@ -11,9 +11,9 @@ from streamfeeds.streaming.sinks import (
 
 __all__ = [
     "batch_writer",
+    "join_state",
     "pinned_salt_plan",
     "run_to_table",
-    "state_partitions",
     "write_batches",
     "write_console",
     "write_kafka",

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamfeeds.session import shared_dir
+from streamfeeds.session import ROCKSDB_STATE_STORE, shared_dir
 from streamfeeds.sources.tables import is_folder
 from streamfeeds.streaming.sinks import write_table
 
@@ -15,23 +15,29 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Start streaming queries inside this block with ``partitions`` state partitions.
-
-    A stateful query (such as a stream-stream join) fixes its number of state
-    partitions from ``spark.sql.shuffle.partitions`` when it first starts and
-    keeps it in its checkpoint. Each query copies the session settings when it
-    starts, so the session's own value is restored as the block ends.
+def join_state(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Start stream-stream joins inside this block with state in RocksDB.
+
+    A stateful query fixes its state store, and from
+    ``spark.sql.shuffle.partitions`` its number of state partitions, when it
+    first starts, and keeps them in its checkpoint. Each query copies the
+    session settings when it starts, so the session's own values are restored
+    as the block ends.
     """
-    if partitions is None:
-        yield
-        return
-    previous = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, str(partitions))
+    wanted = dict(ROCKSDB_STATE_STORE)
+    if partitions is not None:
+        wanted[SHUFFLE_PARTITIONS] = str(partitions)
+    previous = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_to_table(
@@ -39,19 +45,16 @@ def run_to_table(
     stream: DataFrame,
     name: str,
     folder: str | None = None,
-    partitions: int | None = None,
 ) -> DataFrame:
     """Process all input now available, append it to a table, return the table.
 
     The table and its checkpoint go in ``folder`` (by default a new folder
     under the session's shared checkpoint folder). Running again on the same
-    folder resumes from the checkpoint and appends only new input.
-    ``partitions`` sets the state partitions of a first start (see
-    ``state_partitions``); by default the session setting applies.
+    folder resumes from the checkpoint and appends only new input. Start joins
+    of streams inside ``join_state``.
     """
     base = folder or shared_dir(spark, name)
-    with state_partitions(spark, partitions):
-        query = write_table(stream, f"{base}/table", f"{base}/checkpoint", available_now=True)
+    query = write_table(stream, f"{base}/table", f"{base}/checkpoint", available_now=True)
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -62,28 +65,39 @@ def run_to_table(
 SALT_PLAN = "salt_plan"
 
 
+class SaltPlan(dict):
+    """Hot keys with their buckets; ``spread_by`` are the columns that deal their events."""
+
+    spread_by: tuple[str, ...] = ()
+
+
 def pinned_salt_plan(
     spark: SparkSession,
     checkpoint: str,
-    hot_keys: Sequence[str] | Mapping[str, int],
+    hot_keys: Sequence[str] | Mapping[str, int] | Callable[[], Mapping[str, int]],
     default_buckets: int = 16,
-) -> dict:
-    """The salt plan (hot key -> buckets) a checkpointed join must keep.
+    spread_by: Sequence[str] = (),
+) -> SaltPlan:
+    """The salt plan that a checkpointed join must keep.
 
     Join state keeps the bucket each row was stored under, so a restart that
     salted keys differently would miss matches between old and new rows. The
     plan given at the first start is written next to the offsets, in
     ``checkpoint/salt_plan``, and every later start reads it back and ignores
     the plan it was given. The plan is small (one row per hot key); a plain
-    list of keys gets ``default_buckets`` each.
+    list of keys gets ``default_buckets`` each, and a function is called only
+    at the first start.
     """
     path = f"{checkpoint.rstrip('/')}/{SALT_PLAN}"
-    if is_folder(spark, path):
-        return {row.key: row.buckets for row in spark.read.schema(_PLAN_SCHEMA).json(path).collect()}
-    plan = dict(hot_keys) if isinstance(hot_keys, Mapping) else {k: default_buckets for k in hot_keys}
-    rows = [(k, int(n)) for k, n in plan.items() if k is not None]
-    spark.createDataFrame(rows, _PLAN_SCHEMA).write.json(path)
-    return {k: n for k, n in rows}
-
-
-_PLAN_SCHEMA = "key string, buckets int"
+    if not is_folder(spark, path):
+        given = hot_keys() if callable(hot_keys) else hot_keys
+        buckets = dict(given) if isinstance(given, Mapping) else {k: default_buckets for k in given}
+        rows = [(k, int(n), list(spread_by)) for k, n in buckets.items() if k is not None]
+        spark.createDataFrame(rows, _PLAN_SCHEMA).write.json(path)
+    rows = spark.read.schema(_PLAN_SCHEMA).json(path).collect()
+    plan = SaltPlan({row.key: row.buckets for row in rows})
+    plan.spread_by = tuple(rows[0].spread_by or ()) if rows else ()
+    return plan
+
+
+_PLAN_SCHEMA = "key string, buckets int, spread_by array<string>"

@@ -22,24 +22,26 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 
 def write_console(
     stream: DataFrame,
+    view: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     num_rows: int = 20,
     truncate: bool = True,
     available_now: bool = False,
-    query_name: str | None = None,
+    on_batch: Callable[[int, int], None] | None = None,
 ) -> StreamingQuery:
-    """Print every micro-batch to the console (for watching a job, not for data).
+    """Print the first rows of every micro-batch (for watching a job, not for data).
 
-    ``num_rows`` is only how many rows each printed batch shows.
+    ``view`` makes what is shown from each batch. Only the ``num_rows`` rows
+    that are printed reach the driver. ``on_batch`` gets each batch's id and
+    its full number of input rows, counted on the executors.
     """
-    writer = (
-        stream.writeStream.outputMode("append")
-        .format("console")
-        .option("numRows", str(num_rows))
-        .option("truncate", str(truncate).lower())
-    )
-    if query_name:
-        writer = writer.queryName(query_name)
-    return _trigger(writer, available_now, None).start()
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch: {batch_id}")
+        view(batch).show(num_rows, truncate)
+        if on_batch:
+            on_batch(batch_id, batch.count())
+
+    return _trigger(stream.writeStream.foreachBatch(show), available_now, None).start()
 
 
 def write_kafka(

@@ -11,7 +11,8 @@ from streamfeeds.functions import (
     parse_json,
     text_before,
 )
-from streamfeeds.schemas import CHANGE_ENVELOPE, RISK_EVENT
+from streamfeeds.operators.risk import risk_record
+from streamfeeds.schemas import CHANGE_ENVELOPE
 
 
 def _one_col(spark, values, ddl="v string"):
@@ -69,7 +70,7 @@ def test_risk_event_parsing_keeps_values_as_declared(spark):
             None,
         ],
     )
-    got = [tuple(r) for r in df.select(parse_json("v", RISK_EVENT).alias("r")).select("r.*").collect()]
+    got = [tuple(r) for r in df.select(F.inline(risk_record(F.col("v")))).collect()]
     d = datetime.date(2026, 3, 5)
     assert got == [
         ("a@x", "7.5", d),

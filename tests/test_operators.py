@@ -216,8 +216,8 @@ def test_text_file_counts_with_a_cached_scan(spark, tmp_path):
     lines.unpersist()
 
 
-def test_hot_customers_from_message_keys_and_log_lines(spark):
-    from streamfeeds.plans.topics import hot_customers, hot_log_customers
+def test_hot_customers_from_message_keys(spark):
+    from streamfeeds.plans.topics import hot_customers
     from streamfeeds.schemas import TOPIC_MESSAGE
 
     # Made-up messages: half carry one key, the rest are spread or keyless.
@@ -227,10 +227,22 @@ def test_hot_customers_from_message_keys_and_log_lines(spark):
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert hot_customers(messages, min_share=0.1) == {"hot@x": max(2, -(-50 * partitions // 100))}
     assert hot_customers(messages, min_share=0.1, partitions=64) == {"hot@x": 32}
-
-    # Made-up log lines: the email after the marker names the customer.
-    lines = _lines(
-        spark,
-        ["INFO: Risk for customer: hot@x {}"] * 6 + ["INFO: Risk for customer: a@x {}", "WARN: other", "", "x"],
-    )
-    assert hot_log_customers(lines, min_share=0.5) == {"hot@x": max(2, -(-6 * partitions // 10))}
+    # By default a key is hot from two partitions' fair share on.
+    assert hot_customers(messages, partitions=3) == {}
+    assert hot_customers(messages, partitions=40) == {"hot@x": 20}
+
+
+def test_hot_events_that_look_alike_fill_all_buckets(spark):
+    from streamfeeds.operators.join import _bucket
+
+    # Made-up events: one customer, three different scores, many messages.
+    rows = [("hot@x", str(i % 3), i % 4, i) for i in range(4000)]
+    events = spark.createDataFrame(rows, "customer string, score string, partition int, offset bigint")
+    buckets = events.select(_bucket(events, "customer", {"hot@x": 40}, {}, ("partition", "offset")).alias("b"))
+    sizes = [r["count"] for r in buckets.groupBy("b").count().collect()]
+    assert len(sizes) == 40 and max(sizes) < 200
+    years = spark.createDataFrame([("hot@x", "1961"), ("hot@x", "1962")], "email string, birthYear string")
+    plain = enrich(events.drop("partition", "offset"), years)
+    salted = enrich(events, years, hot_keys={"hot@x": 40}, spread_by=("partition", "offset"))
+    assert salted.columns == plain.columns
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))

@@ -10,7 +10,7 @@ from streamfeeds.operators import customer_birth_years, decode_risk_events, enri
 from streamfeeds.plans.streams import customer_risk_stream
 from streamfeeds.schemas import TOPIC_MESSAGE
 from streamfeeds.sources import read_kafka, read_topic_table, stream_lines, stream_topic_table
-from streamfeeds.streaming import run_to_table, write_kafka
+from streamfeeds.streaming import join_state, run_to_table, write_kafka
 
 
 def _risk(customer, score):
@@ -213,19 +213,76 @@ def test_streams_read_table_folders_named_like_files(spark, tmp_path):
 
 
 def test_publish_restart_on_rocksdb_state(spark, tmp_path):
-    from streamfeeds.session import ROCKSDB_STATE_STORE
-
-    saved = {k: spark.conf.get(k, None) for k in ROCKSDB_STATE_STORE}
-    try:
-        for k, v in ROCKSDB_STATE_STORE.items():
-            spark.conf.set(k, v)
+    with join_state(spark):
         test_publish_survives_a_restart_without_loss_or_repeats(spark, tmp_path)
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+
+
+def test_publish_job_keeps_its_state_in_rocksdb(spark, data_root):
+    import glob
+
+    from streamfeeds.plans.streams import customer_risk_publish
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    customer_risk_publish(spark, f"{data_root}/sf0.001", partitions=2)
+    assert spark.conf.get(key, None) == before
+    jobs = glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/customer_risk_publish-*/checkpoint/offsets/0")
+    assert jobs and all("RocksDBStateStoreProvider" in open(path).read() for path in jobs)
+
+
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_every_spelling_of_a_path_streams_the_same_rows(spark, tmp_path, scheme):
+    from streamfeeds.streaming import pinned_salt_plan
+
+    _write_topic(spark, str(tmp_path / "risk"), [_risk("a@x", 1.5), _risk("b@x", 2)])
+    events = decode_risk_events(stream_topic_table(spark, f"{scheme}{tmp_path}/risk"))
+    assert run_to_table(spark, events, "spelling").count() == 2
+    for _ in range(2):
+        assert pinned_salt_plan(spark, f"{scheme}{tmp_path}/chk", {"a@x": 4}) == {"a@x": 4}
+
+
+class _Recorder:
+    """Stands in for Spark's reader or writer and keeps what it is told."""
+
+    def __init__(self):
+        self.told = {}
+
+    def __getattr__(self, name):
+        def tell(*args, **kwargs):
+            self.told.update({args[0]: args[1]} if name == "option" else {name: args or kwargs})
+            return self
+
+        return tell
+
+
+@pytest.mark.parametrize("streaming", [True, False])
+def test_topics_are_read_from_the_first_offset(streaming):
+    reader = _Recorder()
+    session = type("Session", (), {"readStream" if streaming else "read": reader})
+    read_kafka(session, "b1:9092", "risk-events", streaming=streaming, minPartitions="8")
+    assert reader.told == {
+        "format": ("kafka",),
+        "kafka.bootstrap.servers": "b1:9092",
+        "subscribe": "risk-events",
+        "startingOffsets": "earliest",
+        "minPartitions": "8",
+        "load": {},
+    }
+
+
+def test_topics_are_written_with_a_checkpoint():
+    writer = _Recorder()
+    messages = type("Messages", (), {"columns": ["key", "value"], "writeStream": writer})
+    write_kafka(messages, "b1:9092", "customer-risk", "/chk", available_now=True)
+    assert writer.told == {
+        "outputMode": ("append",),
+        "format": ("kafka",),
+        "kafka.bootstrap.servers": "b1:9092",
+        "topic": "customer-risk",
+        "checkpointLocation": "/chk",
+        "trigger": {"availableNow": True},
+        "start": {},
+    }
 
 
 def test_state_partitions_are_fixed_at_start_and_the_session_is_restored(spark, tmp_path):
@@ -236,7 +293,8 @@ def test_state_partitions_are_fixed_at_start_and_the_session_is_restored(spark,
     _write_topic(spark, change_dir, [_profile("a@x", "1961-04-17")])
     before = spark.conf.get("spark.sql.shuffle.partitions")
     stream = customer_risk_stream(stream_topic_table(spark, risk_dir), stream_topic_table(spark, change_dir))
-    out = run_to_table(spark, stream, "partitions", folder=str(tmp_path / "job"), partitions=3)
+    with join_state(spark, 3):
+        out = run_to_table(spark, stream, "partitions", folder=str(tmp_path / "job"))
     assert out.count() == 1
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     state = glob.glob(str(tmp_path / "job" / "checkpoint" / "state" / "0" / "*"))
