@@ -176,7 +176,8 @@ def _links(documents: DataFrame, clusters: DataFrame) -> DataFrame:
     placed = clusters.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     # Each block meets itself and every other block of its cluster once.
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    texts = documents.join(placed, "id").select("id", "text", "cluster", "block", others)
+    # The same join at every size: texts of all clusters are too many to broadcast.
+    texts = documents.join(placed.hint("merge"), "id").select("id", "text", "cluster", "block", others)
     pair = (F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
     met = texts.select("id", "text", "cluster", "block", *pair)
     return met.groupBy("cluster", "one", "two").applyInPandas(_compare, "a long, b long")
