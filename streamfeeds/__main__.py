@@ -19,7 +19,7 @@ import argparse
 import json
 
 from streamfeeds.operators import count_matches, customer_birth_years, decode_risk_events
-from streamfeeds.plans import lines, streams, topics
+from streamfeeds.plans import lines, streams, summaries, topics
 from streamfeeds.session import build_session
 from streamfeeds.sources import read_kafka, read_lines
 from streamfeeds.streaming import write_console
@@ -46,6 +46,11 @@ JOBS = {
     "log_stream_raw": streams.log_stream_raw,
     "customer_risk_publish": streams.customer_risk_publish,
     "console_micro_batches": streams.console_micro_batches,
+    "feed_quarantine": summaries.feed_quarantine,
+    "daily_risk_summary": summaries.daily_risk_summary,
+    "customer_step_activity": summaries.customer_step_activity,
+    "customer_current_risk": summaries.customer_current_risk,
+    "risk_by_birth_year": summaries.risk_by_birth_year,
 }
 
 

@@ -5,17 +5,19 @@ inside the JVM (whole-stage code generation where Spark supports it) and works
 the same on batch and streaming DataFrames.
 """
 
-from streamfeeds.functions.encoding import as_text, decode_base64_text, first_element
-from streamfeeds.functions.json import json_object, leading_date, parse_json, plain_number, whole_object
+from streamfeeds.functions.encoding import as_text, decode_base64, decode_base64_text, first_element
+from streamfeeds.functions.json import json_object, json_variant, leading_date, parse_json, plain_number, whole_object
 from streamfeeds.functions.text import contains, json_fragment, text_before
 
 __all__ = [
     "as_text",
     "contains",
+    "decode_base64",
     "decode_base64_text",
     "first_element",
     "json_fragment",
     "json_object",
+    "json_variant",
     "leading_date",
     "parse_json",
     "plain_number",

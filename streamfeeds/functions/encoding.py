@@ -18,8 +18,8 @@ def as_text(col: ColumnOrName) -> Column:
     return to_col(col).cast("string")
 
 
-def decode_base64_text(col: ColumnOrName) -> Column:
-    """Decode standard padded base64 and read the bytes as UTF-8 text.
+def decode_base64(col: ColumnOrName) -> Column:
+    """Decode standard padded base64 to bytes.
 
     Null for null input and for text that is not valid padded base64 (such
     as ``a`` or ``aG!k=``), so one bad member never stops a job. Spark's own
@@ -28,7 +28,12 @@ def decode_base64_text(col: ColumnOrName) -> Column:
     """
     c = to_col(col)
     valid = c.rlike(_PADDED_BASE64) & (F.length(c) % 4 == 0)
-    return F.when(valid, F.try_to_binary(c, F.lit("base64"))).cast("string")
+    return F.when(valid, F.try_to_binary(c, F.lit("base64")))
+
+
+def decode_base64_text(col: ColumnOrName) -> Column:
+    """Decode standard padded base64 and read the bytes as UTF-8 text."""
+    return decode_base64(col).cast("string")
 
 
 def first_element(entries: ColumnOrName) -> Column:

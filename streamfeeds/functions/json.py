@@ -31,6 +31,15 @@ def whole_object(col: ColumnOrName) -> Column:
     return F.when(F.rtrim(c, F.lit(" \t\r\n")).endswith("}"), c)
 
 
+def json_variant(col: ColumnOrName) -> Column:
+    """The one complete JSON object that valid UTF-8 text holds, as a variant; else null."""
+    c = to_col(col)
+    # In brackets, anything after the object makes the whole text invalid.
+    listed = F.when(F.is_valid_utf8(c), F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))))
+    only = F.schema_of_variant(listed).startswith("ARRAY<OBJECT<") & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(only, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def plain_number(value: ColumnOrName, text: ColumnOrName, field: str) -> Column:
     """``value``, the ``field`` that was read from ``text``, without an exponent.
 

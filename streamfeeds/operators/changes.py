@@ -20,7 +20,9 @@ from streamfeeds.schemas import CHANGE_ENVELOPE, CUSTOMER
 _ENVELOPE_FIELDS = ("key", "value", "expiredType", "expiredValue", "existType", "ch", "incr")
 
 
-def _envelopes(messages: DataFrame, col: str, fields: Sequence[str] | None = None) -> DataFrame:
+def _envelopes(
+    messages: DataFrame, col: str, fields: Sequence[str] | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Envelope fields as top-level columns, each message parsed once.
 
     Only ``fields`` are converted (all declared fields by default). The parsed
@@ -28,7 +30,7 @@ def _envelopes(messages: DataFrame, col: str, fields: Sequence[str] | None = Non
     on the result stay above the parse instead of repeating it.
     """
     schema = CHANGE_ENVELOPE if fields is None else T.StructType([CHANGE_ENVELOPE[f] for f in fields])
-    return messages.select(F.inline(F.array(parse_json(whole_object(as_text(col)), schema))))
+    return messages.select(*keep, F.inline(F.array(parse_json(whole_object(as_text(col)), schema))))
 
 
 def _first_member(col: str = "zSetEntries") -> Column:
@@ -69,8 +71,9 @@ def customer_records(messages: DataFrame, col: str = "value") -> DataFrame:
     return members.select(F.inline(F.array(parse_json(whole_object(_first_member()), CUSTOMER))))
 
 
-def customer_birth_years(messages: DataFrame, col: str = "value") -> DataFrame:
-    """``email`` and ``birthYear`` for each customer write with both fields.
+def customer_birth_years(messages: DataFrame, col: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+    """``email`` and ``birthYear`` for each customer write with both fields,
+    after the message's columns in ``keep``.
 
     ``birthYear`` is the text of ``birthDay`` before its first ``-`` (all of it
     when there is none); empty strings pass and no date check is made.
@@ -78,8 +81,8 @@ def customer_birth_years(messages: DataFrame, col: str = "value") -> DataFrame:
     The member is flattened with ``inline`` like the envelope, so the
     not-null filter sits above the parse and cannot repeat it.
     """
-    members = _envelopes(messages, col, ("zSetEntries",))
-    records = members.select(F.inline(F.array(parse_json(whole_object(_first_member()), CUSTOMER))))
+    members = _envelopes(messages, col, ("zSetEntries",), keep)
+    records = members.select(*keep, F.inline(F.array(parse_json(whole_object(_first_member()), CUSTOMER))))
     return records.where(F.col("birthDay").isNotNull() & F.col("email").isNotNull()).select(
-        "email", text_before("birthDay", "-").alias("birthYear")
+        *keep, "email", text_before("birthDay", "-").alias("birthYear")
     )
