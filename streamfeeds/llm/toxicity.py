@@ -73,10 +73,10 @@ class Compressor:
     """The compressed length of short windows with a dictionary."""
 
     def __init__(self, dictionary: bytes):
+        bare = {"write_checksum": False, "write_content_size": False, "write_dict_id": False}
         settings = zstandard.ZstdCompressionParameters.from_level(
-            12, source_size=100, dict_size=len(dictionary), min_match=4,
-            write_checksum=False, write_content_size=False, write_dict_id=False,
-        )
+            12, source_size=100, dict_size=len(dictionary), min_match=4, **bare
+        )
         content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compress = zstandard.ZstdCompressor(compression_params=settings, dict_data=content).compress
 
