@@ -16,7 +16,6 @@ import os
 import re
 from array import array
 from dataclasses import dataclass
-from functools import lru_cache
 from math import inf
 
 import ahocorasick
@@ -139,11 +138,6 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, words))
 
 
-@lru_cache(maxsize=2)
-def _encoder(vocabulary: Vocabulary) -> Encoder:
-    return Encoder(vocabulary)
-
-
 def encode(frame: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``piece_ids`` of every row.
 
@@ -152,7 +146,7 @@ def encode(frame: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text:
     """
 
     def start():
-        encoder = _encoder(shared.value)
+        encoder = Encoder(shared.value)  # what it remembers goes with the task
 
         def function(texts: pa.Array) -> list[pa.Array]:
             found = [encoder.encode(x) for x in texts.to_pylist() if x is not None]

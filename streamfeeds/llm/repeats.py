@@ -23,6 +23,7 @@ a group; arrays are packed with zstandard.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import json
 from collections.abc import Iterator
 
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 
 from streamfeeds.llm.shingles import mix
 from streamfeeds.llm.storage import stored
-from streamfeeds.llm.tasks import slices, text_bytes
+from streamfeeds.llm.tasks import SLICE_BYTES, slices, text_bytes
 
 STRING = 50
 TOKEN = 16
@@ -62,8 +63,20 @@ def unpack(data: bytes, kind: type) -> np.ndarray:
 def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Leading token, start, and number of strings of each passage of the texts in ``data``.
 
-    The strings of a passage start at its first bytes, one after another.
+    The strings of a passage start at its first bytes, one after another. Texts
+    are looked at a megabyte or so at a time, since every byte needs many more.
     """
+    cuts = np.searchsorted(offsets, np.arange(0, len(data), SLICE_BYTES), "right") - 1
+    found = []
+    for a, b in itertools.pairwise([*np.unique(cuts).tolist(), len(offsets) - 1]):
+        tokens, starts, counts = _text_passages(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+        found.append((tokens, starts + offsets[a], counts))
+    if not found:
+        return _text_passages(data, offsets)
+    return tuple(np.concatenate(columns) for columns in zip(*found, strict=True))
+
+
+def _text_passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if len(data) < STRING:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     hashes, base, size = _RANDOM[data], _BASE, 1
@@ -121,7 +134,7 @@ def _dealt(documents: DataFrame, groups: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in slices(batch.column(1)):
+            for a, b in slices(batch.column(1), GROUP_BYTES):
                 ids, texts, notes = (column.slice(a, b - a) for column in batch.columns)
                 ids = ids.to_numpy()
                 of = (mix(ids.astype(np.uint64)) % np.uint64(groups)).astype(np.int64)
@@ -169,7 +182,7 @@ def _repeated_tokens(documents: DataFrame, groups: int, cuts: np.ndarray) -> Dat
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for a, b in slices(batch.column(1)):
+            for a, b in slices(batch.column(1), GROUP_BYTES):
                 ids = batch.column(0).slice(a, b - a).to_numpy()
                 data, offsets = text_bytes(batch.column(1).slice(a, b - a))
                 tokens, starts, _ = passages(data, offsets)

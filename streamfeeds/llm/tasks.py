@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 #: Texts are handed to a function in slices of about this many bytes, so its
 #: temporary arrays stay small whatever the Arrow batch size. One longer text
 #: is a slice of its own.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
