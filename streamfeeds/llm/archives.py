@@ -51,7 +51,8 @@ def with_originals(pages: DataFrame) -> DataFrame:
     row repeated with the original's page_id is an original, too.
     """
     html = F.coalesce("html", F.lit(""))
-    hashed = pages.select("page_id", "url", html.alias("html"), F.sha1(html).alias("digest"), F.octet_length(html).cast("long").alias("size"))
+    size = F.octet_length(html).cast("long")
+    hashed = pages.select("page_id", "url", html.alias("html"), F.sha1(html).alias("digest"), size.alias("size"))
     # Only the digests are grouped, and only those of several pages are joined.
     shared = (
         hashed.where(F.col("size") >= LEAST_SHARED_BYTES)

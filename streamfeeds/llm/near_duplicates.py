@@ -184,7 +184,7 @@ def _links(documents: DataFrame, clusters: DataFrame) -> DataFrame:
 
 
 def _compare(key: tuple, texts: pd.DataFrame) -> pd.DataFrame:
-    texts = texts.drop_duplicates("id")
+    texts = texts.drop_duplicates(["id", "text"])
     sets = list(shingle_sets(pa.array(texts["text"], pa.string())))
     links = spanning_links(sets, texts["block"].to_numpy() if key[1] != key[2] else None)
     ids = texts["id"].to_numpy()

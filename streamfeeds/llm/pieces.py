@@ -207,7 +207,8 @@ def _spell(lists: pa.Array, pieces: pa.Array) -> pa.Array:
 def round_trip(documents: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``piece_ids``, their number ``n_pieces``, and whether they decode to the ``exact`` text."""
     # A digest goes along instead of the text, to compare with the decoded text.
-    rows = documents.select(F.struct(F.col(key).alias("key"), F.sha1(text).alias("digest")).alias("row"), F.col(text).alias("text"))
+    kept = F.struct(F.col(key).alias("key"), F.sha1(text).alias("digest"))
+    rows = documents.select(kept.alias("row"), F.col(text).alias("text"))
     decoded = decode(encode(rows, vocabulary, key="row"), vocabulary, key="row")
     return decoded.select(
         F.col("row.key").alias(key),

@@ -250,7 +250,8 @@ def covered(ids: np.ndarray, counts: np.ndarray, data: np.ndarray) -> np.ndarray
     # Passages that are equal throughout are sorted once, under their smallest id.
     spelt = data.tobytes()
     first: dict[bytes, int] = {}
-    same = np.array([first.setdefault(spelt[a : a + n], len(first)) for a, n in zip(starts.tolist(), sizes.tolist(), strict=True)])
+    each = zip(starts.tolist(), sizes.tolist(), strict=True)
+    same = np.array([first.setdefault(spelt[a : a + n], len(first)) for a, n in each])
     lowest = np.full(len(first), np.iinfo(np.int64).max)
     np.minimum.at(lowest, same, ids)
     one = np.unique(same, return_index=True)[1]
