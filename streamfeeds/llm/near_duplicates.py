@@ -3,9 +3,9 @@
 Every text gets a HyperMinHash sketch: its shingles' hashes are dealt to
 ``REGISTERS`` buckets, and of the smallest hash in each bucket only the number
 of leading zeros and the next ``MANTISSA_BITS`` bits are kept. Texts that agree
-in a whole band of registers may be near-duplicates. Each is held against the
-first text with that band, and those whose sketches are at all alike are put in
-one cluster.
+in a whole band of registers may be near-duplicates. All texts with that band
+are held against each other, and those whose sketches are at all alike are put
+in one cluster.
 
 Clusters are compared block by block. Within a pair of blocks, sketches say
 which texts are worth comparing, with the agreements that short registers have
@@ -18,6 +18,7 @@ Texts with equal shingle sets are one from the start.
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -39,7 +40,7 @@ REGISTERS_PER_BAND = 4
 PERCENT = 75
 #: How far below the threshold an estimate may lie, in standard deviations.
 ESTIMATE_WIDTH = 4.0
-#: The same for outlines, and wider: a cluster may hold texts linked by others only.
+#: The same for outlines, and wider: they have half the registers, and are only a first look.
 OUTLINE_WIDTH = 6.0
 BLOCK = 1_024
 
@@ -135,7 +136,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     signed = stored(_signatures(documents, "id", "text"), "signatures")
     known = signed.where("id IS NOT NULL AND digest IS NOT NULL")
     same = known.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    ones = known.join(same, ["digest", "id"], "left_semi")
+    ones = known.join(same, ["digest", "id"], "left_semi").dropDuplicates(["digest", "id"])
     links = _links(documents, _clusters(ones))
     joined = connected(links)
     # What a digest's rows belong to, where that isn't just the row itself.
@@ -151,22 +152,61 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
 
 def _clusters(ones: DataFrame) -> DataFrame:
-    """``id`` and ``cluster`` of all texts that share a band with another."""
-    rows = ones.select("id", F.posexplode("bands").alias("band", "value")).where("value <> 0")
-    rows = rows.select("id", F.xxhash64("band", "value").alias("band"))
-    hubs = rows.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub <> last")
-    shared = rows.join(hubs.select("band", "hub"), "band").where("id <> hub").select("id", "hub").distinct()
-    ours = ones.select("id", F.col("outline").alias("ours"))
-    theirs = ones.select(F.col("id").alias("hub"), F.col("outline").alias("theirs"))
-
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            one, two = (np.frombuffer(b"".join(batch[x].to_pylist()), np.uint8) for x in ("ours", "theirs"))
-            chosen = alike(one.reshape(len(batch), -1), two.reshape(len(batch), -1)) if len(batch) else np.zeros(0, bool)
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["hub"]], ["a", "b"]).filter(pa.array(chosen))
-
-    pairs = shared.join(ours, "id").join(theirs, "hub").select("id", "hub", "ours", "theirs")
-    return connected(pairs.mapInArrow(near, "a long, b long")).toDF("id", "cluster")
+    """``id`` and ``cluster`` of all texts that are alike to another with the same band."""
+    # One key can have several texts, so a text goes by its digest.
+    ones = ones.withColumn("text", F.xxhash64("digest"))
+    rows = ones.select("text", F.posexplode("bands").alias("band", "value")).where("value <> 0")
+    rows = rows.select("text", F.xxhash64("band", "value").alias("band"))
+    sizes = rows.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1")
+    sizes = sizes.select("band", F.ceil(F.col("texts") / BLOCK).cast("int").alias("blocks"))
+    placed = rows.join(sizes, "band").withColumn("block", F.pmod(F.xxhash64("text"), F.col("blocks")).cast("int"))
+    # As with clusters, each block meets itself and every other block of its band once.
+    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    texts = placed.join(ones.select("text", "id", "outline"), "text").select("id", "outline", "band", "block", others)
+    met = F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("met")
+    dealt = texts.select(met, "block", "id", "outline").repartition("met").sortWithinPartitions("met")
+    return connected(dealt.mapInArrow(_alike_in_bands, "a long, b long")).toDF("id", "cluster")
+
+
+def _alike_in_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the texts of each ``met``, whose rows follow one another."""
+    held = [np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros((0, REGISTERS // 2), np.uint8)]
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None:
+            outlines = np.frombuffer(b"".join(batch["outline"].to_pylist()), np.uint8).reshape(-1, REGISTERS // 2)
+            new = [*(batch[x].to_numpy() for x in ("met", "block", "id")), outlines]
+            held = [np.concatenate(both) for both in zip(held, new, strict=True)]
+        met, blocks, ids, outlines = held
+        ends = (np.flatnonzero(met[1:] != met[:-1]) + 1).tolist()
+        if batch is None:
+            ends.append(len(met))
+        links, start = [], 0
+        for end in ends:
+            links += [(start + i, start + j) for i, j in alike_links(outlines[start:end], blocks[start:end])]
+            start = end
+        one, two = ids[np.array(links, np.int64).reshape(-1, 2).T]
+        yield pa.RecordBatch.from_arrays([pa.array(one), pa.array(two)], ["a", "b"])
+        held = [column[start:] for column in held]  # the last ones may go on in the next batch
+
+
+def alike_links(outlines: np.ndarray, blocks: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of alike outlines that connect all outlines which alike pairs connect.
+
+    If there are two blocks, only pairs of both are compared.
+    """
+    group, links = np.arange(len(outlines)), []
+    two_blocks = (blocks != blocks[:1]).any()
+    for i in range(len(outlines) - 1):
+        apart = group[i + 1 :] != group[i]
+        if two_blocks:
+            apart &= blocks[i + 1 :] != blocks[i]
+        others = np.flatnonzero(apart) + i + 1
+        others = others[alike(outlines[i], outlines[others])]
+        if len(others):
+            joined, first = np.unique(group[others], return_index=True)
+            links += [(i, j) for j in others[first].tolist()]
+            group[np.isin(group, joined)] = group[i]
+    return links
 
 
 def _links(documents: DataFrame, clusters: DataFrame) -> DataFrame:

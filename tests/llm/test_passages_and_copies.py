@@ -85,6 +85,18 @@ def test_near_duplicates_equal_brute_force(spark, documents, monkeypatch, block)
     assert all(r.kept == (r.doc_id is None or r.doc_id == r.component_id) for r in found)
 
 
+def test_near_duplicates_among_widely_shared_passages(spark, documents):
+    """Two similar texts share every band of their sketches with an earlier text unlike both."""
+    pool = [" ".join(f"w{random.Random(i * 100 + j).randrange(10**6)}" for j in range(100)) for i in range(40)]
+    unlike = [random.Random(seed).sample(pool, 12) for seed in (5261, 1251, 3176, 3399, 5539, 103, 190, 1041, 6122)]
+    one = random.Random(100196).sample(pool, 12)
+    other = [*one[:-1], next(passage for passage in pool if passage not in one)]
+    rows = [(i, " ".join(chosen)) for i, chosen in enumerate([*unlike, one, other])]
+    want = _components(rows)
+    assert want == {**{i: i for i in range(10)}, 10: 9}
+    assert {r.doc_id: r.component_id for r in near_duplicates(documents(rows)).collect()} == want
+
+
 def test_no_documents(spark, documents):
     assert near_duplicates(documents([])).count() == 0
     assert remove_repeats(documents([])).count() == 0
