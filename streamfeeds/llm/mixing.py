@@ -3,9 +3,10 @@
 No text belongs to one domain alone. A naive Bayes classifier, learned from a
 table of labelled texts, gives each text a probability for every domain. The
 rates are then fitted so that the expected words of each domain, summed over
-all texts, match the targets in the least-squares sense. Each step of the
-projected gradient is one aggregation over the corpus that returns one number
-for each domain; rates below zero are set to zero.
+all texts, match the targets. Each step is a Newton step: one aggregation over
+the corpus returns each domain's words and how they answer to the pull on every
+domain, and a linear system gives the new pulls, one number for each domain. A
+text's rate follows from the pulls and is cut at zero.
 
 Everything is a DataFrame expression; texts never leave the JVM.
 """
