@@ -29,8 +29,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, and of each repeated row."""
-    copies = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    # By text, too: another text with the same doc_id may be the only one of its kind.
+    copies = near_duplicates.near_duplicates(docs, with_md5=True).where("NOT kept").select("doc_id", "text_md5").distinct()
+    left = docs.withColumn("text_md5", F.md5("text")).join(copies, ["doc_id", "text_md5"], "left_anti")
+    return left.dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

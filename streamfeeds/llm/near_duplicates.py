@@ -124,16 +124,21 @@ def _signatures(documents: DataFrame, key: str, text: str) -> DataFrame:
     return map_texts(documents, key, text, fields, start)
 
 
-def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(
+    documents: DataFrame, key: str = "doc_id", text: str = "text", with_md5: bool = False
+) -> DataFrame:
     """``key``, ``n_shingles``, ``component_id`` and ``kept`` of every row.
 
     component_id is the smallest key that links lead to, and the row that has
     it is kept. A text without words is linked with nothing. Rows with a null
     key are kept and linked with nothing, too. ``key`` is an integer; rows
-    repeated with one key have one component.
+    repeated with one key have one component, unless one of them equals a text
+    with a smaller key. ``with_md5`` adds text_md5, which tells such rows apart.
     """
     documents = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    signed = stored(_signatures(documents, "id", "text"), "signatures")
+    md5 = [F.md5("text").alias("text_md5")] if with_md5 else []
+    signatures = _signatures(documents.select(F.struct("id", *md5).alias("row"), "text"), "row", "text")
+    signed = stored(signatures.select("row.*", "n_shingles", "digest", "bands", "outline"), "signatures")
     known = signed.where("id IS NOT NULL AND digest IS NOT NULL")
     same = known.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     ones = known.join(same, ["digest", "id"], "left_semi").dropDuplicates(["digest", "id"])
@@ -148,7 +153,8 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     found = signed.join(belongs, "digest", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     kept = F.coalesce(F.col("id") == component, F.lit(True))
-    return found.select(F.col("id").alias(key), "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    columns = [F.col("id").alias(key), "n_shingles", component.alias("component_id"), kept.alias("kept")]
+    return found.select(*columns, *(["text_md5"] if with_md5 else []))
 
 
 def _clusters(ones: DataFrame) -> DataFrame:

@@ -15,6 +15,12 @@ def test_stages_hand_on_documents(spark, data_root, tmp_path):
     assert encoded.count() == before == encoded.where("exact AND n_pieces = size(piece_ids)").count()
 
 
+def test_a_copy_takes_no_other_text_of_its_id_along(spark, documents):
+    rows = [(1, "the same words in both of these"), (5, "the same words in both of these"), (5, "nothing else is like this text")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(rows), "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [rows[0], rows[2]]
+
+
 def test_no_documents(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     none = spark.read.parquet(f"{data_dir}/documents.parquet").limit(0)
