@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamfeeds.llm import archives, languages, line_quality, mixing, near_duplicates, pieces, repeats, rules, toxicity, vectors
+from streamfeeds.llm import archives, languages, line_quality, mixing, near_duplicates, packing, pieces
+from streamfeeds.llm import repeats, rules, toxicity, vectors, whitening
 from streamfeeds.llm.samples import held_out
 from streamfeeds.llm.storage import stored
 from streamfeeds.session import shared_dir
@@ -104,3 +105,18 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, and whether they decode to its exact text."""
     documents = read_table(spark, data_dir, "documents", "doc_id", "text")
     return pieces.round_trip(documents, pieces.load_vocabulary())
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document lies in training sequences of 2,048 tokens."""
+    documents = read_table(spark, data_dir, "documents", "doc_id", "text")
+    pieces = packing.pack(documents, packing.load_tokenizer())
+    length = (F.octet_length("ids") / 4).cast("long").alias("length")
+    return pieces.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four widest directions of all embeddings, each of variance 1."""
+    embeddings = read_table(spark, data_dir, "embeddings", "vec_id", "embedding")
+    found = whitening.whiten(embeddings, components=4)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
