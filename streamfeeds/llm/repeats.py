@@ -12,6 +12,8 @@ one passage of text.
 2. Passages under the remaining tokens go to buckets, cut at sampled splitters
    of the tokens' order. A splitter never parts strings of one token, so no
    equal strings lie across a boundary.
+   Of equal passages in one group of documents only those with the smallest
+   id go there; the others have to be dropped anyway.
 3. A bucket sorts the suffixes of its passages by multikey quicksort, eight
    bytes at a time, and gives every string the smallest id that has it.
 4. Each document gets back the strings that it has to drop.
@@ -230,6 +232,13 @@ def _passages(key: tuple, parts: pd.DataFrame, repeated: pd.DataFrame, cuts: np.
         here = known[np.minimum(np.searchsorted(known, tokens), len(known) - 1)] == tokens
         tokens, starts, counts = tokens[here], starts[here], counts[here]
         owner = np.searchsorted(offsets, starts, "right") - 1
+        # The group itself settles passages that a smaller id in it has, too.
+        same = _spelt(data, starts, counts + STRING - 1)
+        settled = _lowest(same, ids[owner])[same] < ids[owner]
+        if settled.any():
+            begins = pack(starts[settled])
+            rows.append((-1 - key[0], key[0], b"", begins, pack(counts[settled].astype(np.uint8)), b""))
+            tokens, starts, counts, owner = (x[~settled] for x in (tokens, starts, counts, owner))
         for bucket, some in _split(tokens, cuts):
             text = data[_ranges(starts[some], counts[some] + STRING - 1)]
             packed = zstandard.ZstdCompressor(level=3).compress(text.tobytes())
@@ -237,6 +246,20 @@ def _passages(key: tuple, parts: pd.DataFrame, repeated: pd.DataFrame, cuts: np.
     return pd.DataFrame(rows, columns=["bucket", "group", "ids", "starts", "counts", "text"])
 
 
+def _spelt(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Numbers that are equal for equal passages, counted from 0."""
+    text, first = data.tobytes(), {}
+    each = zip(starts.tolist(), sizes.tolist(), strict=True)
+    return np.fromiter((first.setdefault(text[a : a + n], len(first)) for a, n in each), np.int64, len(starts))
+
+
+def _lowest(same: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The smallest id of each different passage."""
+    lowest = np.full(same.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(lowest, same, ids)
+    return lowest
+
+
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """All numbers of the ranges, one range after another."""
     before = np.cumsum(sizes) - sizes
@@ -248,12 +271,8 @@ def covered(ids: np.ndarray, counts: np.ndarray, data: np.ndarray) -> np.ndarray
     sizes = counts + STRING - 1
     starts = np.cumsum(sizes) - sizes
     # Passages that are equal throughout are sorted once, under their smallest id.
-    spelt = data.tobytes()
-    first: dict[bytes, int] = {}
-    each = zip(starts.tolist(), sizes.tolist(), strict=True)
-    same = np.array([first.setdefault(spelt[a : a + n], len(first)) for a, n in each])
-    lowest = np.full(len(first), np.iinfo(np.int64).max)
-    np.minimum.at(lowest, same, ids)
+    same = _spelt(data, starts, sizes)
+    lowest = _lowest(same, ids)
     one = np.unique(same, return_index=True)[1]
     strings = _ranges(starts[one], counts[one])
     order, new = group_strings(data, strings)
@@ -267,6 +286,9 @@ def covered(ids: np.ndarray, counts: np.ndarray, data: np.ndarray) -> np.ndarray
 
 def _drops(parts: pd.DataFrame) -> pd.DataFrame:
     """For each group, where strings start that have to go, as stretches of starts."""
+    if parts["bucket"][0] < 0:  # settled by the group itself
+        counts = [unpack(x, np.uint8).astype(np.int64) - 1 for x in parts["counts"]]
+        return pd.DataFrame({"group": parts["group"], "starts": parts["starts"], "more": list(map(pack, counts))})
     ids = [unpack(x, np.int64) for x in parts["ids"]]
     counts = [unpack(x, np.uint8).astype(np.int64) for x in parts["counts"]]
     text = b"".join(zstandard.ZstdDecompressor().decompress(x) for x in parts["text"])

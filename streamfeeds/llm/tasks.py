@@ -48,15 +48,18 @@ def map_texts(
     text: str,
     fields: Sequence[StructField],
     start: Callable[[], Callable[[pa.Array], Sequence[pa.Array]]],
+    with_text: bool = False,
 ) -> DataFrame:
     """``key`` of every row with the columns that a function makes of ``text``.
 
     ``start`` runs once per task and returns that function, which gets a slice
     of the texts and returns one array per field. ``key`` may have any type,
-    such as a struct of a whole row; other columns of ``frame`` are left out.
+    such as a struct of several columns; other columns of ``frame`` are left
+    out. ``with_text`` puts ``text`` after the key, so that it needn't be in it.
     """
     picked = frame.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    schema = StructType([StructField("key", picked.schema["key"].dataType), *fields])
+    kept = picked.schema.fields[: 2 if with_text else 1]
+    schema = StructType([*kept, *fields])
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,6 +67,6 @@ def map_texts(
         for batch in batches:
             for a, b in slices(batch.column(1)):
                 part = batch.slice(a, b - a)
-                yield pa.RecordBatch.from_arrays([part.column(0), *function(part.column(1))], names)
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], *function(part.column(1))], names)
 
-    return picked.mapInArrow(run, schema).withColumnRenamed("key", key)
+    return picked.mapInArrow(run, schema).withColumnsRenamed({"key": key, **({"text": text} if with_text else {})})

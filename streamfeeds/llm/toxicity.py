@@ -114,11 +114,14 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", per_class
     return ToxicityModel(*dictionaries, tuple(beta))
 
 
-def score(documents: DataFrame, model: ToxicityModel | None, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score(
+    documents: DataFrame, model: ToxicityModel | None, key: str = "doc_id", text: str = "text", with_text: bool = False
+) -> DataFrame:
     """``key`` and ``score`` (0 to 1, higher is more toxic) of every row, from its whole text.
 
     Null and empty texts get the score of a text without windows; without a
-    model every score is 0. Repeated rows are scored each.
+    model every score is 0. Repeated rows are scored each. ``with_text`` adds
+    the text itself.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -135,4 +138,4 @@ def score(documents: DataFrame, model: ToxicityModel | None, key: str = "doc_id"
 
         return function
 
-    return map_texts(documents, key, text, [StructField("score", DoubleType())], start)
+    return map_texts(documents, key, text, [StructField("score", DoubleType())], start, with_text)
