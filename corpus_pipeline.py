@@ -16,6 +16,10 @@ from streamfeeds.session import shared_dir
 from streamfeeds.sources import read_table
 
 
+#: Times as JSON, to the microsecond.
+_EXACT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def _rows(docs: DataFrame) -> DataFrame:
     """Whole rows as one column beside their text, to get them back unchanged."""
     return docs.select(F.struct(*docs.columns).alias("row"), "text")
@@ -24,24 +28,27 @@ def _rows(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely ordinary than toxic."""
     model = toxicity.fit(docs, read_table(spark, sf_dir, "labels", "doc_id", "toxic"))
-    return toxicity.score(_rows(docs), model, key="row").where("score < 0.5").select("row.*")
+    others = F.struct(*[name for name in docs.columns if name != "text"]).alias("row")
+    scored = toxicity.score(docs.select(others, "text"), model, key="row", with_text=True)
+    return scored.where("score < 0.5").select("text", "row.*").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, and of each repeated row."""
     # By text, too: another text with the same doc_id may be the only one of its kind.
-    copies = near_duplicates.near_duplicates(docs, with_md5=True).where("NOT kept").select("doc_id", "text_md5").distinct()
-    left = docs.withColumn("text_md5", F.md5("text")).join(copies, ["doc_id", "text_md5"], "left_anti")
-    return left.dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    copies = near_duplicates.near_duplicates(docs, with_md5=True).where("NOT kept")
+    copies = copies.select(F.col("doc_id").alias("copy_id"), F.col("text_md5").alias("copy_md5")).distinct()
+    is_copy = (docs["doc_id"] == copies["copy_id"]) & (F.md5(docs["text"]) == copies["copy_md5"])
+    return docs.join(copies, is_copy, "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages of 50 bytes or more that earlier ones have."""
     others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    noted = docs.select("doc_id", "text", F.to_json(F.struct(F.lit(0).alias("_"), *others)).alias("note"))
+    noted = docs.select("doc_id", "text", F.to_json(F.struct(F.lit(0).alias("_"), *others), _EXACT).alias("note"))
     kept = repeats.remove_repeats(noted, note="note")
     schema = docs.select(*others).schema
-    row = kept.select("doc_id", "text", F.from_json("note", schema).alias("row")).select("doc_id", "text", "row.*")
+    row = kept.select("doc_id", "text", F.from_json("note", schema, _EXACT).alias("row")).select("doc_id", "text", "row.*")
     if "n_chars" in others:
         row = row.withColumn("n_chars", F.length("text").cast(schema["n_chars"].dataType))
     return row.select(docs.columns)
