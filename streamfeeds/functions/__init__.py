@@ -6,7 +6,15 @@ the same on batch and streaming DataFrames.
 """
 
 from streamfeeds.functions.encoding import as_text, decode_base64, decode_base64_text, first_element
-from streamfeeds.functions.json import json_object, json_variant, leading_date, parse_json, plain_number, whole_object
+from streamfeeds.functions.json import (
+    is_json_object,
+    json_object,
+    leading_date,
+    parse_json,
+    parse_whole_json,
+    plain_number,
+    typed_field,
+)
 from streamfeeds.functions.text import contains, json_fragment, text_before
 
 __all__ = [
@@ -16,11 +24,12 @@ __all__ = [
     "decode_base64_text",
     "first_element",
     "json_fragment",
+    "is_json_object",
     "json_object",
-    "json_variant",
     "leading_date",
     "parse_json",
+    "parse_whole_json",
     "plain_number",
     "text_before",
-    "whole_object",
+    "typed_field",
 ]

@@ -20,39 +20,69 @@ def parse_json(col: ColumnOrName, schema: T.StructType) -> Column:
     complete JSON object gives a struct of nulls instead of failing the job,
     a field that cannot be converted is null on its own, and JSON numbers read
     into a string field keep their value (``7.50`` becomes ``7.5``, ``7``
-    stays ``7``). Text after the object is ignored; see ``whole_object``.
+    stays ``7``). Text after the object is ignored; see
+    ``parse_whole_json``.
     """
     return F.from_json(to_col(col), schema, STRICT)
 
 
-def whole_object(col: ColumnOrName) -> Column:
-    """JSON text if it ends with its object, else null."""
+def parse_whole_json(col: ColumnOrName, schema: T.StructType) -> Column:
+    """An array with the one record that JSON text holds, for ``transform`` or ``inline``.
+
+    Like ``parse_json``, but text after the object makes the record null, too.
+    The text is read as the first element of a list that ends with a hash of
+    it, so text that closes the list or adds elements gives itself away.
+    """
     c = to_col(col)
-    return F.when(F.rtrim(c, F.lit(" \t\r\n")).endswith("}"), c)
+    mark = F.xxhash64(c).cast("string")
+    text = F.concat(F.lit("["), c, F.lit(f',{{"{_END}":"'), mark, F.lit('"}]'))
+    listed = F.from_json(text, T.ArrayType(T.StructType([*schema.fields, T.StructField(_END, T.StringType())])), STRICT)
+
+    def record(found: Column) -> Column:
+        first = F.get(found, 0)
+        whole = (F.size(found) == 2) & first.isNotNull() & (F.get(found, 1)[_END] == mark)
+        return F.when(whole, F.struct(*[first[name].alias(name) for name in schema.names]))
+
+    return F.transform(F.array(listed), record)
+
 
+_END = "_end"
 
-def json_variant(col: ColumnOrName) -> Column:
-    """The one complete JSON object that valid UTF-8 text holds, as a variant; else null."""
+
+def is_json_object(col: ColumnOrName) -> Column:
+    """Whether a string is valid UTF-8 text of one complete JSON object, and nothing else."""
     c = to_col(col)
-    # In brackets, anything after the object makes the whole text invalid.
-    listed = F.when(F.is_valid_utf8(c), F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))))
-    only = F.schema_of_variant(listed).startswith("ARRAY<OBJECT<") & F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(only, F.try_variant_get(listed, "$[0]", "variant"))
+    anything = T.StructType([T.StructField("_", T.StringType())])
+    return F.coalesce(F.is_valid_utf8(c) & F.get(parse_whole_json(c, anything), 0).isNotNull(), F.lit(False))
+
+
+def typed_field(text: ColumnOrName, name: str, kind: str) -> Column:
+    """A field of a JSON object's text if its value has the given type, such as STRING or BIGINT; else null."""
+    value = F.try_variant_get(F.try_parse_json(to_col(text)), f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(value) == kind, F.try_variant_get(value, "$", kind))
 
 
 def plain_number(value: ColumnOrName, text: ColumnOrName, field: str) -> Column:
     """``value``, the ``field`` that was read from ``text``, without an exponent.
 
-    Spark writes some JSON numbers with one: ``0.0005`` as ``5.0E-4``. They get
-    their shortest decimal form. A quoted string stays as it is written; only
+    Spark writes some JSON numbers with one: ``0.0005`` as ``5.0E-4``. Their
+    decimal point is moved instead. A quoted string stays as it is written; only
     texts with such a value are looked at again to tell the two apart.
     """
     c = to_col(value)
-    decimal = c.try_cast("decimal(38,18)").cast("string")
-    shortest = F.regexp_replace(decimal, r"(\.[0-9]+?)0+$", "$1")
+    part = lambda i: F.regexp_extract(c, _WITH_EXPONENT, i)
+    digits = F.rtrim(F.concat(part(2), part(3)), F.lit("0"))
+    exponent = part(4).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    size = exponent + 1
+    rest = F.substring(digits, size + 1, F.length(digits))
+    large = F.concat(F.rpad(F.substring(digits, F.lit(1), size), size, F.lit("0")), F.lit("."), F.when(rest == "", "0").otherwise(rest))
     kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(to_col(text)), f"$.{field}", "variant"))
-    number = c.rlike(r"^-?[0-9.]+E-?[0-9]+$") & (F.coalesce(kind, F.lit("")) != "STRING")
-    return F.when(number, F.coalesce(shortest, c)).otherwise(c)
+    number = c.rlike(_WITH_EXPONENT) & (F.coalesce(kind, F.lit("")) != "STRING")
+    return F.when(number, F.concat(part(1), F.when(exponent < 0, small).otherwise(large))).otherwise(c)
+
+
+_WITH_EXPONENT = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)\z"
 
 
 def leading_date(col: ColumnOrName) -> Column:

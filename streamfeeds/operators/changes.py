@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamfeeds.functions import as_text, decode_base64_text, first_element, parse_json, text_before, whole_object
+from streamfeeds.functions import as_text, decode_base64_text, first_element, parse_whole_json, text_before
 from streamfeeds.schemas import CHANGE_ENVELOPE, CUSTOMER
 
 _ENVELOPE_FIELDS = ("key", "value", "expiredType", "expiredValue", "existType", "ch", "incr")
@@ -30,7 +30,7 @@ def _envelopes(
     on the result stay above the parse instead of repeating it.
     """
     schema = CHANGE_ENVELOPE if fields is None else T.StructType([CHANGE_ENVELOPE[f] for f in fields])
-    return messages.select(*keep, F.inline(F.array(parse_json(whole_object(as_text(col)), schema))))
+    return messages.select(*keep, F.inline(parse_whole_json(as_text(col), schema)))
 
 
 def _first_member(col: str = "zSetEntries") -> Column:
@@ -68,7 +68,7 @@ def decode_change_feed(messages: DataFrame, col: str = "value") -> DataFrame:
 def customer_records(messages: DataFrame, col: str = "value") -> DataFrame:
     """``birthDay`` and ``email`` of the first member of every message, nulls kept."""
     members = _envelopes(messages, col, ("zSetEntries",))
-    return members.select(F.inline(F.array(parse_json(whole_object(_first_member()), CUSTOMER))))
+    return members.select(F.inline(parse_whole_json(_first_member(), CUSTOMER)))
 
 
 def customer_birth_years(messages: DataFrame, col: str = "value", keep: Sequence[str] = ()) -> DataFrame:
@@ -82,7 +82,7 @@ def customer_birth_years(messages: DataFrame, col: str = "value", keep: Sequence
     not-null filter sits above the parse and cannot repeat it.
     """
     members = _envelopes(messages, col, ("zSetEntries",), keep)
-    records = members.select(*keep, F.inline(F.array(parse_json(whole_object(_first_member()), CUSTOMER))))
+    records = members.select(*keep, F.inline(parse_whole_json(_first_member(), CUSTOMER)))
     return records.where(F.col("birthDay").isNotNull() & F.col("email").isNotNull()).select(
         *keep, "email", text_before("birthDay", "-").alias("birthYear")
     )

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from streamfeeds.functions import as_text, decode_base64, json_variant
-
-
-def typed_field(record: Column, path: str, kind: str) -> Column:
-    """A field of a variant if it has the given JSON type, else null."""
-    found = F.try_variant_get(record, path, "variant")
-    return F.when(F.schema_of_variant(found) == kind, F.try_variant_get(record, path, kind))
+from streamfeeds.functions import as_text, decode_base64, is_json_object, parse_whole_json, typed_field
+from streamfeeds.schemas import CHANGE_ENVELOPE
 
 
 def faulty_messages(messages: DataFrame, feed: str, members: bool = False) -> DataFrame:
@@ -21,15 +17,17 @@ def faulty_messages(messages: DataFrame, feed: str, members: bool = False) -> Da
     the element of its first entry.
     """
     size = F.coalesce(F.octet_length("value"), F.lit(0))
-    read = messages.select("*", json_variant(as_text("value")).alias("record"))
-    reason = F.when(size == 0, "no value").when(F.col("record").isNull(), "not json")
+    read = messages
+    reason = F.when(size == 0, "no value").when(~is_json_object(as_text("value")), "not json")
     if members:
-        read = read.withColumn("element", typed_field(F.col("record"), "$.zSetEntries[0].element", "STRING"))
+        envelope = T.StructType([CHANGE_ENVELOPE["zSetEntries"]])
+        entries = F.get(parse_whole_json(as_text("value"), envelope), 0)["zSetEntries"]
+        read = read.withColumn("element", typed_field(F.get(entries, 0), "element", "STRING"))
         read = read.withColumn("member", decode_base64("element"))
         reason = (
             reason.when(F.col("element").isNull(), "no member")
             .when(F.col("member").isNull(), "bad base64")
-            .when(json_variant(as_text("member")).isNull(), "bad member")
+            .when(~is_json_object(as_text("member")), "bad member")
         )
     # Flattened from an array, so that the filter doesn't parse everything again.
     told = read.select("topic", "partition", "offset", F.explode(F.array(reason)).alias("reason"), "value")

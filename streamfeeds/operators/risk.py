@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamfeeds.functions import as_text, leading_date, parse_json, plain_number, whole_object
+from streamfeeds.functions import as_text, leading_date, parse_json, parse_whole_json, plain_number
 from streamfeeds.schemas import RISK_EVENT
 
 RISK_FIELDS = ("customer", "score", "riskDate")
@@ -37,15 +37,18 @@ def decode_risk_events(
     key) then stays above the parse instead of being pushed below it, where
     Catalyst would repeat the JSON parse once per predicate.
     """
-    return messages.select(*keep, F.inline(risk_record(whole_object(as_text(col)), fields)))
+    return messages.select(*keep, F.inline(risk_record(as_text(col), fields, whole=True)))
 
 
-def risk_record(text: Column, fields: Sequence[str] = RISK_FIELDS) -> Column:
-    """An array of one typed risk record, read from JSON text in one parse."""
+def risk_record(text: Column, fields: Sequence[str] = RISK_FIELDS, whole: bool = False) -> Column:
+    """An array of one typed risk record, read from JSON text in one parse.
+
+    With ``whole``, text after the object isn't allowed.
+    """
     schema = T.StructType([RISK_EVENT[name] for name in fields])
 
     def typed(record: Column) -> Column:
         read = {"score": lambda c: plain_number(c, text, "score"), "riskDate": leading_date}
         return F.struct(*[read.get(name, lambda c: c)(record[name]).alias(name) for name in fields])
 
-    return F.transform(F.array(parse_json(text, schema)), typed)
+    return F.transform(parse_whole_json(text, schema) if whole else F.array(parse_json(text, schema)), typed)

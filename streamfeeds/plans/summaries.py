@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamfeeds.functions import as_text, json_variant, parse_json, plain_number, whole_object
+from streamfeeds.functions import as_text, is_json_object, parse_whole_json, plain_number, typed_field
 from streamfeeds.operators import customer_birth_years, decode_change_feed, decode_risk_events
-from streamfeeds.operators.faults import faulty_messages, typed_field
+from streamfeeds.operators.faults import faulty_messages
 from streamfeeds.plans.streams import MAX_FILES_PER_TRIGGER
 from streamfeeds.sources import stream_topic_table
 from streamfeeds.sources.tables import table_path
@@ -22,8 +22,10 @@ from streamfeeds.streaming import run_to_table
 #: Later messages have the larger values.
 ARRIVAL = ("timestamp", "partition", "offset")
 STEP_SESSIONS = "U3RlcFNlc3Npb24="
-_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9:.]+(Z|[+-][0-9]{2}:?[0-9]{2})$"
-_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+#: The end of the year 9999; later times are no session's.
+LAST_MILLIS = 253_402_300_800_000
+_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9:.]+(Z|[+-][0-9]{2}:?[0-9]{2})\z"
+_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,33 +62,34 @@ def customer_step_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     members = decode_change_feed(_topic(spark, data_dir, "change_topic"))
     steps = members.where(F.col("key") == STEP_SESSIONS).select(F.col("customer").alias("member"))
     sessions = run_to_table(spark, steps, "customer_step_activity").distinct()
-    record = sessions.select(json_variant("member").alias("record"))
-    whole = lambda name: typed_field(F.col("record"), f"$.{name}", "BIGINT")
-    fields = record.select(
-        typed_field(F.col("record"), "$.customer", "STRING").alias("customer"),
+    whole = lambda name: typed_field("member", name, "BIGINT")
+    fields = sessions.where(is_json_object("member")).select(
+        typed_field("member", "customer", "STRING").alias("customer"),
         whole("totalSteps").alias("steps"),
         whole("testTime").alias("ms"),
         whole("stopTime").alias("stop"),
     )
-    total = lambda name: F.coalesce(F.sum(name), F.lit(0))
+    # A sum or time that is too large for its type is null instead of ending the job.
+    total = lambda name: F.sum(F.coalesce(name, F.lit(0)).cast("decimal(38,0)")).try_cast("long")
+    known = F.when(F.abs(F.col("stop").cast("double")) < LAST_MILLIS, F.col("stop"))
     return fields.where("customer IS NOT NULL").groupBy("customer").agg(
         F.count("*").alias("sessions"),
         total("steps").alias("total_steps"),
         total("ms").alias("total_ms"),
-        F.timestamp_millis(F.max("stop")).alias("last_stop"),
+        F.timestamp_millis(F.max(known)).alias("last_stop"),
     )
 
 
 def customer_current_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's newest score, with the birth year of their newest profile."""
-    text = whole_object(as_text("value"))
+    text = as_text("value")
     schema = T.StructType([T.StructField(name, T.StringType()) for name in ("customer", "score", "riskDate")])
     typed = lambda r: F.struct(
         r["customer"].alias("customer"),
         plain_number(r["score"], text, "score").alias("score"),
         F.when(r["riskDate"].rlike(_INSTANT), r["riskDate"].try_cast("timestamp")).alias("scored_at"),
     )
-    parsed = F.inline(F.transform(F.array(parse_json(text, schema)), typed))
+    parsed = F.inline(F.transform(parse_whole_json(text, schema), typed))
     events = run_to_table(spark, _topic(spark, data_dir, "risk_topic").select(*ARRIVAL, parsed), "risk_events")
     profiles = customer_birth_years(_topic(spark, data_dir, "change_topic"), keep=ARRIVAL)
     profiles = run_to_table(spark, profiles, "profiles")
