@@ -65,10 +65,14 @@ def decode_change_feed(messages: DataFrame, col: str = "value") -> DataFrame:
     return first_members(messages, col).select("key", decode_base64_text("customer").alias("customer"))
 
 
-def customer_records(messages: DataFrame, col: str = "value") -> DataFrame:
-    """``birthDay`` and ``email`` of the first member of every message, nulls kept."""
-    members = _envelopes(messages, col, ("zSetEntries",))
-    return members.select(F.inline(parse_whole_json(_first_member(), CUSTOMER)))
+def customer_records(
+    messages: DataFrame, col: str = "value", keep: Sequence[str] = (), fields: Sequence[str] = ("birthDay", "email")
+) -> DataFrame:
+    """Chosen ``fields`` of the first member of every message, nulls kept, after
+    the message's columns in ``keep``."""
+    members = _envelopes(messages, col, ("zSetEntries",), keep)
+    schema = T.StructType([CUSTOMER[name] for name in fields])
+    return members.select(*keep, F.inline(parse_whole_json(_first_member(), schema)))
 
 
 def customer_birth_years(messages: DataFrame, col: str = "value", keep: Sequence[str] = ()) -> DataFrame:
@@ -81,8 +85,7 @@ def customer_birth_years(messages: DataFrame, col: str = "value", keep: Sequence
     The member is flattened with ``inline`` like the envelope, so the
     not-null filter sits above the parse and cannot repeat it.
     """
-    members = _envelopes(messages, col, ("zSetEntries",), keep)
-    records = members.select(*keep, F.inline(parse_whole_json(_first_member(), CUSTOMER)))
+    records = customer_records(messages, col, keep)
     return records.where(F.col("birthDay").isNotNull() & F.col("email").isNotNull()).select(
         *keep, "email", text_before("birthDay", "-").alias("birthYear")
     )

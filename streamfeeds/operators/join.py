@@ -107,6 +107,17 @@ def enrich(
     return joined.select(*[left[c] for c in left_cols], *[right[c] for c in right_cols])
 
 
+def deal_hot_keys(
+    many: DataFrame, few: DataFrame, key: str, hot_keys: Mapping[str, int], spread_by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``bucket``: hot keys' rows of ``many`` are spread, and those of ``few`` are in every bucket."""
+    hot = _bucket_counts(hot_keys, 1)
+    return (
+        many.withColumn("bucket", _bucket(many, key, hot, {}, spread_by)),
+        few.withColumn("bucket", _bucket(few, key, {}, hot)),
+    )
+
+
 def _bucket_counts(keys: Sequence[str] | Mapping[str, int], default: int) -> dict:
     if isinstance(keys, Mapping):
         counts = {k: int(n) for k, n in keys.items()}

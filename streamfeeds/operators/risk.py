@@ -52,3 +52,33 @@ def risk_record(text: Column, fields: Sequence[str] = RISK_FIELDS, whole: bool =
         return F.struct(*[read.get(name, lambda c: c)(record[name]).alias(name) for name in fields])
 
     return F.transform(parse_whole_json(text, schema) if whole else F.array(parse_json(text, schema)), typed)
+
+
+#: An instant: date, time and zone.
+_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9:.]+(Z|[+-][0-9]{2}:?[0-9]{2})\z"
+
+
+def scored_events(messages: DataFrame, keep: Sequence[str] = (), col: str = "value") -> DataFrame:
+    """``customer``, ``score`` and ``scored_at`` of every message, after its columns in ``keep``.
+
+    ``scored_at`` is the instant in riskDate; null if it lacks time or zone.
+    """
+    text = as_text(col)
+
+    def typed(record: Column) -> Column:
+        written = record["riskDate"]
+        return F.struct(
+            record["customer"].alias("customer"),
+            plain_number(record["score"], text, "score").alias("score"),
+            F.when(written.rlike(_INSTANT), written.try_cast("timestamp")).alias("scored_at"),
+        )
+
+    return messages.select(*keep, F.inline(F.transform(parse_whole_json(text, RISK_EVENT), typed)))
+
+
+_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
+
+
+def number(text: str) -> Column:
+    """A plain decimal number, else null."""
+    return F.when(F.col(text).rlike(_NUMBER), F.col(text).cast("double"))

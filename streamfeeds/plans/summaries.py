@@ -7,36 +7,29 @@ and more than once, and a later one corrects what was written before.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from streamfeeds.functions import as_text, is_json_object, parse_whole_json, plain_number, typed_field
-from streamfeeds.operators import customer_birth_years, decode_change_feed, decode_risk_events
+from streamfeeds.functions import is_json_object, typed_field
+from streamfeeds.operators import decode_change_feed, decode_risk_events
 from streamfeeds.operators.faults import faulty_messages
+from streamfeeds.operators.risk import number
+from streamfeeds.plans.customers import customer_current_risk
 from streamfeeds.plans.streams import MAX_FILES_PER_TRIGGER
+from streamfeeds.session import shared_dir
 from streamfeeds.sources import stream_topic_table
 from streamfeeds.sources.tables import table_path
 from streamfeeds.streaming import run_to_table
 
-#: Later messages have the larger values.
-ARRIVAL = ("timestamp", "partition", "offset")
 STEP_SESSIONS = "U3RlcFNlc3Npb24="
 #: The end of the year 9999; later times are no session's.
 LAST_MILLIS = 253_402_300_800_000
-_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9:.]+(Z|[+-][0-9]{2}:?[0-9]{2})\z"
-_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_topic_table(spark, table_path(data_dir, name), MAX_FILES_PER_TRIGGER)
 
 
-def _number(text: str) -> Column:
-    """A plain decimal number, else null."""
-    return F.when(F.col(text).rlike(_NUMBER), F.col(text).cast("double"))
-
-
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of both topics that can't be decoded, with the reason."""
     risk = faulty_messages(_topic(spark, data_dir, "risk_topic"), "risk")
@@ -44,16 +37,21 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_to_table(spark, risk.unionByName(change), "feed_quarantine")
 
 
-def daily_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events, customers and mean score by risk date; a message sent again counts once."""
+def _dated_events(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Risk events with a risk date; a message sent again counts once."""
     messages = _topic(spark, data_dir, "risk_topic")
     sent = messages.select("value", F.sha2("key", 256).alias("of"), F.sha2("value", 256).alias("body"))
-    events = run_to_table(spark, decode_risk_events(sent, keep=("of", "body")), "daily_risk_summary")
-    once = events.where("riskDate IS NOT NULL").dropDuplicates(["of", "body"])
+    events = run_to_table(spark, decode_risk_events(sent, keep=("of", "body")), name)
+    return events.where("riskDate IS NOT NULL").dropDuplicates(["of", "body"])
+
+
+def daily_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, customers and mean score by risk date; a message sent again counts once."""
+    once = _dated_events(spark, data_dir, "daily_risk_summary")
     return once.groupBy("riskDate").agg(
         F.count("*").alias("events"),
         F.count_distinct("customer").alias("customers"),
-        F.avg(_number("score")).alias("mean_score"),
+        F.avg(number("score")).alias("mean_score"),
     )
 
 
@@ -80,33 +78,59 @@ def customer_step_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def customer_current_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's newest score, with the birth year of their newest profile."""
-    text = as_text("value")
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in ("customer", "score", "riskDate")])
-    typed = lambda r: F.struct(
-        r["customer"].alias("customer"),
-        plain_number(r["score"], text, "score").alias("score"),
-        F.when(r["riskDate"].rlike(_INSTANT), r["riskDate"].try_cast("timestamp")).alias("scored_at"),
-    )
-    parsed = F.inline(F.transform(parse_whole_json(text, schema), typed))
-    events = run_to_table(spark, _topic(spark, data_dir, "risk_topic").select(*ARRIVAL, parsed), "risk_events")
-    profiles = customer_birth_years(_topic(spark, data_dir, "change_topic"), keep=ARRIVAL)
-    profiles = run_to_table(spark, profiles, "profiles")
-    # Structs compare field by field, and null comes before every value.
-    newest = F.max(F.struct("scored_at", *ARRIVAL, "score")).alias("event")
-    scores = events.where("customer IS NOT NULL AND score IS NOT NULL").groupBy("customer").agg(newest)
-    years = profiles.groupBy("email").agg(F.max(F.struct(*ARRIVAL, "birthYear")).alias("profile"))
-    joined = scores.join(years, scores["customer"] == years["email"])
-    return joined.select("customer", "event.score", "event.scored_at", "profile.birthYear")
-
-
 def risk_by_birth_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and their current scores by birth year; scores that aren't numbers are left out."""
-    current = customer_current_risk(spark, data_dir).select("birthYear", _number("score").alias("score"))
+    current = customer_current_risk(spark, data_dir).select("birthYear", number("score").alias("score"))
     return current.where("score IS NOT NULL").groupBy("birthYear").agg(
         F.count("*").alias("customers"),
         F.avg("score").alias("mean_score"),
         F.min("score").alias("lowest_score"),
         F.max("score").alias("highest_score"),
     )
+
+
+#: Sizes of the sketches of a day: customers are off by less than 1 percent, and a score's rank by less than 0.01.
+CUSTOMER_SKETCH, SCORE_SKETCH = 15, 800
+
+
+def daily_sketches(events: DataFrame) -> DataFrame:
+    """One row for each riskDate: its events, and sketches of its customers and scores.
+
+    A row's size doesn't grow with the events.
+    """
+    return events.groupBy("riskDate").agg(
+        F.count("*").alias("events"),
+        F.hll_sketch_agg("customer", CUSTOMER_SKETCH).alias("customers"),
+        F.count(number("score")).alias("scored"),
+        F.kll_sketch_agg_double(number("score"), SCORE_SKETCH).alias("scores"),
+    )
+
+
+def summarise_ranges(days: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Events, customers and score quantiles of each range from ``first_day`` to ``last_day``, from daily sketches.
+
+    A range without events has no row.
+    """
+    each = ranges.withColumn("riskDate", F.explode(F.sequence("first_day", "last_day")))
+    merged = each.join(days, "riskDate").groupBy("first_day", "last_day").agg(
+        F.sum("events").alias("events"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customers"),
+        F.sum("scored").alias("scored"),
+        F.kll_merge_agg_double(F.when(F.col("scored") > 0, F.col("scores")), SCORE_SKETCH).alias("scores"),
+    )
+    at = lambda share: F.when(F.col("scored") > 0, F.kll_sketch_get_quantile_double("scores", F.lit(share)))
+    quantiles = [at(share).alias(f"score_p{round(100 * share)}") for share in (0.1, 0.5, 0.9)]
+    return merged.select("first_day", "last_day", "events", "customers", *quantiles)
+
+
+def risk_range_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, customers and score quantiles of the seven days up to each risk date.
+
+    The events are read once, for the daily sketches that are stored; ranges
+    are answered from those alone.
+    """
+    path = shared_dir(spark, "daily_sketches")
+    daily_sketches(_dated_events(spark, data_dir, "risk_range_summary")).write.parquet(path)
+    days = spark.read.parquet(path)
+    ranges = days.select(F.date_sub("riskDate", 6).alias("first_day"), F.col("riskDate").alias("last_day"))
+    return summarise_ranges(days, ranges)

@@ -39,12 +39,14 @@ CHANGE_ENVELOPE = T.StructType(
 #: One entry of a write.
 CHANGE_ENTRY = T.StructType([T.StructField("element", T.StringType())])
 
-#: The customer member stored in the sorted set (only the two fields the
+#: The customer member stored in the sorted set (only the fields the
 #: jobs use; other members such as step sessions parse to nulls).
 CUSTOMER = T.StructType(
     [
         T.StructField("birthDay", T.StringType()),
         T.StructField("email", T.StringType()),
+        T.StructField("customerName", T.StringType()),
+        T.StructField("phone", T.StringType()),
     ]
 )
 

@@ -1,5 +1,6 @@
 """Where the jobs read from: text logs, message topics and stored tables."""
 
+from streamfeeds.sources.growing import stream_growing_lines
 from streamfeeds.sources.tables import read_table
 from streamfeeds.sources.text import read_lines, stream_line_table, stream_lines
 from streamfeeds.sources.topics import read_kafka, read_topic_table, stream_topic_table
@@ -9,6 +10,7 @@ __all__ = [
     "read_lines",
     "read_table",
     "read_topic_table",
+    "stream_growing_lines",
     "stream_line_table",
     "stream_lines",
     "stream_topic_table",
