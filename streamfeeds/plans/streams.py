@@ -158,6 +158,18 @@ def customer_risk_publish(spark: SparkSession, data_dir: str, partitions: int |
         return run_to_table(spark, stream, "customer_risk_publish")
 
 
+def each_message_once(messages: DataFrame, repeated_within: str, sent: str = "timestamp", identity: str = "id") -> DataFrame:
+    """A stream of messages without those sent again.
+
+    A publisher that delivers at least once repeats whole batches after a
+    failure. ``identity`` tells messages apart, ``sent`` is when they were sent,
+    and ``repeated_within`` is the longest time to a repetition, with what
+    the topic may be out of order added. Ids are forgotten after that, so the
+    state stays as large as that much of the topic.
+    """
+    return messages.withWatermark(sent, repeated_within).dropDuplicatesWithinWatermark([identity])
+
+
 def console_micro_batches(spark: SparkSession, data_dir: str, num_rows: int = 20) -> DataFrame:
     """Show each micro-batch of the decoding streams on the console.
 
