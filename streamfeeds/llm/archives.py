@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Smaller payloads are always written in full.
+#: The format's name for a revisit with the payload of another record.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 LEAST_SHARED_BYTES = 1_000
 PAGES_PER_ARCHIVE = 2_000
 #: Captures of a merged range, about.
@@ -88,6 +90,7 @@ def write_archives(pages: DataFrame, path: str, captured: Column) -> None:
         F.concat(F.lit("X-URL-Key: "), F.regexp_replace(url_key(F.col("url")), r"[\r\n]", " ")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
         F.concat(F.lit("X-Payload-Length: "), F.col("size").cast("string")),
+        F.when(revisit, F.lit(f"WARC-Profile: {SAME_PAYLOAD}")),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: <urn:page:"), _text(F.col("refers_to")), F.lit(">"))),
         F.lit("Content-Type: text/html; charset=utf-8"),
         F.concat(F.lit("Content-Length: "), F.octet_length(payload).cast("string")),

@@ -109,8 +109,10 @@ class Codes:
 
     def estimate(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Estimated inner products, and bounds on their errors."""
-        turned = (queries @ rotation(queries.shape[1])).astype(np.float32)
-        return turned @ self.signs.T * self.scale, np.linalg.norm(queries, axis=1)[:, None] * self.error
+        lengths = np.linalg.norm(queries, axis=1)[:, None]
+        # Directions fit in short floats, however long the queries are.
+        turned = (queries / lengths @ rotation(queries.shape[1])).astype(np.float32)
+        return turned @ self.signs.T * self.scale * lengths, lengths * self.error
 
 
 def nearest(

@@ -88,6 +88,15 @@ def test_archives_give_back_every_page(spark, tmp_path, monkeypatch):
         assert (r.record_type, r.refers_to) == (("revisit", 6) if r.page_id in (4, 5) else ("response", None))
 
 
+def test_archives_of_no_pages_and_of_repeated_rows(spark, tmp_path):
+    schema = "page_id long, url string, html string"
+    for name, rows in (("none", []), ("again", [(None, "http://a.example/", "z" * 2000), (3, None, "z" * 2000), (3, None, "z" * 2000)])):
+        folder = str(tmp_path / name)
+        archives.write_archives(archives.with_originals(spark.createDataFrame(rows, schema)), folder, F.current_timestamp())
+        found = archives.merge_runs(stored(archives.read_runs(spark, folder), "runs")).collect()
+        assert sorted((r.page_id or 0, r.refers_to) for r in found) == ([(0, 3), (3, None), (3, None)] if rows else [])
+
+
 def test_loser_tree_merges_any_runs():
     rng = random.Random(5)
     for _ in range(300):
@@ -116,3 +125,26 @@ def test_nearest_vectors(spark, monkeypatch, block):
         hits += len({r.vec_id for r in mine} & set(best.tolist()))
     assert hits >= 0.9 * 30 * 20
     assert {r.query_id for r in found} == set(range(0, 600, 20))
+
+
+def test_scores_and_ties_of_vectors_of_any_length(spark):
+    """With as many neighbours asked for as there are, all are found, in exact order."""
+    rng = np.random.default_rng(13)
+    lengths = 10.0 ** rng.integers(-30, 38, 45)
+    matrix = np.round(rng.standard_normal((45, 8)), 1) * lengths[:, None]
+    matrix[9], matrix[30], matrix[12] = matrix[4], matrix[4], 3e38
+    rows = [(i, x.tolist()) for i, x in enumerate(matrix.astype(np.float32))]
+    matrix = np.array([x for _, x in rows])
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    for count in (20, 60):
+        found = vectors.search(stored(vectors.index(frame), "index"), F.col("id") % 4 == 0, count).collect()
+        for query in range(0, 45, 4):
+            scores = (matrix * matrix[query]).sum(1)
+            best = [i for i in np.lexsort((np.arange(45), -scores)).tolist() if i != query][:count]
+            mine = sorted((r for r in found if r.query_id == query), key=lambda r: r.rank)
+            assert len(mine) == min(count, 44)
+            if count == 60:
+                assert [r.vec_id for r in mine] == best
+                assert [r.score for r in mine] == scores[best].tolist()
+            else:
+                assert len({r.vec_id for r in mine} & set(best)) >= 18
