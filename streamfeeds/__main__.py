@@ -19,7 +19,7 @@ import argparse
 import json
 
 from streamfeeds.operators import count_matches, customer_birth_years, decode_risk_events
-from streamfeeds.plans import lines, streams, summaries, topics
+from streamfeeds.plans import customers, lines, streams, summaries, topics
 from streamfeeds.session import build_session
 from streamfeeds.sources import read_kafka, read_lines
 from streamfeeds.streaming import write_console
@@ -49,7 +49,12 @@ JOBS = {
     "feed_quarantine": summaries.feed_quarantine,
     "daily_risk_summary": summaries.daily_risk_summary,
     "customer_step_activity": summaries.customer_step_activity,
-    "customer_current_risk": summaries.customer_current_risk,
+    "customer_current_risk": customers.customer_current_risk,
+    "customer_profile_history": customers.customer_profile_history,
+    "customer_risk_episodes": customers.customer_risk_episodes,
+    "risk_birth_year_as_of": customers.risk_birth_year_as_of,
+    "risk_events_unmatched": customers.risk_events_unmatched,
+    "risk_range_summary": summaries.risk_range_summary,
     "risk_by_birth_year": summaries.risk_by_birth_year,
 }
 
