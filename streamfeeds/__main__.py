@@ -97,7 +97,8 @@ def parser() -> argparse.ArgumentParser:
         live.add_argument("--once", action="store_true", help="process what is available now, then stop")
         if name == "publish-risk":
             live.add_argument("--out-brokers", default=None)
-            live.add_argument("--hot-key", action="append", default=[], help="customer to spread in the join (first start)")
+            live.add_argument("--hot-key", action="append", default=[], help="customer to spread in the join from now on")
+            live.add_argument("--recount", action="store_true", help="look for hot customers again, not only at the first start")
             live.add_argument("--state-partitions", type=int, default=None, help="join state partitions (first start)")
     return p
 
@@ -138,6 +139,7 @@ def main(argv: list[str] | None = None) -> None:
             min_partitions=args.min_partitions,
             once=args.once,
             partitions=args.state_partitions,
+            recount=args.recount,
         ).awaitTermination()
     elif args.command == "republish-changes":
         streams.change_payload_to_kafka(

@@ -28,7 +28,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BUCKET = "_salt_bucket"
+#: Column that holds the bucket of a row while it is joined.
+BUCKET = "_salt_bucket"
 
 
 def frequent_keys(df: DataFrame, col: str, min_share: float = 0.01, total: int | None = None) -> dict:
@@ -77,6 +78,7 @@ def enrich(
     salt_buckets: int = 16,
     hot_profile_keys: Sequence[str] | Mapping[str, int] = (),
     spread_by: Sequence[str] = (),
+    copies: DataFrame | None = None,
 ) -> DataFrame:
     """All columns of ``events`` then of ``profiles``, for every matching pair.
 
@@ -91,18 +93,26 @@ def enrich(
     message's partition and offset. They deal hot events evenly even if the
     events look alike, and are left out of the result. Without them the whole
     event decides.
+
+    ``copies`` are further profiles that already have a bucket
+    (``streaming.deal_keys``). With them, rows have a bucket even if no key is
+    hot, so that the state of a stream join can take in hot keys later.
     """
     left_cols = [c for c in events.columns if c not in spread_by]
     right_cols = list(profiles.columns)
     hot_events = _bucket_counts(hot_keys, salt_buckets)
     hot_profiles = {k: n for k, n in _bucket_counts(hot_profile_keys, salt_buckets).items() if k not in hot_events}
-    if not (hot_events or hot_profiles):
+    if not (hot_events or hot_profiles) and copies is None:
         joined = events.join(profiles, events[left_key] == profiles[right_key], "inner")
         return joined.select(*[events[c] for c in left_cols], *[profiles[c] for c in right_cols])
 
-    left = events.withColumn(_BUCKET, _bucket(events, left_key, hot_events, hot_profiles, spread_by)).drop(*spread_by)
-    right = profiles.withColumn(_BUCKET, _bucket(profiles, right_key, hot_profiles, hot_events))
-    cond = (left[left_key] == right[right_key]) & (left[_BUCKET] == right[_BUCKET])
+    left = events.withColumn(BUCKET, _bucket(events, left_key, hot_events, hot_profiles, spread_by)).drop(*spread_by)
+    right = profiles.withColumn(BUCKET, _bucket(profiles, right_key, hot_profiles, hot_events))
+    if copies is not None:
+        # Join state keeps its schema, so buckets are never nullable, whichever keys are hot.
+        never_null = {BUCKET: F.coalesce(BUCKET, F.lit(0))}
+        left, right = left.withColumns(never_null), right.unionByName(copies).withColumns(never_null)
+    cond = (left[left_key] == right[right_key]) & (left[BUCKET] == right[BUCKET])
     joined = left.join(right, cond, "inner")
     return joined.select(*[left[c] for c in left_cols], *[right[c] for c in right_cols])
 

@@ -8,7 +8,7 @@ per batch and return that table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,8 +20,8 @@ from streamfeeds.plans.topics import MESSAGE_ID, hot_customers, risk_messages, s
 from streamfeeds.sources import read_kafka, stream_line_table, stream_lines, stream_topic_table
 from streamfeeds.sources.tables import table_path
 from streamfeeds.streaming import (
+    deal_keys,
     join_state,
-    pinned_salt_plan,
     run_to_table,
     write_console,
     write_kafka,
@@ -65,22 +65,36 @@ def customer_risk_stream(
     hot_keys: Sequence[str] | Mapping[str, int] = (),
     salt_buckets: int = 16,
     spread_by: Sequence[str] = MESSAGE_ID,
+    copies: DataFrame | None = None,
 ) -> DataFrame:
     """Keyed JSON messages of every risk event joined to its birth years.
 
     ``key`` is the customer; ``value`` is
     ``{"customer":..,"score":..,"email":..,"birthYear":..}`` with all members
-    as JSON strings and null members left out. A checkpointed run must keep
-    the same hot keys, and the same columns that their events are
-    ``spread_by``, across restarts (``pinned_salt_plan``), because join state
-    keeps the bucket each row was stored under.
+    as JSON strings and null members left out. Join state keeps
+    the bucket each row was stored under, so a checkpointed run must keep its
+    hot keys across restarts, or change them with ``dealt_customer_risk_stream``.
     """
     events = decode_risk_events(risk_messages_stream, ("customer", "score"), keep=spread_by)
     years = birth_years_of(change_messages_stream)
-    joined = enrich(events, years, hot_keys=hot_keys, salt_buckets=salt_buckets, spread_by=spread_by)
+    joined = enrich(events, years, hot_keys=hot_keys, salt_buckets=salt_buckets, spread_by=spread_by, copies=copies)
     return to_messages(joined, key="customer")
 
 
+def dealt_customer_risk_stream(
+    risk_messages_stream: DataFrame,
+    change_messages_stream: DataFrame,
+    checkpoint: str,
+    hot_keys: Sequence[str] | Mapping[str, int] | Callable[[], Mapping[str, int]] = (),
+    buckets: int = 16,
+) -> DataFrame:
+    """``customer_risk_stream`` for a job that restarts on ``checkpoint`` and may name more hot customers each time."""
+    spark = risk_messages_stream.sparkSession
+    profiles = birth_years_of(change_messages_stream).schema
+    deal = deal_keys(spark, checkpoint, hot_keys, profiles, default_buckets=buckets)
+    return customer_risk_stream(risk_messages_stream, change_messages_stream, deal.buckets, copies=deal.copies)
+
+
 def risk_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer and score of every risk message, decoded as a stream."""
     stream = decode_risk_events(_risk_stream(spark, data_dir), ("customer", "score"))
@@ -214,6 +228,7 @@ def customer_risk_to_kafka(
     min_partitions: int | None = None,
     once: bool = False,
     partitions: int | None = None,
+    recount: bool = False,
 ) -> StreamingQuery:
     """The flagship against live topics: subscribe to both from their earliest
     offsets, join, publish keyed JSON to ``out_topic``. Offsets and join state
@@ -221,8 +236,9 @@ def customer_risk_to_kafka(
     ``once`` processes what is available now and stops (for scheduled runs).
     ``partitions`` sets the join's state partitions on the first start; size
     it for the state the topics will reach. Without ``hot_keys`` the first
-    start counts the customers in what the risk topic holds by then. Later
-    starts reuse the plan kept in the checkpoint."""
+    start counts the customers in what the risk topic holds by then, and later
+    starts do so if told to ``recount``. Customers found or named at a later
+    start are spread from then on."""
     if not bootstrap_servers:
         raise ValueError("bootstrap_servers is required")
     options = _live_options(max_offsets_per_trigger, min_partitions)
@@ -234,8 +250,8 @@ def customer_risk_to_kafka(
         held = read_kafka(spark, bootstrap_servers, risk_topic, streaming=False)
         return hot_customers(held, partitions=count)
 
-    salt_plan = pinned_salt_plan(spark, checkpoint, hot_keys or counted, default_buckets=count, spread_by=MESSAGE_ID)
-    messages = customer_risk_stream(risk, changes, hot_keys=salt_plan, spread_by=salt_plan.spread_by)
+    hot = hot_keys or (counted() if recount else counted)
+    messages = dealt_customer_risk_stream(risk, changes, checkpoint, hot, buckets=count)
     with join_state(spark, partitions):
         return write_kafka(messages, out_servers or bootstrap_servers, out_topic, checkpoint, available_now=once)
 

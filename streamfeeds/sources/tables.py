@@ -27,6 +27,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
+def file_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """Names of what lies in ``folder`` and fits ``pattern``; none if there is no such folder."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{pattern}")
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.globStatus(hadoop_path) or []]
+
+
 def stream_parquet(spark: SparkSession, reader: DataStreamReader, path: str) -> DataFrame:
     """Stream a Parquet table given as a folder or as a single file.
 

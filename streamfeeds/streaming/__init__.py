@@ -1,6 +1,7 @@
 """Starting, sinking and restarting streaming queries."""
 
-from streamfeeds.streaming.runs import join_state, pinned_salt_plan, run_to_table
+from streamfeeds.streaming.dealing import Deal, deal_keys
+from streamfeeds.streaming.runs import join_state, run_to_table
 from streamfeeds.streaming.sinks import (
     batch_writer,
     write_batches,
@@ -10,9 +11,10 @@ from streamfeeds.streaming.sinks import (
 )
 
 __all__ = [
+    "Deal",
     "batch_writer",
+    "deal_keys",
     "join_state",
-    "pinned_salt_plan",
     "run_to_table",
     "write_batches",
     "write_console",

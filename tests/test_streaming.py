@@ -232,13 +232,13 @@ def test_publish_job_keeps_its_state_in_rocksdb(spark, data_root):
 
 @pytest.mark.parametrize("scheme", ["", "file:", "file://"])
 def test_every_spelling_of_a_path_streams_the_same_rows(spark, tmp_path, scheme):
-    from streamfeeds.streaming import pinned_salt_plan
+    from streamfeeds.streaming import deal_keys
 
     _write_topic(spark, str(tmp_path / "risk"), [_risk("a@x", 1.5), _risk("b@x", 2)])
     events = decode_risk_events(stream_topic_table(spark, f"{scheme}{tmp_path}/risk"))
     assert run_to_table(spark, events, "spelling").count() == 2
     for _ in range(2):
-        assert pinned_salt_plan(spark, f"{scheme}{tmp_path}/chk", {"a@x": 4}) == {"a@x": 4}
+        assert deal_keys(spark, f"{scheme}{tmp_path}/chk", {"a@x": 4}, events.schema).buckets == {"a@x": 4}
 
 
 class _Recorder:
@@ -311,16 +311,11 @@ def test_sql_over_the_decoded_risk_view_ignores_name_case(spark, tmp_path):
     assert rows == Counter([(None, "1"), ("a@x", "7.5")])
 
 
-def test_salt_plan_is_kept_across_restarts(spark, tmp_path, monkeypatch):
+def test_live_job_takes_other_hot_customers_at_a_restart(spark, tmp_path, monkeypatch):
     import streamfeeds.plans.streams as streams
-    from streamfeeds.streaming import pinned_salt_plan, write_table
-
-    checkpoint = str(tmp_path / "chk")
-    assert pinned_salt_plan(spark, checkpoint, {"a@x": 4}) == {"a@x": 4}
-    assert pinned_salt_plan(spark, checkpoint, ["b@x"]) == {"a@x": 4}
+    from streamfeeds.streaming import write_table
 
-    # Restart the live job with a different hot-key list: the first plan holds,
-    # so events after the restart still meet profiles stored before it.
+    # Events after the restart are spread and still meet profiles stored before it.
     risk_dir, change_dir, out = str(tmp_path / "risk"), str(tmp_path / "change"), str(tmp_path / "out")
     folders = {"risk-events": risk_dir, "sorted-set-changes": change_dir}
     monkeypatch.setattr(streams, "read_kafka", lambda s, b, topic, **o: stream_topic_table(s, folders[topic]))
