@@ -70,9 +70,13 @@ def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents", "doc_id", "text")
     domains = mixing.learn_domains(documents, labelled_domains(read_table(spark, data_dir, "labels")))
     members = stored(mixing.memberships(documents, domains), "memberships")
-    rate = mixing.rate(mixing.fit_rates(members, list(domains), MIX, whole="good"))
+    fit = mixing.fit_rates(members, list(domains), MIX, whole="good")
+    rate = mixing.rate(fit)
     chances = [F.get("belongs", F.lit(i)).alias(name) for i, name in enumerate(domains)]
-    return members.select("doc_id", "n_words", *chances, rate.alias("rate"), mixing.copies("doc_id", rate).alias("copies"))
+    copies = mixing.copies("doc_id", rate)
+    return members.select(
+        "doc_id", "n_words", *chances, rate.alias("rate"), copies.alias("copies"), F.lit(fit.missed).alias("missed")
+    )
 
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:

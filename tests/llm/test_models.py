@@ -1,7 +1,10 @@
 """Scorers on held-out, made-up texts, and on odd values."""
 
+import itertools
 import random
+import warnings
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,4 +72,35 @@ def test_rates_bring_domains_to_their_targets(spark, judged, tmp_path):
     words = [F.sum(F.col("n_words") * F.get("belongs", F.lit(i)) * rate) for i in (0, 1)]
     good, poor = members.agg(*words).first()
     assert good / (good + poor) == pytest.approx(0.9, abs=0.001)
-    assert mixing.fit_rates(members.limit(0), list(domains), {"good": 0.9, "poor": 0.1}, whole="good") == [0, 0]
+    assert mixing.fit_rates(members.limit(0), list(domains), {"good": 0.9, "poor": 0.1}, whole="good") == ([], 0)
+
+
+@pytest.mark.parametrize("poor", [0.3, 0.0])
+def test_rates_come_as_close_to_the_targets_as_any(spark, poor):
+    """Against the best of all choices of texts that are left out, each solved exactly."""
+    rng = np.random.default_rng(3)
+    good = rng.uniform(0.2, 0.9, 7)
+    belongs = np.stack([good, 1 - good], 1)
+    n_words = rng.integers(10, 500, 7)
+    rows = [(int(n), b.tolist()) for n, b in zip(n_words, belongs)]
+    members = spark.createDataFrame(rows, "n_words long, belongs array<double>")
+    with warnings.catch_warnings(record=True) as told:
+        warnings.simplefilter("always")
+        fit = mixing.fit_rates(members, ["good", "poor"], {"good": 1 - poor, "poor": poor}, whole="good")
+    rates = np.array([r[0] for r in members.select(mixing.rate(fit)).collect()])
+    parts = belongs.T * n_words
+    wanted = np.array([1, poor / (1 - poor)]) * parts[0].sum()
+    weight = np.linalg.inv(parts @ belongs)
+    distance = lambda rates: (wanted - parts @ rates) @ weight @ (wanted - parts @ rates)
+    root = np.linalg.cholesky(weight).T
+    best = distance(np.zeros(7))
+    for chosen in itertools.product([False, True], repeat=7):
+        some = np.zeros(7)
+        if any(chosen):
+            some[list(chosen)] = np.linalg.lstsq(root @ parts[:, chosen], root @ wanted, rcond=None)[0]
+        if some.min() >= 0:
+            best = min(best, distance(some))
+    assert rates.min() >= 0
+    assert distance(rates) <= 1.02 * best + 1e-6 * distance(np.zeros(7))
+    assert any("meet the targets" in str(one.message) for one in told) == (fit.missed > mixing.CLOSE_ENOUGH)
+    assert fit.missed == pytest.approx(np.abs(wanted - parts @ rates).max() / wanted.sum(), abs=1e-6)
