@@ -43,11 +43,13 @@ def job(spark, tmp_path):
 
 
 def test_a_customer_hot_from_the_second_start_on_is_spread_and_loses_no_match(job):
-    job.add([_risk("a@x", 1), _risk("b@x", 1), _risk(None, 1)], [_profile("a@x", "1961-04-17")] * 2 + [_profile("b@x", "1970-01-01")])
+    profiles = [_profile("a@x", "1961-04-17")] * 2 + [_profile("b@x", "1970-01-01")]
+    job.add([_risk("a@x", 1), _risk("b@x", 1), _risk(None, 1)], profiles)
     assert job.run() == job.expected()
     assert job.events_by_bucket("a@x") == {0: 1}
 
-    job.add([_risk("a@x", i) for i in range(60)] + [_risk("b@x", 2)], [_profile("a@x", "1962-01-01"), _profile(None, "1962-01-01")])
+    profiles = [_profile("a@x", "1962-01-01"), _profile(None, "1962-01-01")]
+    job.add([_risk("a@x", i) for i in range(60)] + [_risk("b@x", 2)], profiles)
     assert job.run({"a@x": 3}) == job.expected()
     assert len(job.events_by_bucket("a@x")) == 3
 
@@ -82,8 +84,9 @@ def test_copies_of_an_attempt_that_failed_are_not_read(spark, job):
     job.run()
     job.add([_risk("a@x", i) for i in range(30)])
     # What an attempt leaves if it ends before it names its copies.
-    left = spark.createDataFrame([("a@x", "1961", 1, "unnamed"), ("a@x", "1961", 2, "unnamed")], spark.read.parquet(f"{job.checkpoint}/copied_profiles").schema)
-    left.write.mode("append").parquet(f"{job.checkpoint}/copied_profiles")
+    path = f"{job.checkpoint}/copied_profiles"
+    rows = [("a@x", "1961", bucket, "unnamed") for bucket in (1, 2)]
+    spark.createDataFrame(rows, spark.read.parquet(path).schema).write.mode("append").parquet(path)
     assert job.run({"a@x": 3}) == job.expected()
 
 
