@@ -40,7 +40,7 @@ REGISTERS_PER_BAND = 4
 PERCENT = 75
 #: How far below the threshold an estimate may lie, in standard deviations.
 ESTIMATE_WIDTH = 4.0
-#: The same for outlines, and wider: they have half the registers, and are only a first look.
+#: The same for outlines, and wider: they are only a first look.
 OUTLINE_WIDTH = 6.0
 BLOCK = 1_024
 
@@ -64,17 +64,25 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
 
 
 def outline(registers: np.ndarray) -> np.ndarray:
-    """Every other register in one byte, to tell cheaply what isn't alike at all; 0 if empty."""
-    some = registers[::2]
-    return np.where(some == 0, 0, some % 255 + 1).astype(np.uint8)
+    """Every register in one byte, to tell cheaply what isn't alike at all; 0 if empty."""
+    return np.where(registers == 0, 0, registers % 255 + 1).astype(np.uint8)
 
 
-def alike(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-    """Whether each pair of outlines leaves room for one cluster."""
+def alike(ours: np.ndarray, theirs: np.ndarray, our_size: int, their_sizes: np.ndarray) -> np.ndarray:
+    """Whether each pair of outlines leaves room for one cluster.
+
+    The filled registers of two texts are a sample of all their shingles, drawn
+    without putting any back. Of short texts it holds nearly every shingle, so
+    it errs little, and short texts that share a few words stay apart.
+    """
     either = np.maximum(((ours | theirs) != 0).sum(1), 1)
     equal = ((ours == theirs) & (ours != 0)).sum(1)
     share = PERCENT / 100
-    return equal / either + OUTLINE_WIDTH * np.sqrt(share * (1 - share) / either) >= share
+    # Two texts that are similar enough have no more shingles than this together.
+    most = (our_size + their_sizes) / (1 + share)
+    unseen = np.clip((most - either) / np.maximum(most - 1, 1), 0, 1)
+    near = equal / either + OUTLINE_WIDTH * np.sqrt(share * (1 - share) / either * unseen) >= share
+    return near & (100 * np.minimum(our_size, their_sizes) >= PERCENT * np.maximum(our_size, their_sizes))
 
 
 def similarity(ours: np.ndarray, theirs: np.ndarray, our_sizes: np.ndarray, their_sizes: np.ndarray) -> np.ndarray:
@@ -168,34 +176,36 @@ def _clusters(ones: DataFrame) -> DataFrame:
     placed = rows.join(sizes, "band").withColumn("block", F.pmod(F.xxhash64("text"), F.col("blocks")).cast("int"))
     # As with clusters, each block meets itself and every other block of its band once.
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    texts = placed.join(ones.select("text", "id", "outline"), "text").select("id", "outline", "band", "block", others)
+    about = ones.select("text", "id", "n_shingles", "outline")
+    texts = placed.join(about, "text").select("id", "n_shingles", "outline", "band", "block", others)
     met = F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("met")
-    dealt = texts.select(met, "block", "id", "outline").repartition("met").sortWithinPartitions("met")
+    dealt = texts.select(met, "block", "id", "n_shingles", "outline").repartition("met").sortWithinPartitions("met")
     return connected(dealt.mapInArrow(_alike_in_bands, "a long, b long")).toDF("id", "cluster")
 
 
 def _alike_in_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between the texts of each ``met``, whose rows follow one another."""
-    held = [np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros((0, REGISTERS // 2), np.uint8)]
+    held = [np.zeros(0, kind) for kind in (np.int64, np.int32, np.int64, np.int64)] + [np.zeros((0, REGISTERS), np.uint8)]
     for batch in itertools.chain(batches, [None]):
         if batch is not None:
-            outlines = np.frombuffer(b"".join(batch["outline"].to_pylist()), np.uint8).reshape(-1, REGISTERS // 2)
-            new = [*(batch[x].to_numpy() for x in ("met", "block", "id")), outlines]
+            outlines = np.frombuffer(b"".join(batch["outline"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
+            new = [*(batch[x].to_numpy() for x in ("met", "block", "id", "n_shingles")), outlines]
             held = [np.concatenate(both) for both in zip(held, new, strict=True)]
-        met, blocks, ids, outlines = held
+        met, blocks, ids, sizes, outlines = held
         ends = (np.flatnonzero(met[1:] != met[:-1]) + 1).tolist()
         if batch is None:
             ends.append(len(met))
         links, start = [], 0
         for end in ends:
-            links += [(start + i, start + j) for i, j in alike_links(outlines[start:end], blocks[start:end])]
+            found = alike_links(outlines[start:end], sizes[start:end], blocks[start:end])
+            links += [(start + i, start + j) for i, j in found]
             start = end
         one, two = ids[np.array(links, np.int64).reshape(-1, 2).T]
         yield pa.RecordBatch.from_arrays([pa.array(one), pa.array(two)], ["a", "b"])
         held = [column[start:] for column in held]  # the last ones may go on in the next batch
 
 
-def alike_links(outlines: np.ndarray, blocks: np.ndarray) -> list[tuple[int, int]]:
+def alike_links(outlines: np.ndarray, sizes: np.ndarray, blocks: np.ndarray) -> list[tuple[int, int]]:
     """Pairs of alike outlines that connect all outlines which alike pairs connect.
 
     If there are two blocks, only pairs of both are compared.
@@ -207,7 +217,7 @@ def alike_links(outlines: np.ndarray, blocks: np.ndarray) -> list[tuple[int, int
         if two_blocks:
             apart &= blocks[i + 1 :] != blocks[i]
         others = np.flatnonzero(apart) + i + 1
-        others = others[alike(outlines[i], outlines[others])]
+        others = others[alike(outlines[i], outlines[others], sizes[i], sizes[others])]
         if len(others):
             joined, first = np.unique(group[others], return_index=True)
             links += [(i, j) for j in others[first].tolist()]

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from streamfeeds.llm import near_duplicates as near_duplicates_module
 from streamfeeds.llm.near_duplicates import near_duplicates
 from streamfeeds.llm.repeats import remove_repeats
 
@@ -97,6 +98,17 @@ def test_near_duplicates_among_widely_shared_passages(spark, documents):
     assert {r.doc_id: r.component_id for r in near_duplicates(documents(rows)).collect()} == want
 
 
+def test_short_texts_that_share_few_words_are_not_compared(spark, documents, monkeypatch):
+    compared, links = [], near_duplicates_module._links
+    monkeypatch.setattr(near_duplicates_module, "_links", lambda texts, some: compared.append(some) or links(texts, some))
+    rng = random.Random(4)
+    rows = [(i, "all of them begin so " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(12))) for i in range(300)]
+    rows += [(300 + i, f"{text} more") for i, text in rows[:3]]
+    found = {r.doc_id: r.component_id for r in near_duplicates(documents(rows)).collect()}
+    assert found == {**{i: i for i in range(300)}, 300: 0, 301: 1, 302: 2}
+    assert sorted(r.id for r in compared[0].collect()) == [0, 1, 2, 300, 301, 302]
+
+
 def test_no_documents(spark, documents):
     assert near_duplicates(documents([])).count() == 0
     assert remove_repeats(documents([])).count() == 0
