@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from streamfeeds.llm.shingles import mix
 from streamfeeds.llm.storage import stored
-from streamfeeds.llm.tasks import SLICE_BYTES, slices, text_bytes
+from streamfeeds.llm.tasks import SLICE_BYTES, give_back_memory, slices, text_bytes
 
 STRING = 50
 TOKEN = 16
@@ -356,10 +356,14 @@ def remove_repeats(
     dealt = _dealt(known, groups)
 
     def choose(group: tuple, parts: pd.DataFrame, tokens: pd.DataFrame) -> pd.DataFrame:
-        return _passages(group, parts, tokens, cuts)
+        found = _passages(group, parts, tokens, cuts)
+        give_back_memory()
+        return found
 
     def finish(parts: pd.DataFrame, drops: pd.DataFrame) -> pd.DataFrame:
-        return _without(parts, drops, with_text)
+        found = _without(parts, drops, with_text)
+        give_back_memory()
+        return found
 
     chosen = dealt.groupBy("group").cogroup(repeated.groupBy("group")).applyInPandas(choose, _PASSAGES)
     drops = stored(chosen.groupBy("bucket").applyInPandas(_drops, "group long, starts binary, more binary"), "drops")

@@ -42,6 +42,12 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]
         start = end
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system, as Python workers live on while later stages need it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_texts(
     frame: DataFrame,
     key: str,
@@ -68,5 +74,7 @@ def map_texts(
             for a, b in slices(batch.column(1)):
                 part = batch.slice(a, b - a)
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], *function(part.column(1))], names)
+        function = batch = part = None
+        give_back_memory()
 
     return picked.mapInArrow(run, schema).withColumnsRenamed({"key": key, **({"text": text} if with_text else {})})
