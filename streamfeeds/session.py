@@ -41,6 +41,15 @@ ROCKSDB_STATE_STORE = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+#: Many small files: a few tasks list the new files of a batch, and each task
+#: reads many of them. By default every file is listed in a task of its own, up
+#: to 10,000, and counts as 4 MB or more when files are dealt to tasks, so that
+#: task results on their way to the driver grow with the number of files.
+SMALL_FILES = {
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    "spark.sql.files.openCostInBytes": "262144",
+}
+
 
 def build_session(
     app_name: str = "streamfeeds",

@@ -1,7 +1,7 @@
 """Starting, sinking and restarting streaming queries."""
 
 from streamfeeds.streaming.dealing import Deal, deal_keys
-from streamfeeds.streaming.runs import join_state, run_to_table
+from streamfeeds.streaming.runs import join_state, run_to_table, small_files
 from streamfeeds.streaming.sinks import (
     batch_writer,
     write_batches,
@@ -16,6 +16,7 @@ __all__ = [
     "deal_keys",
     "join_state",
     "run_to_table",
+    "small_files",
     "write_batches",
     "write_console",
     "write_kafka",

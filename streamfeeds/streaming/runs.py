@@ -7,12 +7,39 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamfeeds.session import ROCKSDB_STATE_STORE, shared_dir
+from streamfeeds.session import ROCKSDB_STATE_STORE, SMALL_FILES, shared_dir
 from streamfeeds.streaming.sinks import write_table
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+@contextmanager
+def _settings(spark: SparkSession, wanted: dict[str, str]) -> Iterator[None]:
+    """Session settings for this block; the session's own values are restored as it ends."""
+    previous = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def small_files(spark: SparkSession) -> Iterator[None]:
+    """Run streams over many small files inside this block, from start to stop.
+
+    A file stream lists and deals its files by the settings that its session
+    has at each batch.
+    """
+    with _settings(spark, SMALL_FILES):
+        yield
+
+
 @contextmanager
 def join_state(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
     """Start stream-stream joins inside this block with state in RocksDB.
@@ -26,17 +53,8 @@ def join_state(spark: SparkSession, partitions: int | None = None) -> Iterator[N
     wanted = dict(ROCKSDB_STATE_STORE)
     if partitions is not None:
         wanted[SHUFFLE_PARTITIONS] = str(partitions)
-    previous = {key: spark.conf.get(key, None) for key in wanted}
-    for key, value in wanted.items():
-        spark.conf.set(key, value)
-    try:
+    with _settings(spark, wanted):
         yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
 
 
 def run_to_table(
