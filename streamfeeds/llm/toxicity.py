@@ -46,11 +46,14 @@ def _words(text: str) -> list[bytes]:
 
 
 def _places(texts: Iterable[str]) -> Counter:
-    """In how many different surroundings each word stands; copies count once."""
-    seen: set[tuple[bytes, bytes, bytes]] = set()
+    """In how many different surroundings each word stands; copies count once.
+
+    Words keep the order of the texts, so that equally frequent ones always rank alike.
+    """
+    seen: dict[tuple[bytes, bytes, bytes], None] = {}
     for text in texts:
         words = [b"", *_words(text), b""]
-        seen.update(zip(words, words[1:], words[2:]))
+        seen.update(dict.fromkeys(zip(words, words[1:], words[2:])))
     return Counter(word for _, word, _ in seen)
 
 

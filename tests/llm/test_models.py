@@ -60,6 +60,13 @@ def test_scores_on_texts_that_were_not_learned(spark, judged, scorer, label):
     assert {r.score for r in scorer.score(judged, unlabelled).collect()} == {0.0}
 
 
+def test_equally_frequent_words_always_make_the_same_dictionaries():
+    words = [f"word{i}" for i in range(40)]
+    toxic, ordinary = toxicity.train_dictionaries([], [" ".join(words[:20]), " ".join(words[20:])])
+    assert toxic == ordinary
+    assert toxic.decode().split() == words[::-1]
+
+
 def test_rates_bring_domains_to_their_targets(spark, judged, tmp_path):
     labelled = judged.where("doc_id < 300").select("doc_id", F.when(F.col("quality") == 1, "good").otherwise("poor").alias("domain"))
     domains = mixing.learn_domains(judged, labelled)
